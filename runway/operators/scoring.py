@@ -185,3 +185,24 @@ def compare_models(rows: DataFrame, trees: dict, features: Sequence[str] = FEATU
     w = Window.partitionBy("model_name").orderBy(
         F.col("accuracy").desc(), F.col("log_loss").asc(), F.col("version").desc())
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
+
+
+def score_weighted_by_dataset(rows: DataFrame, trees: dict, features: Sequence[str] = FEATURES,
+                              label: str = "label") -> DataFrame:
+    """Like ``score_weighted``, with each dataset scored by its own tree (``trees[dataset]``)."""
+    forest = T.Forest.of(trees)
+    x = [F.col(f) for f in features]
+    r = F.when(T.valid_features(x), forest.score(forest.root_of(F.col("dataset")), F.array(*x)))
+    entries = []
+    for ds, t in trees.items():
+        inner = ", ".join(f"{int(lab)}, {i + 1}" for i, lab in sorted(t.labels.items()) if lab is not None)
+        entries.append(f"{T.sql_literal(ds)}, map({inner})")
+    positions = F.expr("map(" + ", ".join(entries) + ")") if entries else None
+    out = rows.select("*", r.alias("_r"))
+    pos = (F.element_at(F.element_at(positions, F.col("dataset")), F.col(label))
+           if positions is not None else F.lit(None).cast("int"))
+    return out.select(
+        "dataset", F.col(label).alias("label"), "w",
+        F.col("_r.probability").alias("probability"),
+        F.col("_r.prediction_label").alias("predicted"),
+        F.when(pos.isNotNull(), F.element_at(F.col("_r.probability"), pos)).alias("p_true"))
