@@ -24,7 +24,10 @@ from runway.operators import features as feats
 from runway.operators import splits
 from runway.operators.joins import sized_broadcast
 from runway.operators.scoring import FEATURES
-from runway.session import new_work_dir, work_root
+from runway.session import materialize, new_work_dir, work_root
+
+# Splits of one level that may be broadcast to route rows (2^depth per dataset at most).
+MAX_BROADCAST_SPLITS = 1_000_000
 
 NODE_COLUMNS = ["dataset", "node_id", "depth", "feature", "threshold", "gain", "n_rows",
                 "class_counts", "is_leaf"]
@@ -57,7 +60,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     """
     spark = rows.sparkSession
     work_root(spark)
-    classes = feats.encode_labels(rows, label).checkpoint()
+    classes = materialize(feats.encode_labels(rows, label), "tree-classes")
     n_classes = classes.agg(F.max("class_index")).collect()[0][0]
     if n_classes is None:
         empty = spark.createDataFrame([], "dataset string, node_id int, depth int, feature int, "
@@ -97,16 +100,19 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
         level = level.select(
             "dataset", F.col("node").cast("int").alias("node_id"), F.lit(depth).alias("depth"),
             "feature", "threshold", "gain", "n_rows", "class_counts",
-            F.col("feature").isNull().alias("is_leaf")).checkpoint()
+            F.col("feature").isNull().alias("is_leaf"))
+        level = materialize(level, f"tree-level-{depth}")
         hist.unpersist()
         levels.append(level)
         split = level.where(~F.col("is_leaf")).select(
             "dataset", F.col("node_id").alias("node"), "feature", "threshold")
-        if split.limit(1).count() == 0:
+        n_split = split.count()
+        if n_split == 0:
             break
         xs = F.array(*[F.col(f) for f in features])
         go_left = F.element_at(xs, F.col("feature") + 1) <= F.col("threshold")
-        active = (active.join(sized_broadcast(split, 1_000_000), keys)
+        routed = F.broadcast(split) if n_split <= MAX_BROADCAST_SPLITS else split
+        active = (active.join(routed, keys)
                   .withColumn("node", F.when(go_left, 2 * F.col("node") + 1)
                               .otherwise(2 * F.col("node") + 2))
                   .drop("feature", "threshold"))
