@@ -17,14 +17,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 
-def gini(counts: Sequence[Column], n: Column) -> Column:
-    """``1 - sum((c / n)^2)`` over the class count columns; NULL when n = 0."""
-    nd = n.cast("double")
-    total = None
-    for c in counts:
-        share = c.cast("double") / nd
-        total = share * share if total is None else total + share * share
-    return F.when(n > 0, F.lit(1.0) - total)
+def gini_sql(counts: Sequence[str], n: str) -> str:
+    """SQL for ``1 - sum((c / n)^2)`` over class count expressions; NULL when n = 0.
+
+    Built as text so that a wide class set is one expression, not thousands of calls.
+    """
+    shares = " + ".join(f"(CAST({c} AS DOUBLE) / CAST({n} AS DOUBLE)) * "
+                        f"(CAST({c} AS DOUBLE) / CAST({n} AS DOUBLE))" for c in counts)
+    return f"(CASE WHEN {n} > 0 THEN 1.0D - ({shares}) END)"
 
 
 def value_histogram(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
@@ -34,7 +34,7 @@ def value_histogram(rows: DataFrame, keys: Sequence[str], features: Sequence[str
         F.struct(F.lit(i).alias("f"), F.col(name).cast("double").alias("v"))
         for i, name in enumerate(features)])).alias("_e"))
     return long.groupBy(*keys, F.col("_e.f").alias("f"), F.col("_e.v").alias("v")).agg(
-        *[F.count(F.when(F.col("_cls") == k, F.lit(1))).alias(f"c{k}") for k in range(n_classes)])
+        *[F.expr(f"count(CASE WHEN _cls = {k} THEN 1 END)").alias(f"c{k}") for k in range(n_classes)])
 
 
 def split_candidates(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
@@ -61,21 +61,19 @@ def candidates_from_histogram(hist: DataFrame, keys: Sequence[str], n_classes: i
         *[F.sum(f"c{k}").over(running).alias(f"l{k}") for k in K],
         *[F.sum(f"c{k}").over(node_feature).alias(f"t{k}") for k in K])
     cand = cum.where(F.col("v_next").isNotNull())
-    left = [F.col(f"l{k}") for k in K]
-    right = [F.col(f"t{k}") - F.col(f"l{k}") for k in K]
-    total = [F.col(f"t{k}") for k in K]
-    n_left = sum(left[1:], left[0])
-    n_all = sum(total[1:], total[0])
-    n_right = n_all - n_left
-    nd = n_all.cast("double")
-    gain = (gini(total, n_all) - n_left.cast("double") / nd * gini(left, n_left)
-            - n_right.cast("double") / nd * gini(right, n_right))
+    n_left = "(" + " + ".join(f"l{k}" for k in K) + ")"
+    n_all = "(" + " + ".join(f"t{k}" for k in K) + ")"
+    n_right = f"({n_all} - {n_left})"
+    right = [f"(t{k} - l{k})" for k in K]
+    gain = (f"{gini_sql([f't{k}' for k in K], n_all)}"
+            f" - CAST({n_left} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql([f'l{k}' for k in K], n_left)}"
+            f" - CAST({n_right} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql(right, n_right)}")
     threshold = F.col("v") if binned else (F.col("v") + F.col("v_next")) / 2.0
     return cand.select(
         *keys, F.col("f").cast("int").alias("feature"), threshold.alias("threshold"),
-        n_left.cast("bigint").alias("n_left"), n_right.cast("bigint").alias("n_right"),
-        gain.alias("gain"),
-        ((n_left >= min_leaf) & (n_right >= min_leaf)).alias("allowed"))
+        F.expr(n_left).cast("bigint").alias("n_left"), F.expr(n_right).cast("bigint").alias("n_right"),
+        F.expr(gain).alias("gain"),
+        F.expr(f"{n_left} >= {int(min_leaf)} AND {n_right} >= {int(min_leaf)}").alias("allowed"))
 
 
 def best_splits(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,3 +86,51 @@ def best_splits(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     pick = F.min_by(F.struct("feature", "threshold", "gain", "n_left", "n_right"), order)
     return (candidates.where("allowed").groupBy(*keys).agg(pick.alias("b"))
             .select(*keys, "b.feature", "b.threshold", "b.gain", "b.n_left", "b.n_right"))
+
+
+def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: int,
+                 max_depth: int, min_leaf: int, min_split: int, binned: bool = False) -> DataFrame:
+    """Node statistics and best split of every node of one tree level, from its histogram.
+
+    One window pass over the histogram gives each node's class totals and the running
+    left counts of every candidate; one aggregation per node then keeps the totals and
+    the best allowed split (gain rounded to 12 decimals, lower feature, lower
+    threshold). A node is a leaf when it is pure, at ``max_depth``, has fewer than
+    ``min_split`` rows, or has no allowed split. Columns: keys, depth, feature,
+    threshold, gain, class_counts (``n_classes`` wide), is_leaf.
+    """
+    K = range(n_classes)
+    node_feature = Window.partitionBy(*keys, "f")
+    ordered = node_feature.orderBy("v")
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = hist.select(
+        *keys, "f", "v", F.lead("v").over(ordered).alias("v_next"),
+        F.row_number().over(ordered).alias("rn"),
+        *[F.sum(f"c{k}").over(running).alias(f"l{k}") for k in K],
+        *[F.sum(f"c{k}").over(node_feature).alias(f"t{k}") for k in K])
+    n_left = "(" + " + ".join(f"l{k}" for k in K) + ")"
+    n_all = "(" + " + ".join(f"t{k}" for k in K) + ")"
+    n_right = f"({n_all} - {n_left})"
+    right = [f"(t{k} - l{k})" for k in K]
+    gain = (f"{gini_sql([f't{k}' for k in K], n_all)}"
+            f" - CAST({n_left} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql([f'l{k}' for k in K], n_left)}"
+            f" - CAST({n_right} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql(right, n_right)}")
+    classes_present = "(" + " + ".join(f"CASE WHEN t{k} > 0 THEN 1 ELSE 0 END" for k in K) + ")"
+    splittable = (f"{depth} < {max_depth} AND {n_all} >= {int(min_split)} AND {classes_present} > 1"
+                  f" AND v_next IS NOT NULL AND {n_left} >= {int(min_leaf)}"
+                  f" AND {n_right} >= {int(min_leaf)}")
+    threshold = "v" if binned else "(v + v_next) / 2.0D"
+    cand = cum.select(
+        *keys, "f", "rn",
+        F.when(F.col("f") == 0, F.array(*[F.col(f"t{k}").cast("bigint") for k in K])).alias("totals"),
+        F.expr(f"CASE WHEN {splittable} THEN named_struct('feature', CAST(f AS INT), "
+               f"'threshold', {threshold}, 'gain', {gain}) END").alias("s"))
+    order = F.when(F.col("s").isNotNull(), F.struct(
+        -F.round("s.gain", 12), F.col("s.feature"), F.col("s.threshold")))
+    agg = cand.groupBy(*keys).agg(
+        F.first(F.when(F.col("rn") == 1, F.col("totals")), ignorenulls=True).alias("class_counts"),
+        F.min_by("s", order).alias("best"))
+    return agg.select(
+        *keys, F.lit(depth).alias("depth"), F.col("best.feature").alias("feature"),
+        F.col("best.threshold").alias("threshold"), F.col("best.gain").alias("gain"),
+        "class_counts", F.col("best").isNull().alias("is_leaf"))

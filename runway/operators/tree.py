@@ -77,32 +77,10 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     active = data.withColumn("node", F.lit(0))
     levels = []
     for depth in range(max_depth + 1):
-        hist = splits.value_histogram(active, keys, features, "class_index", K).persist()
-        stats = (hist.where(F.col("f") == 0).groupBy(*keys)
-                 .agg(*[F.sum(f"c{k}").alias(f"c{k}") for k in range(K)])
-                 .join(F.broadcast(per_ds), "dataset"))
-        counts = F.slice(F.array(*[F.col(f"c{k}").cast("bigint") for k in range(K)]), 1, F.col("k"))
-        stats = stats.select(*keys, counts.alias("class_counts"))
-        stats = stats.withColumn("n_rows", F.aggregate("class_counts", F.lit(0).cast("bigint"),
-                                                       lambda a, x: a + x))
-        pure = F.size(F.filter("class_counts", lambda c: c > 0)) <= 1
-        if depth < max_depth:
-            open_nodes = stats.where(~pure & (F.col("n_rows") >= min_split)).select(*keys)
-            cand_hist = hist.join(open_nodes, keys, "left_semi")
-            best = splits.best_splits(
-                splits.candidates_from_histogram(cand_hist, keys, K, min_leaf, binned=bool(max_bins)),
-                keys)
-            level = stats.join(best.select(*keys, "feature", "threshold", "gain"), keys, "left")
-        else:
-            level = (stats.withColumn("feature", F.lit(None).cast("int"))
-                     .withColumn("threshold", F.lit(None).cast("double"))
-                     .withColumn("gain", F.lit(None).cast("double")))
-        level = level.select(
-            "dataset", F.col("node").cast("int").alias("node_id"), F.lit(depth).alias("depth"),
-            "feature", "threshold", "gain", "n_rows", "class_counts",
-            F.col("feature").isNull().alias("is_leaf"))
-        level = materialize(level, f"tree-level-{depth}")
-        hist.unpersist()
+        hist = splits.value_histogram(active, keys, features, "class_index", K)
+        level = splits.level_splits(hist, keys, K, depth, max_depth, min_leaf, min_split,
+                                    binned=bool(max_bins))
+        level = materialize(level.withColumnRenamed("node", "node_id"), f"tree-level-{depth}")
         levels.append(level)
         split = level.where(~F.col("is_leaf")).select(
             "dataset", F.col("node_id").alias("node"), "feature", "threshold")
@@ -119,6 +97,11 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
+    out = out.join(F.broadcast(per_ds), "dataset").select(
+        "dataset", F.col("node_id").cast("int").alias("node_id"), "depth", "feature", "threshold",
+        "gain", F.aggregate(F.slice("class_counts", 1, F.col("k")), F.lit(0).cast("bigint"),
+                            lambda a, x: a + x).alias("n_rows"),
+        F.slice("class_counts", 1, F.col("k")).alias("class_counts"), "is_leaf")
     return out, classes
 
 
