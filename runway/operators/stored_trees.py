@@ -70,9 +70,12 @@ def tree_validate(nodes: DataFrame, classes: DataFrame, versions: DataFrame) ->
 
     total = F.aggregate("class_counts", F.lit(0).cast("bigint"), lambda a, x: a + x)
     child_sum = F.zip_with("l_counts", "r_counts", lambda a, b: a + b)
+    both = internal & F.col("l_counts").isNotNull() & F.col("r_counts").isNotNull()
+    same_len = ((F.size("l_counts") == F.size("r_counts"))
+                & (F.size("l_counts") == F.size("class_counts")))
     bad_counts = ((F.col("n_rows") != total)
-                  | (internal & F.col("l_counts").isNotNull() & F.col("r_counts").isNotNull()
-                     & (F.col("class_counts") != child_sum)))
+                  | (both & ~same_len)
+                  | (both & same_len & (F.col("class_counts") != child_sum)))
     count_mismatch = j.where(bad_counts).select(*KEY, "node_id", F.lit("count_mismatch").alias("fault"))
 
     k = (classes.dropDuplicates(KEY + ["class_index"]).groupBy(*KEY)

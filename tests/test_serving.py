@@ -218,3 +218,69 @@ def test_validation_report_totals(spark, odd_dir):
                                  "compare_model_versions", "tree_validate"])
 def test_jobs_run(spark, sf_small, job):
     assert getattr(jobs, job)(spark, sf_small).count() >= 0
+
+
+def test_feature_profile_and_prediction_shares_match_python(spark, odd_dir):
+    trees = brute.load_trees(odd_dir)
+    latest = brute.latest_versions(odd_dir)
+    prof = defaultdict(list)
+    preds = Counter()
+    for q in brute.table(odd_dir, "requests"):
+        matrix, err = brute.decode(q["payload"])
+        if err:
+            continue
+        day = q["ts"].date()
+        prof[(q["deployment"], day)].extend(matrix)
+        tree = trees.get((q["deployment"], latest.get(q["deployment"])))
+        if tree is not None:
+            for row in matrix:
+                res = brute.walk(tree, row)
+                preds[(q["deployment"], day, res[1] if res else None)] += 1
+    want = {k: (len(v), norm(sum(r[0] for r in v) / len(v)), min(r[0] for r in v), max(r[0] for r in v),
+                norm(sum(r[1] for r in v) / len(v)), min(r[1] for r in v), max(r[1] for r in v))
+            for k, v in prof.items()}
+    got = {(r["deployment"], r["day"]): (r["rows"], norm(r["mean_x1"]), r["min_x1"], r["max_x1"],
+                                         norm(r["mean_x2"]), r["min_x2"], r["max_x2"])
+           for r in jobs.request_feature_profile(spark, odd_dir).collect()}
+    assert got == want
+    totals = Counter()
+    for (d, day, _), n in preds.items():
+        totals[(d, day)] += n
+    want_share = {k: (n, norm(n / totals[k[:2]])) for k, n in preds.items()}
+    got_share = {(r["deployment"], r["day"], r["prediction_index"]): (r["rows"], norm(r["share"]))
+                 for r in jobs.prediction_distribution_daily(spark, odd_dir).collect()}
+    assert got_share == want_share
+
+
+def test_tree_validate_matches_python(spark, odd_dir):
+    trees = brute.load_trees(odd_dir)
+    k = Counter()
+    for c in {(c["model_name"], c["version"], c["class_index"]) for c in brute.table(odd_dir, "tree_classes")}:
+        k[c[:2]] += 1
+    want = set()
+    ready = {(v["name"], v["version"]) for v in brute.table(odd_dir, "model_versions") if v["status"] == "READY"}
+    for key in ready - set(trees):
+        want.add((*key, None, "no_tree"))
+    for (m, v), t in trees.items():
+        nodes = t["nodes"]
+        if 0 not in nodes:
+            want.add((m, v, None, "no_root"))
+        for nid, n in nodes.items():
+            internal = n["feature"] is not None
+            kids = [n["left_id"], n["right_id"]]
+            if any(c is not None and c not in nodes for c in kids) or (internal and None in kids):
+                want.add((m, v, nid, "missing_child"))
+            bad = n["n_rows"] != sum(n["class_counts"])
+            if internal and all(c in nodes for c in kids if c is not None) and None not in kids:
+                a, b = nodes[kids[0]]["class_counts"], nodes[kids[1]]["class_counts"]
+                if len(a) == len(b):
+                    bad = bad or [x + y for x, y in zip(a, b)] != n["class_counts"]
+                else:
+                    bad = True
+            if bad:
+                want.add((m, v, nid, "count_mismatch"))
+            if len(n["class_counts"]) != k[(m, v)]:
+                want.add((m, v, nid, "class_mismatch"))
+    got = {(r["model_name"], r["version"], r["node_id"], r["fault"])
+           for r in jobs.tree_validate(spark, odd_dir).collect()}
+    assert got == want
