@@ -88,26 +88,73 @@ def best_splits(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
             .select(*keys, "b.feature", "b.threshold", "b.gain", "b.n_left", "b.n_right"))
 
 
-def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: int,
-                 max_depth: int, min_leaf: int, min_split: int, binned: bool = False) -> DataFrame:
-    """Node statistics and best split of every node of one tree level, from its histogram.
+def running_counts(hist: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
+    """Per histogram row: next value ``v_next``, left counts ``l{k}`` and node totals ``t{k}``.
 
-    One window pass over the histogram gives each node's class totals and the running
-    left counts of every candidate; one aggregation per node then keeps the totals and
-    the best allowed split (gain rounded to 12 decimals, lower feature, lower
-    threshold). A node is a leaf when it is pure, at ``max_depth``, has fewer than
-    ``min_split`` rows, or has no allowed split. Columns: keys, depth, feature,
-    threshold, gain, class_counts (``n_classes`` wide), is_leaf.
+    One window per (keys, feature), ordered by value. Use when every such group is of
+    bounded size (see ``running_counts_bucketed`` otherwise).
     """
     K = range(n_classes)
     node_feature = Window.partitionBy(*keys, "f")
     ordered = node_feature.orderBy("v")
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.select(
+    return hist.select(
         *keys, "f", "v", F.lead("v").over(ordered).alias("v_next"),
-        F.row_number().over(ordered).alias("rn"),
         *[F.sum(f"c{k}").over(running).alias(f"l{k}") for k in K],
         *[F.sum(f"c{k}").over(node_feature).alias(f"t{k}") for k in K])
+
+
+def running_counts_bucketed(hist: DataFrame, keys: Sequence[str], n_classes: int,
+                            buckets: int) -> DataFrame:
+    """``running_counts`` for large groups, exactly, without a whole group in one task.
+
+    Each (keys, feature) group is cut into ``buckets`` value ranges at approximate
+    quantiles of its distinct values. Running sums are taken inside each bucket; the
+    totals of the buckets before it (a small table: one row per bucket) are added as
+    offsets, and the first value of the next bucket completes ``v_next``.
+    """
+    K = range(n_classes)
+    g = [*keys, "f"]
+    qs = [i / buckets for i in range(1, buckets)]
+    bounds = hist.groupBy(*g).agg(F.percentile_approx("v", qs, 10_000).alias("_bounds"))
+    tagged = (hist.join(F.broadcast(bounds), g)
+              .withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col("v"))))
+              .drop("_bounds"))
+    in_bucket = Window.partitionBy(*g, "_b").orderBy("v")
+    local = tagged.select(
+        *g, "_b", "v", F.lead("v").over(in_bucket).alias("_next"),
+        *[F.sum(f"c{k}").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+          .alias(f"_l{k}") for k in K])
+    per_bucket = tagged.groupBy(*g, "_b").agg(
+        F.min("v").alias("_first"), *[F.sum(f"c{k}").alias(f"_s{k}") for k in K])
+    across = Window.partitionBy(*g).orderBy("_b")
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *g, "_b", F.lead("_first").over(across).alias("_after"),
+        *[F.coalesce(F.sum(f"_s{k}").over(before), F.lit(0)).alias(f"_o{k}") for k in K],
+        *[F.sum(f"_s{k}").over(Window.partitionBy(*g)).alias(f"t{k}") for k in K])
+    j = local.join(offsets, [*g, "_b"])
+    return j.select(
+        *g, "v", F.coalesce("_next", "_after").alias("v_next"),
+        *[(F.col(f"_l{k}") + F.col(f"_o{k}")).alias(f"l{k}") for k in K],
+        *[F.col(f"t{k}") for k in K])
+
+
+def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: int,
+                 max_depth: int, min_leaf: int, min_split: int, binned: bool = False,
+                 buckets: int | None = None) -> DataFrame:
+    """Node statistics and best split of every node of one tree level, from its histogram.
+
+    Running left counts and node totals come from ``running_counts`` (or, with
+    ``buckets``, ``running_counts_bucketed``); one aggregation per node then keeps the
+    totals and the best allowed split (gain rounded to 12 decimals, lower feature,
+    lower threshold). A node is a leaf when it is pure, at ``max_depth``, has fewer
+    than ``min_split`` rows, or has no allowed split. Columns: keys, depth, feature,
+    threshold, gain, class_counts (``n_classes`` wide), is_leaf.
+    """
+    K = range(n_classes)
+    cum = (running_counts_bucketed(hist, keys, n_classes, buckets) if buckets
+           else running_counts(hist, keys, n_classes))
     n_left = "(" + " + ".join(f"l{k}" for k in K) + ")"
     n_all = "(" + " + ".join(f"t{k}" for k in K) + ")"
     n_right = f"({n_all} - {n_left})"
@@ -121,14 +168,14 @@ def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: in
                   f" AND {n_right} >= {int(min_leaf)}")
     threshold = "v" if binned else "(v + v_next) / 2.0D"
     cand = cum.select(
-        *keys, "f", "rn",
+        *keys, "f",
         F.when(F.col("f") == 0, F.array(*[F.col(f"t{k}").cast("bigint") for k in K])).alias("totals"),
         F.expr(f"CASE WHEN {splittable} THEN named_struct('feature', CAST(f AS INT), "
                f"'threshold', {threshold}, 'gain', {gain}) END").alias("s"))
     order = F.when(F.col("s").isNotNull(), F.struct(
         -F.round("s.gain", 12), F.col("s.feature"), F.col("s.threshold")))
     agg = cand.groupBy(*keys).agg(
-        F.first(F.when(F.col("rn") == 1, F.col("totals")), ignorenulls=True).alias("class_counts"),
+        F.first("totals", ignorenulls=True).alias("class_counts"),
         F.min_by("s", order).alias("best"))
     return agg.select(
         *keys, F.lit(depth).alias("depth"), F.col("best.feature").alias("feature"),

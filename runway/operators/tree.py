@@ -26,6 +26,10 @@ from runway.operators.joins import sized_broadcast
 from runway.operators.scoring import FEATURES
 from runway.session import materialize, new_work_dir, work_root
 
+# Histogram rows above which running sums are bucketed, and the most buckets per group.
+MAX_WINDOW_ROWS = 2_000_000
+MAX_BUCKETS = 4_096
+
 # Splits of one level that may be broadcast to route rows (2^depth per dataset at most).
 MAX_BROADCAST_SPLITS = 1_000_000
 
@@ -50,13 +54,32 @@ def _bin_features(data: DataFrame, features: Sequence[str], max_bins: int) -> Da
     return out.drop(*[f"_edges_{f}" for f in features])
 
 
+def _buckets_needed(data: DataFrame, features: Sequence[str], max_window_rows: int) -> int | None:
+    """Buckets per node-feature group, or None when every group fits one window task."""
+    long = data.select("dataset", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("f"), F.col(f).alias("v")) for i, f in enumerate(features)]))
+        .alias("e"))
+    widest = (long.groupBy("dataset", "e.f").agg(F.approx_count_distinct("e.v", 0.02).alias("d"))
+              .agg(F.max("d")).collect()[0][0]) or 0
+    widest = int(widest * 1.1) + 1
+    if widest <= max_window_rows:
+        return None
+    return min(MAX_BUCKETS, -(-widest // max_window_rows) * 2)
+
+
 def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = "label",
               max_depth: int = 5, min_leaf: int = 3, min_split: int = 10,
-              max_bins: int | None = None) -> tuple[DataFrame, DataFrame]:
+              max_bins: int | None = None,
+              max_window_rows: int = MAX_WINDOW_ROWS) -> tuple[DataFrame, DataFrame]:
     """Fit one tree per ``dataset`` on training rows; returns (nodes, classes).
 
     ``rows`` must already exclude NULL or NaN features and labels. With ``max_bins``,
     candidate thresholds are limited to approximate quantile edges per feature.
+
+    A node-feature group of a level's histogram has at most as many rows as the feature
+    has distinct values in the dataset. When that bound (estimated once, before the
+    first level) exceeds ``max_window_rows``, running sums are taken per value bucket
+    with offsets: exact, and no group lands whole in one task.
     """
     spark = rows.sparkSession
     work_root(spark)
@@ -74,12 +97,13 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     if max_bins:
         data = _bin_features(data, features, max_bins)
     keys = ["dataset", "node"]
+    buckets = _buckets_needed(data, features, max_window_rows)
     active = data.withColumn("node", F.lit(0))
     levels = []
     for depth in range(max_depth + 1):
         hist = splits.value_histogram(active, keys, features, "class_index", K)
         level = splits.level_splits(hist, keys, K, depth, max_depth, min_leaf, min_split,
-                                    binned=bool(max_bins))
+                                    binned=bool(max_bins), buckets=buckets)
         level = materialize(level.withColumnRenamed("node", "node_id"), f"tree-level-{depth}")
         levels.append(level)
         split = level.where(~F.col("is_leaf")).select(

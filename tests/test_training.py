@@ -202,3 +202,10 @@ def test_train_and_log_run_records_everything(spark, sf_small, scratch):
     log = spark.read.parquet(store + "/run_log")
     assert log.where("kind = 'metric'").count() == 5 and log.where("kind = 'param'").count() == 4
     assert spark.read.parquet(store + "/tree_nodes").count() > 0
+
+
+def test_bucketed_running_sums_give_the_same_tree(spark, sf_small):
+    rows = scoring.training_rows(spark.read.parquet(sf_small + "/samples.parquet"))
+    plain, _ = tree.fit_trees(rows)
+    bucketed, _ = tree.fit_trees(rows, max_window_rows=3)
+    assert _spark_nodes(bucketed) == _spark_nodes(plain)
