@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from runway.functions import trees as T
+from runway.functions.dates import utc_date
 from runway.functions.payloads import with_parsed_payload
 from runway.operators import registry
 
@@ -28,16 +29,17 @@ class ServedModels:
     trees: dict             # deployment -> Tree (only deployments with a stored tree)
 
     def version_of(self, deployment: Column) -> Column:
-        if not self.versions:
-            return F.lit(None).cast("int")
-        pairs = [x for k, v in sorted(self.versions.items()) for x in (F.lit(k), F.lit(v))]
-        return F.element_at(F.create_map(*pairs), deployment).cast("int")
+        return self._lookup(deployment, {k: v for k, v in self.versions.items() if v is not None})
 
     def class_count_of(self, deployment: Column) -> Column:
-        if not self.trees:
+        return self._lookup(deployment, {k: t.n_classes for k, t in self.trees.items()})
+
+    @staticmethod
+    def _lookup(key: Column, values: dict) -> Column:
+        if not values:
             return F.lit(None).cast("int")
-        pairs = [x for k, t in sorted(self.trees.items()) for x in (F.lit(k), F.lit(t.n_classes))]
-        return F.element_at(F.create_map(*pairs), deployment).cast("int")
+        pairs = ", ".join(f"{T.sql_literal(k)}, {int(v)}" for k, v in sorted(values.items()))
+        return F.element_at(F.expr(f"map({pairs})"), key).cast("int")
 
 
 def resolve_served_models(versions: DataFrame, nodes: DataFrame, classes: DataFrame,
@@ -131,7 +133,7 @@ def request_dedup(requests: DataFrame) -> DataFrame:
 def request_feature_profile(requests: DataFrame, width: int = 2) -> DataFrame:
     """Per deployment and UTC day: matrix rows and mean, least and greatest x1 and x2."""
     parsed = with_parsed_payload(requests, "payload", width)
-    rows = parsed.select("deployment", F.to_date("ts").alias("day"),
+    rows = parsed.select("deployment", utc_date("ts").alias("day"),
                          F.explode("parsed.matrix").alias("x"))
     return rows.groupBy("deployment", "day").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
@@ -147,7 +149,7 @@ def distinct_requests_approx(requests: DataFrame, rsd: float = 0.01) -> DataFram
     The sketch is merged map-side, so the estimate costs a few kilobytes per group
     however many retries a deployment receives.
     """
-    return requests.groupBy("deployment", F.to_date("ts").alias("day")).agg(
+    return requests.groupBy("deployment", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
         F.approx_count_distinct("request_id", rsd).cast("bigint").alias("distinct_ids"))
 
@@ -155,7 +157,7 @@ def distinct_requests_approx(requests: DataFrame, rsd: float = 0.01) -> DataFram
 def prediction_distribution_daily(scored: DataFrame) -> DataFrame:
     """Per deployment, UTC day and predicted class: matrix rows and their share of the day."""
     rows = (scored.where(F.col("error").isNull())
-            .select("deployment", F.to_date("ts").alias("day"), F.explode("results").alias("r"))
+            .select("deployment", utc_date("ts").alias("day"), F.explode("results").alias("r"))
             .select("deployment", "day", F.col("r.prediction_index").alias("prediction_index")))
     counts = rows.groupBy("deployment", "day", "prediction_index").agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"))

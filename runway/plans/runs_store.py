@@ -39,7 +39,7 @@ def log_trained_run(spark: SparkSession, store: str, run_id: str, experiment_id:
 
     The ``runs`` row goes last: a run is complete once it is listed there.
     """
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    now = dt.datetime.now(dt.timezone.utc)
     version = _next_version(spark, store, model_name)
     tree_ops.as_stored_tree(nodes.where(F.col("dataset") == dataset), model_name, version) \
         .write.mode("append").parquet(f"{store}/tree_nodes")
