@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from runway.operators import audit, enrich
+from runway.operators import audit, enrich, reports
 from runway.sources import parquet
 from runway.sources.tables import read_table
 from runway.session import new_work_dir
@@ -123,6 +123,31 @@ FROM (
 """
 
 
+ROUTE_DELAYS_SQL = f"""
+SELECT airline, AL_AIRLINE AS airline_name, origin_airport, ORIG_CITY AS origin_city,
+       destination_airport, DEST_CITY AS destination_city, year, month, count(*)::BIGINT AS flights,
+       sum(cancelled)::BIGINT AS cancelled, sum(diverted)::BIGINT AS diverted,
+       avg(departure_delay) AS mean_departure_delay, avg(arrival_delay) AS mean_arrival_delay,
+       avg(CASE WHEN arrival_delay IS NOT NULL THEN (arrival_delay >= 15)::INT END) AS late_arrival_share
+FROM ({ENRICHED_FLIGHTS_SQL})
+GROUP BY airline, AL_AIRLINE, origin_airport, ORIG_CITY, destination_airport, DEST_CITY, year, month
+"""
+
+DELAY_CAUSES_SQL = f"""
+SELECT airline, year, month, count(*)::BIGINT AS delayed_flights,
+       coalesce(sum(airline_delay), 0)::BIGINT AS airline_delay,
+       coalesce(sum(weather_delay), 0)::BIGINT AS weather_delay,
+       coalesce(sum(late_aircraft_delay), 0)::BIGINT AS late_aircraft_delay,
+       CASE WHEN t > 0 THEN coalesce(sum(airline_delay), 0) / t END AS airline_share,
+       CASE WHEN t > 0 THEN coalesce(sum(weather_delay), 0) / t END AS weather_share,
+       CASE WHEN t > 0 THEN coalesce(sum(late_aircraft_delay), 0) / t END AS late_aircraft_share
+FROM (SELECT *, sum(coalesce(airline_delay, 0) + coalesce(weather_delay, 0)
+                    + coalesce(late_aircraft_delay, 0)) OVER (PARTITION BY airline, year, month) AS t
+      FROM ({ENRICHED_FLIGHTS_SQL}) WHERE arrival_delay >= 15)
+GROUP BY airline, year, month, t
+"""
+
+
 def _tables(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "flights"), read_table(spark, tables_dir, "airlines"),
             read_table(spark, tables_dir, "airports"))
@@ -221,3 +246,13 @@ def enrich_replace_days(spark: SparkSession, tables_dir: str, target: str | None
     target = target or new_work_dir(spark, "enriched-by-day")
     parquet.replace_partitions(enriched, target, "day", list(days))
     return spark.read.parquet(target).select(*enriched.columns)
+
+
+def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delays, cancellations and diversions per carrier, route and month."""
+    return reports.route_delay_summary(star_enrich(spark, tables_dir))
+
+
+def delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay minutes by cause per carrier and month."""
+    return reports.delay_causes(star_enrich(spark, tables_dir))

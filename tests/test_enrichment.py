@@ -17,9 +17,15 @@ CASES = [
     ("flights_dedup", jobs.DISTINCT_FLIGHTS_SQL),
     ("enrich_match_audit", jobs.ROLE_MATCH_AUDIT_SQL),
     ("dimension_key_audit", jobs.DIMENSION_KEY_PROBLEMS_SQL),
+    ("delay_causes", jobs.DELAY_CAUSES_SQL),
 ]
 
 
+def test_route_delay_summary_matches_sql(spark, sf_small, odd_dir):
+    for folder in (sf_small, odd_dir):
+        assert_same(jobs.route_delay_summary(spark, folder), folder, jobs.ROUTE_DELAYS_SQL)
+
+
 @pytest.mark.parametrize("name,sql", CASES)
 def test_job_matches_sql(spark, sf_small, odd_dir, name, sql):
     for folder in (sf_small, odd_dir):
