@@ -110,3 +110,16 @@ def test_fetch_copies_existing_files_and_reports_missing(spark, sf_small, scratc
     assert {(m["name"], m["version"]) for m in missing} == {(r["name"], r["version"]) for r in resolved[1:]}
     assert all(len(m["missing"]) == 2 for m in missing)
     assert norm(1.0) == 1.0
+
+
+def test_replace_days_empties_a_chosen_day_without_rows(spark, sf_small, scratch):
+    target = scratch + "/by_day"
+    enrichment.enrich_replace_days(spark, sf_small, target)
+    sample = spark.read.parquet(target).where("day = 3").limit(2)
+    # Made-up earlier rows of a day (99) that the new data never has.
+    sample.withColumn("day", F.lit(99)).select(*spark.read.parquet(target).columns) \
+        .write.mode("append").partitionBy("day").parquet(target)
+    assert spark.read.parquet(target).where("day = 99").count() == 2
+    out = enrichment.enrich_replace_days(spark, sf_small, target, days=[3, 99])
+    assert out.where("day = 99").count() == 0
+    assert_same(out, sf_small, enrichment.ENRICHED_DAYS_SQL)
