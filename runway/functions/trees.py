@@ -7,15 +7,15 @@ leaf. Scoring walks from node 0: ``x[feature] <= threshold`` goes to ``left_id``
 otherwise to ``right_id``.
 
 The nodes of the trees a query serves are read once (after a size check: a tree of
-depth d has fewer than 2^(d+1) nodes) and turned into one nested ``CASE`` expression
-per tree. Scoring is then a plain projection evaluated in generated JVM code, with no
-Python in the per-row path and no join.
+depth d has fewer than 2^(d+1) nodes) and turned into column expressions: one nested
+``CASE`` for a single tree, or, for many trees, constant node arrays walked a fixed
+number of steps (``Forest``), so that the plan does not grow with the number of trees.
+Scoring is then a plain projection, with no Python in the per-row path and no join.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -237,11 +237,3 @@ def class_names(n: int) -> list[str]:
 def log_loss_term(p: Column) -> Column:
     """``-ln(max(p, 1e-15))`` with a missing probability counted as 0."""
     return -F.log(F.greatest(F.coalesce(p, F.lit(0.0)), F.lit(1e-15)))
-
-
-def trees_of(keys: Iterable[tuple[str, int]], trees: dict) -> dict:
-    return {k: trees[k] for k in keys if k in trees}
-
-
-def finite(v) -> bool:
-    return v is not None and not (isinstance(v, float) and math.isnan(v))

@@ -10,7 +10,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from runway.operators.scoring import FEATURES, training_rows
+from runway.operators.joins import sized_broadcast
+from runway.operators.scoring import FEATURES
 
 
 def assemble_features(samples: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -79,8 +80,4 @@ def feature_quantile_bins(samples: DataFrame, features: Sequence[str] = ("x1", "
 def with_class_index(rows: DataFrame, classes: DataFrame, label: str = "label") -> DataFrame:
     """Rows with the class_index of their label within their dataset (classes is small)."""
     idx = classes.select("dataset", F.col("label").alias(label), "class_index")
-    return rows.join(F.broadcast(idx), ["dataset", label])
-
-
-def training_set(samples: DataFrame, features: Sequence[str] = FEATURES, label: str = "label") -> DataFrame:
-    return training_rows(samples, features, label)
+    return rows.join(sized_broadcast(idx, 1_000_000), ["dataset", label])

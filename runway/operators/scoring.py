@@ -179,6 +179,7 @@ def compare_models(rows: DataFrame, trees: dict, features: Sequence[str] = FEATU
     spark = rows.sparkSession
     key_df = spark.createDataFrame([(i, k[0], k[1]) for i, k in enumerate(keys)],
                                    "i int, model_name string, version int")
+    # One row per compiled tree: bounded by the node limit of ``load_trees``.
     out = F.broadcast(key_df).join(agg, "i").select(
         "model_name", "version", F.col("n").cast("bigint"),
         (F.col("hits") / F.col("n")).alias("accuracy"), (F.col("ll") / F.col("n")).alias("log_loss"))

@@ -14,7 +14,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from runway.operators.joins import sized_broadcast
 
 
 def gini_sql(counts: Sequence[str], n: str) -> str:
@@ -117,7 +119,7 @@ def running_counts_bucketed(hist: DataFrame, keys: Sequence[str], n_classes: int
     g = [*keys, "f"]
     qs = [i / buckets for i in range(1, buckets)]
     bounds = hist.groupBy(*g).agg(F.percentile_approx("v", qs, 10_000).alias("_bounds"))
-    tagged = (hist.join(F.broadcast(bounds), g)
+    tagged = (hist.join(sized_broadcast(bounds, 1_000_000), g)
               .withColumn("_b", F.size(F.filter("_bounds", lambda x: x < F.col("v"))))
               .drop("_bounds"))
     in_bucket = Window.partitionBy(*g, "_b").orderBy("v")

@@ -121,7 +121,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    out = out.join(F.broadcast(per_ds), "dataset").select(
+    out = out.join(sized_broadcast(per_ds, MAX_BROADCAST_SPLITS), "dataset").select(
         "dataset", F.col("node_id").cast("int").alias("node_id"), "depth", "feature", "threshold",
         "gain", F.aggregate(F.slice("class_counts", 1, F.col("k")), F.lit(0).cast("bigint"),
                             lambda a, x: a + x).alias("n_rows"),
