@@ -60,10 +60,11 @@ def load_trees(nodes: DataFrame, classes: DataFrame, wanted: DataFrame | None =
         c = c.join(keys, ["model_name", "version"], "left_semi")
     n = n.dropDuplicates(["model_name", "version", "node_id"])
     c = c.dropDuplicates(["model_name", "version", "class_index"])
-    if n.limit(max_nodes + 1).count() > max_nodes:
+    node_rows = n.limit(max_nodes + 1).collect()
+    if len(node_rows) > max_nodes:
         raise ValueError(f"more than {max_nodes} tree nodes to compile; score fewer models at once")
     trees: dict[tuple[str, int], Tree] = {}
-    for r in n.collect():
+    for r in node_rows:
         key = (r["model_name"], r["version"])
         trees.setdefault(key, Tree(*key)).nodes[r["node_id"]] = r.asDict()
     for r in c.collect():

@@ -19,6 +19,7 @@ from runway.functions import trees as T
 from runway.functions.dates import utc_date
 from runway.functions.payloads import with_parsed_payload
 from runway.operators import registry
+from runway.session import spread
 
 
 @dataclass
@@ -47,9 +48,10 @@ def resolve_served_models(versions: DataFrame, nodes: DataFrame, classes: DataFr
     """Pick each name's highest version and load its stored tree (registry-sized data)."""
     latest = registry.latest_model_version(versions).select(
         F.col("name").alias("model_name"), "version")
-    if latest.limit(max_models + 1).count() > max_models:
+    rows = latest.limit(max_models + 1).collect()
+    if len(rows) > max_models:
         raise ValueError(f"more than {max_models} model names to serve")
-    chosen = {r["model_name"]: r["version"] for r in latest.collect()}
+    chosen = {r["model_name"]: r["version"] for r in rows}
     loaded = T.load_trees(nodes, classes, latest)
     trees = {name: loaded[(name, v)] for name, v in chosen.items() if (name, v) in loaded}
     return ServedModels(chosen, trees)
@@ -57,7 +59,7 @@ def resolve_served_models(versions: DataFrame, nodes: DataFrame, classes: DataFr
 
 def decode_requests(requests: DataFrame, width: int = 2) -> DataFrame:
     """One row per matrix row of each valid request, or one error row per invalid request."""
-    parsed = with_parsed_payload(requests, "payload", width)
+    parsed = with_parsed_payload(spread(requests), "payload", width)
     return (parsed.select("request_id", "ts", F.posexplode_outer("parsed.matrix").alias("row_index", "features"),
                           F.col("parsed.error").alias("error"))
             .select("request_id", "ts", F.col("row_index").cast("int"), "features", "error"))
@@ -65,7 +67,7 @@ def decode_requests(requests: DataFrame, width: int = 2) -> DataFrame:
 
 def score_requests(requests: DataFrame, served: ServedModels, width: int = 2) -> DataFrame:
     """Requests with ``version``, ``error`` and ``results`` (one scored struct per matrix row)."""
-    parsed = with_parsed_payload(requests, "payload", width)
+    parsed = with_parsed_payload(spread(requests), "payload", width)
     dep = F.col("deployment")
     has_tree = dep.isin(list(served.trees)) if served.trees else F.lit(False)
     error = F.coalesce(F.col("parsed.error"), F.when(~has_tree, F.lit("no_model")))

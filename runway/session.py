@@ -72,3 +72,18 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's parallelism when it has fewer partitions.
+
+    For CPU-heavy per-row work on small inputs (a few files, one row group each). A
+    large input already has more partitions than cores and is returned unchanged, so
+    no shuffle is added at scale. Streaming inputs are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
