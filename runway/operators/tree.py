@@ -32,6 +32,8 @@ MAX_BUCKETS = 4_096
 
 # Splits of one level that may be broadcast to route rows (2^depth per dataset at most).
 MAX_BROADCAST_SPLITS = 1_000_000
+# Nodes of one level read back to route rows to the next level.
+MAX_ROUTED_NODES = 200_000
 
 NODE_COLUMNS = ["dataset", "node_id", "depth", "feature", "threshold", "gain", "n_rows",
                 "class_counts", "is_leaf"]
@@ -54,6 +56,51 @@ def _bin_features(data: DataFrame, features: Sequence[str], max_bins: int) -> Da
     return out.drop(*[f"_edges_{f}" for f in features])
 
 
+def route(partial: dict, features: Sequence[str], steps: int):
+    """Node of the next level reached by each row, or NULL when it stopped at a leaf.
+
+    ``partial`` maps dataset -> {node_id: (feature, threshold) or None for a leaf} for
+    the levels decided so far. The partial trees become constant arrays, walked
+    ``steps`` times from the root, so routing is one projection: no join, whatever the
+    depth.
+    """
+    index, feat, thr, left, right, node_ids = {}, [], [], [], [], []
+    for ds, nodes in partial.items():
+        for nid in nodes:
+            index[(ds, nid)] = len(node_ids)
+            node_ids.append(nid)
+    for ds, nodes in partial.items():
+        for nid, split in nodes.items():
+            if split is None:
+                feat.append(None), thr.append(None), left.append(None), right.append(None)
+                continue
+            feat.append(split[0]), thr.append(split[1])
+            left.append(index.get((ds, 2 * nid + 1), -(2 * nid + 2)))
+            right.append(index.get((ds, 2 * nid + 2), -(2 * nid + 3)))
+
+    def arr(values, kind):
+        return F.expr("array(" + ", ".join("NULL" if v is None else
+                                            (f"{float(v)!r}D" if kind == "double" else str(int(v)))
+                                            for v in values) + ")").cast(f"array<{kind}>")
+    feat_a, thr_a, left_a, right_a = arr(feat, "int"), arr(thr, "double"), arr(left, "int"), arr(right, "int")
+    roots = ", ".join(f"{T.sql_literal(ds)}, {index[(ds, 0)]}" for ds in partial if (ds, 0) in index)
+    root = F.element_at(F.expr(f"map({roots})"), F.col("dataset"))
+    xs = F.array(*[F.col(f) for f in features])
+
+    # A position g >= 0 is a decided node; -(id + 1) is an undecided node ``id`` of the
+    # next level, where the walk stops.
+    def step(g, _):
+        f = F.element_at(feat_a, g + 1)
+        go_left = F.element_at(xs, f + 1) <= F.element_at(thr_a, g + 1)
+        nxt = F.when(go_left, F.element_at(left_a, g + 1)).otherwise(F.element_at(right_a, g + 1))
+        return (F.when(g.isNull() | (g < 0), g)
+                .when(f.isNull(), F.lit(None).cast("int"))
+                .otherwise(nxt))
+
+    final = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), root.cast("int"), step)
+    return F.when(final < 0, -final - 1)
+
+
 def _buckets_needed(data: DataFrame, features: Sequence[str], max_window_rows: int) -> int | None:
     """Buckets per node-feature group, or None when every group fits one window task."""
     long = data.select("dataset", F.explode(F.array(*[
@@ -100,24 +147,24 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     buckets = _buckets_needed(data, features, max_window_rows)
     active = data.withColumn("node", F.lit(0))
     levels = []
+    partial: dict = {}
     for depth in range(max_depth + 1):
         hist = splits.value_histogram(active, keys, features, "class_index", K)
         level = splits.level_splits(hist, keys, K, depth, max_depth, min_leaf, min_split,
                                     binned=bool(max_bins), buckets=buckets)
         level = materialize(level.withColumnRenamed("node", "node_id"), f"tree-level-{depth}")
         levels.append(level)
-        split = level.where(~F.col("is_leaf")).select(
-            "dataset", F.col("node_id").alias("node"), "feature", "threshold")
-        n_split = split.count()
-        if n_split == 0:
+        decided = level.select("dataset", "node_id", "feature", "threshold", "is_leaf") \
+            .limit(MAX_ROUTED_NODES + 1).collect()
+        if len(decided) > MAX_ROUTED_NODES:
+            raise ValueError(f"more than {MAX_ROUTED_NODES} nodes in one tree level")
+        if not any(not r["is_leaf"] for r in decided):
             break
-        xs = F.array(*[F.col(f) for f in features])
-        go_left = F.element_at(xs, F.col("feature") + 1) <= F.col("threshold")
-        routed = F.broadcast(split) if n_split <= MAX_BROADCAST_SPLITS else split
-        active = (active.join(routed, keys)
-                  .withColumn("node", F.when(go_left, 2 * F.col("node") + 1)
-                              .otherwise(2 * F.col("node") + 2))
-                  .drop("feature", "threshold"))
+        for r in decided:
+            partial.setdefault(r["dataset"], {})[r["node_id"]] = (
+                None if r["is_leaf"] else (r["feature"], r["threshold"]))
+        active = data.withColumn("node", route(partial, features, depth + 1)).where(
+            F.col("node").isNotNull())
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
