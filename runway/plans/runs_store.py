@@ -2,6 +2,11 @@
 
 Tables under a store folder: ``runs``, ``run_log``, ``tree_nodes``, ``tree_classes`` and
 ``model_versions``, in the same layout as the tables the tracking queries read.
+
+A run's records are first written to a staging folder of their own, which no reader
+looks at, and then published into the tables by renaming files (metadata only), with
+the ``runs`` row last. A stop while training or staging leaves nothing visible; a
+rerun starts a new run.
 """
 
 from __future__ import annotations
@@ -11,7 +16,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runway.operators import tree as tree_ops
-from runway.sources.keyed import _exists
+from runway.sources.keyed import _exists, _fs
 
 RUN_LOG_SCHEMA = ("run_id string, kind string, key string, value string, num_value double, "
                   "step bigint, ts timestamp, seq bigint")
@@ -32,31 +37,45 @@ def _next_version(spark: SparkSession, store: str, name: str) -> int:
     return (top or 0) + 1
 
 
+def _publish(spark: SparkSession, staged: str, table: str, run_id: str) -> None:
+    """Move the data files of a staged table folder into ``table`` (renames only)."""
+    fs, src = _fs(spark, staged)
+    _, dst = _fs(spark, table)
+    fs.mkdirs(dst)
+    jvm = spark.sparkContext._jvm
+    for st in fs.listStatus(src):
+        name = st.getPath().getName()
+        if name.startswith("_") or name.startswith("."):
+            continue
+        fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(dst, f"{run_id}-{name}"))
+
+
 def log_trained_run(spark: SparkSession, store: str, run_id: str, experiment_id: str,
                     model_name: str, params: dict, metrics: dict, nodes: DataFrame,
                     classes: DataFrame, dataset: str, user_id: str = "runway") -> None:
-    """Append the tree, the run's tags, params and metrics, the model version, then the run.
-
-    The ``runs`` row goes last: a run is complete once it is listed there.
-    """
+    """Stage the tree, the run's tags, params and metrics, the model version and the run,
+    then publish them into the store's tables, the ``runs`` row last."""
     now = dt.datetime.now(dt.timezone.utc)
     version = _next_version(spark, store, model_name)
+    staging = f"{store}/_staging/{run_id}"
     tree_ops.as_stored_tree(nodes.where(F.col("dataset") == dataset), model_name, version) \
-        .write.mode("append").parquet(f"{store}/tree_nodes")
+        .coalesce(1).write.parquet(f"{staging}/tree_nodes")
     (classes.where(F.col("dataset") == dataset)
      .select(F.lit(model_name).alias("model_name"), F.lit(version).cast("int").alias("version"),
              "class_index", "label")
-     .write.mode("append").parquet(f"{store}/tree_classes"))
+     .coalesce(1).write.parquet(f"{staging}/tree_classes"))
     tags = {"mlflow.runName": f"train-{dataset}", "estimator_name": "DecisionTreeClassifier",
             "dataset": dataset}
     log = ([(run_id, "tag", k, v, None, None, now, i) for i, (k, v) in enumerate(tags.items())]
            + [(run_id, "param", k, v, None, None, now, 100 + i) for i, (k, v) in enumerate(params.items())]
            + [(run_id, "metric", k, None, float(v), 0, now, 200 + i) for i, (k, v) in enumerate(metrics.items())])
-    spark.createDataFrame(log, RUN_LOG_SCHEMA).write.mode("append").parquet(f"{store}/run_log")
+    spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.parquet(f"{staging}/run_log")
     source = f"runs:/{run_id}/model"
     spark.createDataFrame([(model_name, version, now, now, "None", f"trained on {dataset}", user_id,
                             source, run_id, "READY")], VERSIONS_SCHEMA) \
-        .write.mode("append").parquet(f"{store}/model_versions")
+        .coalesce(1).write.parquet(f"{staging}/model_versions")
     spark.createDataFrame([(run_id, experiment_id, f"train-{dataset}", user_id, "FINISHED", now, now,
                             "active", f"{store}/artifacts/{experiment_id}/{run_id}/artifacts")],
-                          RUNS_SCHEMA).write.mode("append").parquet(f"{store}/runs")
+                          RUNS_SCHEMA).coalesce(1).write.parquet(f"{staging}/runs")
+    for table in ("tree_nodes", "tree_classes", "run_log", "model_versions", "runs"):
+        _publish(spark, f"{staging}/{table}", f"{store}/{table}", run_id)

@@ -209,3 +209,13 @@ def test_bucketed_running_sums_give_the_same_tree(spark, sf_small):
     plain, _ = tree.fit_trees(rows)
     bucketed, _ = tree.fit_trees(rows, max_window_rows=3)
     assert _spark_nodes(bucketed) == _spark_nodes(plain)
+
+
+def test_second_run_gets_next_version(spark, sf_small, scratch):
+    store = scratch + "/store2"
+    a = jobs.train_and_log_run(spark, sf_small, store=store).collect()[0]["run_id"]
+    b = jobs.train_and_log_run(spark, sf_small, store=store).collect()[0]["run_id"]
+    mv = {r["run_id"]: r["version"] for r in spark.read.parquet(store + "/model_versions").collect()}
+    assert mv == {a: 1, b: 2}
+    assert spark.read.parquet(store + "/runs").count() == 2
+    assert spark.read.parquet(store + "/tree_nodes").select("version").distinct().count() == 2
