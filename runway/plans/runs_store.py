@@ -1,7 +1,8 @@
 """Recording a trained tree as a tracked run in Parquet tracking tables.
 
 Tables under a store folder: ``runs``, ``run_log``, ``tree_nodes``, ``tree_classes`` and
-``model_versions``, in the same layout as the tables the tracking queries read.
+``model_versions`` (each ``<name>.parquet``), in the layout the tracking and serving
+queries read, so a store folder can be passed to them as their tables folder.
 
 A run's records are first written to a staging folder of their own, which no reader
 looks at, and then published into the tables by renaming files (metadata only), with
@@ -29,7 +30,7 @@ VERSIONS_SCHEMA = ("name string, version int, creation_time timestamp, last_upda
 
 
 def _next_version(spark: SparkSession, store: str, name: str) -> int:
-    path = f"{store}/model_versions"
+    path = f"{store}/model_versions.parquet"
     if not _exists(spark, path):
         return 1
     top = (spark.read.schema(VERSIONS_SCHEMA).parquet(path).where(F.col("name") == name)
@@ -78,4 +79,4 @@ def log_trained_run(spark: SparkSession, store: str, run_id: str, experiment_id:
                             "active", f"{store}/artifacts/{experiment_id}/{run_id}/artifacts")],
                           RUNS_SCHEMA).coalesce(1).write.parquet(f"{staging}/runs")
     for table in ("tree_nodes", "tree_classes", "run_log", "model_versions", "runs"):
-        _publish(spark, f"{staging}/{table}", f"{store}/{table}", run_id)
+        _publish(spark, f"{staging}/{table}", f"{store}/{table}.parquet", run_id)

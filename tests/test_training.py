@@ -195,13 +195,13 @@ def test_train_and_log_run_records_everything(spark, sf_small, scratch):
     ev = {r["dataset"]: r for r in jobs.train_evaluate(spark, sf_small).collect()}["baseline"]
     assert norm(row["metrics"]["training_accuracy_score"]) == norm(ev["accuracy"])
     assert norm(row["metrics"]["training_log_loss"]) == norm(ev["log_loss"])
-    runs = spark.read.parquet(store + "/runs").collect()
+    runs = spark.read.parquet(store + "/runs.parquet").collect()
     assert [r["run_id"] for r in runs] == [row["run_id"]] and runs[0]["status"] == "FINISHED"
-    mv = spark.read.parquet(store + "/model_versions").collect()
+    mv = spark.read.parquet(store + "/model_versions.parquet").collect()
     assert mv[0]["run_id"] == row["run_id"] and row["run_id"] in mv[0]["source"]
-    log = spark.read.parquet(store + "/run_log")
+    log = spark.read.parquet(store + "/run_log.parquet")
     assert log.where("kind = 'metric'").count() == 5 and log.where("kind = 'param'").count() == 4
-    assert spark.read.parquet(store + "/tree_nodes").count() > 0
+    assert spark.read.parquet(store + "/tree_nodes.parquet").count() > 0
 
 
 def test_bucketed_running_sums_give_the_same_tree(spark, sf_small):
@@ -215,7 +215,27 @@ def test_second_run_gets_next_version(spark, sf_small, scratch):
     store = scratch + "/store2"
     a = jobs.train_and_log_run(spark, sf_small, store=store).collect()[0]["run_id"]
     b = jobs.train_and_log_run(spark, sf_small, store=store).collect()[0]["run_id"]
-    mv = {r["run_id"]: r["version"] for r in spark.read.parquet(store + "/model_versions").collect()}
+    mv = {r["run_id"]: r["version"] for r in spark.read.parquet(store + "/model_versions.parquet").collect()}
     assert mv == {a: 1, b: 2}
-    assert spark.read.parquet(store + "/runs").count() == 2
-    assert spark.read.parquet(store + "/tree_nodes").select("version").distinct().count() == 2
+    assert spark.read.parquet(store + "/runs.parquet").count() == 2
+    assert spark.read.parquet(store + "/tree_nodes.parquet").select("version").distinct().count() == 2
+
+
+def test_registered_model_scores_like_the_fitted_tree(spark, sf_small, scratch):
+    from runway.functions import trees as T
+    from runway.operators import registry
+    store = scratch + "/store3"
+    jobs.train_and_log_run(spark, sf_small, store=store)
+    versions = spark.read.parquet(store + "/model_versions.parquet")
+    latest = registry.latest_model_version(versions).collect()[0]
+    loaded = T.load_trees(spark.read.parquet(store + "/tree_nodes.parquet"),
+                          spark.read.parquet(store + "/tree_classes.parquet"))
+    stored = loaded[(latest["name"], latest["version"])]
+    samples = spark.read.parquet(sf_small + "/samples.parquet").where("dataset = 'baseline'")
+    from_store = {r["sample_id"]: (norm(r["probability"]), r["prediction_label"])
+                  for r in scoring.predict_proba(samples, stored).collect()}
+    nodes, classes = tree.fit_trees(scoring.training_rows(samples))
+    fitted = tree.fitted_trees(nodes, classes)["baseline"]
+    from_fit = {r["sample_id"]: (norm(r["probability"]), r["prediction_label"])
+                for r in scoring.predict_proba(samples, fitted).collect()}
+    assert from_store == from_fit
