@@ -16,6 +16,7 @@ best split, even at gain 0. Node i has children 2i+1 (left) and 2i+2.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -206,7 +207,8 @@ def as_stored_tree(nodes: DataFrame, model_name: str, version: int) -> DataFrame
 
 
 def fit_trees_mllib(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = "label",
-                    max_depth: int = 5, min_leaf: int = 3, max_bins: int = 32) -> DataFrame:
+                    max_depth: int = 5, min_leaf: int = 3, max_bins: int = 32,
+                    parallel_fits: int = 4) -> DataFrame:
     """Fit each dataset's tree with Spark MLlib's binned learner; node tables in one frame.
 
     MLlib bins continuous features (``max_bins``), merges sibling leaves that predict
@@ -220,15 +222,22 @@ def fit_trees_mllib(rows: DataFrame, features: Sequence[str] = FEATURES, label:
     data = feats.with_class_index(rows, classes, label)
     data = VectorAssembler(inputCols=list(features), outputCol="_features").transform(
         data.withColumn("_label", F.col("class_index").cast("double")))
-    datasets = [r["dataset"] for r in classes.select("dataset").distinct().collect()]
-    out = None
-    for ds in sorted(datasets):
+    datasets = sorted(r["dataset"] for r in classes.select("dataset").distinct().collect())
+
+    def fit_one(ds):
         part = data.where(F.col("dataset") == ds)
         model = DecisionTreeClassifier(
             featuresCol="_features", labelCol="_label", impurity="gini", maxDepth=max_depth,
             minInstancesPerNode=min_leaf, maxBins=max_bins, seed=0).fit(part)
-        nodes = _mllib_nodes(rows.sparkSession, model, ds)
-        out = nodes if out is None else out.unionByName(nodes)
+        return _mllib_nodes(rows.sparkSession, model, ds)
+
+    # Each fit is a series of Spark jobs; fitting several training sets at once keeps
+    # the cluster busy while one fit waits on its driver-side steps.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_fits, len(datasets)))) as pool:
+        parts = list(pool.map(fit_one, datasets))
+    out = parts[0]
+    for nodes in parts[1:]:
+        out = out.unionByName(nodes)
     return out
 
 
