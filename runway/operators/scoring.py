@@ -72,30 +72,32 @@ def classification_metrics(scored: DataFrame) -> DataFrame:
     Per class c (seen as a label or a prediction): precision = correct c / predicted c
     (0 if none predicted), recall = correct c / labelled c, F1 = 2PR/(P+R) (0 if P+R = 0);
     the weighted means weight c by its share of labelled rows.
+
+    Each weighted row is counted once for its true class and once for its predicted
+    class, so one aggregation per (dataset, class) gives labelled, predicted and correct
+    counts; the per-dataset means and the log loss follow in a second aggregation.
     """
     correct = F.col("label") == F.col("predicted")
-    overall = scored.groupBy("dataset").agg(
-        F.sum("w").alias("n"),
-        F.sum(F.when(correct, F.col("w")).otherwise(0)).alias("hits"),
-        F.sum(F.col("w") * T.log_loss_term(F.col("p_true"))).alias("ll"))
-    conf = scored.groupBy("dataset", "label", "predicted").agg(F.sum("w").alias("c"))
-    actual = conf.groupBy("dataset", F.col("label").alias("cls")).agg(F.sum("c").alias("actual"))
-    predicted = (conf.where(F.col("predicted").isNotNull())
-                 .groupBy("dataset", F.col("predicted").alias("cls")).agg(F.sum("c").alias("pred")))
-    tp = (conf.where(F.col("label") == F.col("predicted"))
-          .select("dataset", F.col("label").alias("cls"), F.col("c").alias("tp")))
-    per = (actual.join(predicted, ["dataset", "cls"], "full").join(tp, ["dataset", "cls"], "left")
-           .fillna(0, ["actual", "pred", "tp"]))
+    w = F.col("w")
+    zero = F.lit(0).cast("bigint")
+    as_true = F.struct(F.col("label").alias("cls"), w.alias("actual"), zero.alias("pred"),
+                       F.when(correct, w).otherwise(zero).alias("tp"),
+                       (w * T.log_loss_term(F.col("p_true"))).alias("ll"), w.alias("n"))
+    as_pred = F.struct(F.col("predicted").alias("cls"), zero.alias("actual"), w.alias("pred"),
+                       zero.alias("tp"), F.lit(0.0).alias("ll"), zero.alias("n"))
+    per = (scored.select("dataset", F.explode(F.array(as_true, as_pred)).alias("e"))
+           .where(F.col("e.cls").isNotNull() | (F.col("e.n") > 0))
+           .groupBy("dataset", F.col("e.cls").alias("cls"))
+           .agg(F.sum("e.actual").alias("actual"), F.sum("e.pred").alias("pred"),
+                F.sum("e.tp").alias("tp"), F.sum("e.ll").alias("ll"), F.sum("e.n").alias("n")))
     p = F.when(F.col("pred") > 0, F.col("tp") / F.col("pred")).otherwise(0.0)
     r = F.when(F.col("actual") > 0, F.col("tp") / F.col("actual")).otherwise(0.0)
-    per = per.select("dataset", "actual", p.alias("p"), r.alias("r"))
-    f1 = F.when(F.col("p") + F.col("r") > 0,
-                2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r"))).otherwise(0.0)
-    weighted = per.groupBy("dataset").agg(
-        F.sum(F.col("actual") * F.col("p")).alias("wp"),
-        F.sum(F.col("actual") * F.col("r")).alias("wr"),
+    f1 = F.when(p + r > 0, 2 * p * r / (p + r)).otherwise(0.0)
+    out = per.groupBy("dataset").agg(
+        F.sum("n").alias("n"), F.sum("tp").alias("hits"), F.sum("ll").alias("ll"),
+        F.sum(F.col("actual") * p).alias("wp"), F.sum(F.col("actual") * r).alias("wr"),
         F.sum(F.col("actual") * f1).alias("wf"))
-    return overall.join(weighted, "dataset").select(
+    return out.select(
         "dataset", F.col("n").cast("bigint"),
         (F.col("hits") / F.col("n")).alias("accuracy"),
         (F.col("wp") / F.col("n")).alias("weighted_precision"),
