@@ -125,8 +125,8 @@ o AS (SELECT *,
 SELECT run_id, key, count(*)::BIGINT AS points, count(DISTINCT step)::BIGINT AS steps,
   max(num_value) FILTER (WHERE a = 1) AS first_value,
   max(num_value) FILTER (WHERE b = 1) AS last_value,
-  min(num_value) FILTER (WHERE NOT isnan(num_value)) AS min_value,
-  max(num_value) FILTER (WHERE NOT isnan(num_value)) AS max_value
+  min(num_value) FILTER (WHERE isfinite(num_value) OR isinf(num_value)) AS min_value,
+  max(num_value) FILTER (WHERE isfinite(num_value) OR isinf(num_value)) AS max_value
 FROM o GROUP BY run_id, key
 """
 
@@ -135,7 +135,7 @@ v AS (SELECT run_id, num_value AS value FROM (
         SELECT run_id, num_value,
                row_number() OVER (PARTITION BY run_id ORDER BY ts DESC, seq DESC) AS rn
         FROM run_log WHERE kind = 'metric' AND key = 'training_accuracy_score')
-      WHERE rn = 1 AND num_value IS NOT NULL AND NOT isnan(num_value)),
+      WHERE rn = 1 AND (isfinite(num_value) OR isinf(num_value))),
 c AS (SELECT r.experiment_id, r.run_id, r.run_name, r.start_time, v.value
       FROM runs r JOIN v ON r.run_id = v.run_id WHERE r.lifecycle_stage = 'active'),
 rk AS (SELECT *, row_number() OVER (PARTITION BY experiment_id

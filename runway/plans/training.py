@@ -20,9 +20,11 @@ from runway.sources.tables import read_table
 TREE_PARAMS = {"max_depth": "5", "criterion": "gini", "min_samples_leaf": "3",
                "min_samples_split": "10"}
 
+# NaN tests are written as "neither finite nor infinite": some DuckDB builds get isnan()
+# wrong outside aggregate filters.
 _TRAINING_ROWS = """
-t AS (SELECT * FROM samples WHERE x1 IS NOT NULL AND NOT isnan(x1) AND x2 IS NOT NULL
-      AND NOT isnan(x2) AND label IS NOT NULL)
+t AS (SELECT * FROM samples WHERE (isfinite(x1) OR isinf(x1)) AND (isfinite(x2) OR isinf(x2))
+      AND label IS NOT NULL)
 """
 
 FEATURE_VECTORS_SQL = """
@@ -83,7 +85,7 @@ ROW_CHECKS_SQL = """
 SELECT sample_id, dataset, CASE WHEN reason IS NULL THEN 'valid' ELSE 'rejected' END AS status, reason
 FROM (SELECT sample_id, dataset, CASE
         WHEN x1 IS NULL OR x2 IS NULL THEN 'null_feature'
-        WHEN isnan(x1) OR isnan(x2) THEN 'nan_feature'
+        WHEN NOT (isfinite(x1) OR isinf(x1)) OR NOT (isfinite(x2) OR isinf(x2)) THEN 'nan_feature'
         WHEN label IS NULL THEN 'null_label' END AS reason FROM samples)
 """
 
