@@ -2,11 +2,12 @@
 
 Each level reads the training rows once, reduces them to class histograms per
 (dataset, node, feature, value) with map-side partial aggregation, and picks each
-node's best split from running sums over the histogram (see ``splits``). The chosen
-splits of a level are a small table (at most 2^depth rows per dataset): it is
-checkpointed, which cuts the lineage, and broadcast to route the rows to the next
-level's nodes. Training rows never reach the driver; only the per-level split count
-does.
+node's best split from running sums over the histogram (see ``splits``): three
+shuffles per level. A level's nodes are a small table (at most 2^depth rows per
+dataset) written to the work folder, which cuts the lineage; its decisions are read
+back and, with the earlier levels', compiled into constant arrays that route each row
+to its node of the next level in one projection. Training rows never reach the
+driver; only the decided nodes do.
 
 Rules: a node is a leaf if it is pure, at ``max_depth``, has fewer than ``min_split``
 rows, or has no split leaving ``min_leaf`` rows on each side; otherwise it takes its
@@ -31,8 +32,8 @@ from runway.session import materialize, new_work_dir, work_root
 MAX_WINDOW_ROWS = 2_000_000
 MAX_BUCKETS = 4_096
 
-# Splits of one level that may be broadcast to route rows (2^depth per dataset at most).
-MAX_BROADCAST_SPLITS = 1_000_000
+# Training sets whose class counts may be broadcast to trim the node tables.
+MAX_BROADCAST_DATASETS = 1_000_000
 # Nodes of one level read back to route rows to the next level.
 MAX_ROUTED_NODES = 200_000
 
@@ -169,7 +170,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    out = out.join(sized_broadcast(per_ds, MAX_BROADCAST_SPLITS), "dataset").select(
+    out = out.join(sized_broadcast(per_ds, MAX_BROADCAST_DATASETS), "dataset").select(
         "dataset", F.col("node_id").cast("int").alias("node_id"), "depth", "feature", "threshold",
         "gain", F.aggregate(F.slice("class_counts", 1, F.col("k")), F.lit(0).cast("bigint"),
                             lambda a, x: a + x).alias("n_rows"),
