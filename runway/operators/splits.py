@@ -155,8 +155,12 @@ def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: in
     threshold, gain, class_counts (``n_classes`` wide), is_leaf.
     """
     K = range(n_classes)
-    cum = (running_counts_bucketed(hist, keys, n_classes, buckets) if buckets
-           else running_counts(hist, keys, n_classes))
+    if buckets:
+        cum = running_counts_bucketed(hist, keys, n_classes, buckets)
+    else:
+        # Groups are bounded here, so one shuffle by node serves both the per-feature
+        # window and the per-node pick below (hashing on a subset of their keys).
+        cum = running_counts(hist.repartition(*keys), keys, n_classes)
     n_left = "(" + " + ".join(f"l{k}" for k in K) + ")"
     n_all = "(" + " + ".join(f"t{k}" for k in K) + ")"
     n_right = f"({n_all} - {n_left})"
