@@ -42,3 +42,18 @@ def delay_causes(enriched: DataFrame) -> DataFrame:
     return agg.select("airline", "year", "month", "delayed_flights", *parts,
                       *[F.when(total > 0, F.col(p) / total).alias(p.replace("_delay", "_share"))
                         for p in parts])
+
+
+def airport_daily_delays(enriched: DataFrame, threshold: int = 15) -> DataFrame:
+    """Per origin airport (with its city and state) and day: departures flown, those
+    delayed by ``threshold`` minutes or more, and their share. Rows without a day or
+    a departure delay (cancelled flights) are left out."""
+    flown = enriched.where(F.col("day").isNotNull() & F.col("departure_delay").isNotNull())
+    out = flown.groupBy(
+        "origin_airport", F.col("ORIG_CITY").alias("city"), F.col("ORIG_STATE").alias("state"),
+        "year", "month", "day").agg(
+        F.count(F.lit(1)).alias("departures"),
+        F.count(F.when(F.col("departure_delay") >= threshold, F.lit(1))).alias("delayed"))
+    return out.select("origin_airport", "city", "state", "year", "month", "day",
+                      F.col("departures").cast("bigint"), F.col("delayed").cast("bigint"),
+                      (F.col("delayed") / F.col("departures")).alias("delayed_share"))

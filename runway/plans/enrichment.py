@@ -148,6 +148,17 @@ GROUP BY airline, year, month, t
 """
 
 
+AIRPORT_DAILY_DELAYS_SQL = f"""
+SELECT origin_airport, ORIG_CITY AS city, ORIG_STATE AS state, year, month, day,
+       count(*)::BIGINT AS departures,
+       count(*) FILTER (WHERE departure_delay >= 15)::BIGINT AS delayed,
+       count(*) FILTER (WHERE departure_delay >= 15) / count(*) AS delayed_share
+FROM ({ENRICHED_FLIGHTS_SQL})
+WHERE day IS NOT NULL AND departure_delay IS NOT NULL
+GROUP BY origin_airport, ORIG_CITY, ORIG_STATE, year, month, day
+"""
+
+
 def _tables(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "flights"), read_table(spark, tables_dir, "airlines"),
             read_table(spark, tables_dir, "airports"))
@@ -256,3 +267,8 @@ def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay minutes by cause per carrier and month."""
     return reports.delay_causes(star_enrich(spark, tables_dir))
+
+
+def airport_daily_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of departures delayed 15 minutes or more per origin airport and day."""
+    return reports.airport_daily_delays(star_enrich(spark, tables_dir))

@@ -18,6 +18,7 @@ CASES = [
     ("enrich_match_audit", jobs.ROLE_MATCH_AUDIT_SQL),
     ("dimension_key_audit", jobs.DIMENSION_KEY_PROBLEMS_SQL),
     ("delay_causes", jobs.DELAY_CAUSES_SQL),
+    ("airport_daily_delays", jobs.AIRPORT_DAILY_DELAYS_SQL),
 ]
 
 
