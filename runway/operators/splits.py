@@ -94,16 +94,16 @@ def running_counts(hist: DataFrame, keys: Sequence[str], n_classes: int) -> Data
     """Per histogram row: next value ``v_next``, left counts ``l{k}`` and node totals ``t{k}``.
 
     One window per (keys, feature), ordered by value. Use when every such group is of
-    bounded size (see ``running_counts_bucketed`` otherwise).
+    bounded size (see ``running_counts_bucketed`` otherwise). The window columns are
+    written as SQL so that a wide class set is one call.
     """
-    K = range(n_classes)
-    node_feature = Window.partitionBy(*keys, "f")
-    ordered = node_feature.orderBy("v")
-    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return hist.select(
-        *keys, "f", "v", F.lead("v").over(ordered).alias("v_next"),
-        *[F.sum(f"c{k}").over(running).alias(f"l{k}") for k in K],
-        *[F.sum(f"c{k}").over(node_feature).alias(f"t{k}") for k in K])
+    part = ", ".join(f"`{k}`" for k in keys) + ", f"
+    ordered = f"PARTITION BY {part} ORDER BY v"
+    running = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    exprs = ([*[f"`{k}`" for k in keys], "f", "v", f"lead(v) OVER ({ordered}) AS v_next"]
+             + [f"sum(c{k}) OVER ({running}) AS l{k}" for k in range(n_classes)]
+             + [f"sum(c{k}) OVER (PARTITION BY {part}) AS t{k}" for k in range(n_classes)])
+    return hist.selectExpr(*exprs)
 
 
 def running_counts_bucketed(hist: DataFrame, keys: Sequence[str], n_classes: int,
@@ -175,7 +175,8 @@ def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: in
     threshold = "v" if binned else "(v + v_next) / 2.0D"
     cand = cum.select(
         *keys, "f",
-        F.when(F.col("f") == 0, F.array(*[F.col(f"t{k}").cast("bigint") for k in K])).alias("totals"),
+        F.expr("CASE WHEN f = 0 THEN array(" + ", ".join(f"CAST(t{k} AS BIGINT)" for k in K)
+               + ") END").alias("totals"),
         F.expr(f"CASE WHEN {splittable} THEN named_struct('feature', CAST(f AS INT), "
                f"'threshold', {threshold}, 'gain', {gain}) END").alias("s"))
     order = F.when(F.col("s").isNotNull(), F.struct(

@@ -32,8 +32,8 @@ from runway.session import materialize, new_work_dir, work_root
 MAX_WINDOW_ROWS = 2_000_000
 MAX_BUCKETS = 4_096
 
-# Training sets whose class counts may be broadcast to trim the node tables.
-MAX_BROADCAST_DATASETS = 1_000_000
+# (training set, label) pairs read back to number the classes of every row.
+MAX_CLASS_ROWS = 1_000_000
 # Nodes of one level read back to route rows to the next level.
 MAX_ROUTED_NODES = 200_000
 
@@ -133,16 +133,27 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     spark = rows.sparkSession
     work_root(spark)
     classes = materialize(feats.encode_labels(rows, label), "tree-classes")
-    n_classes = classes.agg(F.max("class_index")).collect()[0][0]
-    if n_classes is None:
+    class_rows = classes.limit(MAX_CLASS_ROWS + 1).collect()
+    if len(class_rows) > MAX_CLASS_ROWS:
+        raise ValueError(f"more than {MAX_CLASS_ROWS} (training set, label) pairs")
+    if not class_rows:
         empty = spark.createDataFrame([], "dataset string, node_id int, depth int, feature int, "
                                           "threshold double, gain double, n_rows bigint, "
                                           "class_counts array<bigint>, is_leaf boolean")
         return empty, classes
-    K = n_classes + 1
-    per_ds = classes.groupBy("dataset").agg(F.count(F.lit(1)).alias("k"))
-    data = feats.with_class_index(rows.select("dataset", *features, label), classes, label)
-    data = data.select("dataset", *[F.col(f).cast("double").alias(f) for f in features], "class_index")
+    K = max(r["class_index"] for r in class_rows) + 1
+    by_ds: dict = {}
+    for r in class_rows:
+        by_ds.setdefault(r["dataset"], []).append((r["label"], r["class_index"]))
+    # Labels to class indexes and class counts per training set, as constants.
+    index_map = F.expr("map(" + ", ".join(
+        f"{T.sql_literal(ds)}, map({', '.join(f'{int(lab)}, {int(i)}' for lab, i in pairs)})"
+        for ds, pairs in by_ds.items()) + ")")
+    k_map = F.expr("map(" + ", ".join(f"{T.sql_literal(ds)}, {len(pairs)}"
+                                      for ds, pairs in by_ds.items()) + ")")
+    data = rows.select(
+        "dataset", *[F.col(f).cast("double").alias(f) for f in features],
+        F.element_at(F.element_at(index_map, F.col("dataset")), F.col(label)).alias("class_index"))
     if max_bins:
         data = _bin_features(data, features, max_bins)
     keys = ["dataset", "node"]
@@ -170,11 +181,12 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    out = out.join(sized_broadcast(per_ds, MAX_BROADCAST_DATASETS), "dataset").select(
+    k = F.element_at(k_map, F.col("dataset"))
+    out = out.select(
         "dataset", F.col("node_id").cast("int").alias("node_id"), "depth", "feature", "threshold",
-        "gain", F.aggregate(F.slice("class_counts", 1, F.col("k")), F.lit(0).cast("bigint"),
+        "gain", F.aggregate(F.slice("class_counts", 1, k), F.lit(0).cast("bigint"),
                             lambda a, x: a + x).alias("n_rows"),
-        F.slice("class_counts", 1, F.col("k")).alias("class_counts"), "is_leaf")
+        F.slice("class_counts", 1, k).alias("class_counts"), "is_leaf")
     return out, classes
 
 
