@@ -122,3 +122,13 @@ def repeated(keys: np.ndarray) -> np.ndarray:
 def per_group(keys: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Keys made distinct between groups."""
     return mix(keys + group.astype(np.uint64) * np.uint64(0xA24BAED4963EE407))
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every ``width`` consecutive values."""
+    out, span = values, 1
+    while span * 2 <= width:
+        out = np.minimum(out[:-span], out[span:])
+        span *= 2
+    rest = width - span
+    return np.minimum(out[:len(out) - rest], out[rest:]) if rest else out
