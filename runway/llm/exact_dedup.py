@@ -9,7 +9,7 @@ from runway.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
 SALTS = 32
-_STEP = F.lit("100000000000000000000").cast("decimal(38,0)")  # 10**20, over twice any document id
+STEP = "100000000000000000000"  # 10**20, over twice any document id
 
 
 def squeezed(text: Column) -> Column:
@@ -27,17 +27,17 @@ def copy_groups(documents: DataFrame) -> DataFrame:
     over the salts, so a text that a third of all rows share reaches each task as a few
     rows. Rows meet by their digest but are grouped by the full text at every stage.
     """
-    number = F.col("doc_id").cast("decimal(38,0)")
+    number, step = F.col("doc_id").cast("decimal(38,0)"), F.lit(STEP).cast("decimal(38,0)")
     texts = documents.select(squeezed(F.col("text")).alias("content"), "doc_id",
                              F.when(F.col("doc_id").isNotNull(), F.char_length(F.coalesce("text", F.lit("")))).alias("characters"))
     texts = texts.withColumn("text_sha256", F.sha2("content", 256))
     # The longest original wins, then the smallest id: one number holds both, so that the
     # aggregation can stay a hash aggregation.
-    rank = F.col("characters").cast("decimal(38,0)") * _STEP - number
+    rank = F.col("characters").cast("decimal(38,0)") * step - number
     salted = texts.groupBy("text_sha256", "content", (F.spark_partition_id() % SALTS).alias("salt")).agg(
         F.max(rank).alias("best"), F.max("characters").alias("longest"), F.count(F.lit(1)).alias("copies"))
     return salted.groupBy("text_sha256", "content").agg(
-        (F.max("longest").cast("decimal(38,0)") * _STEP - F.max("best")).cast("bigint").alias("keep_id"),
+        (F.max("longest").cast("decimal(38,0)") * step - F.max("best")).cast("bigint").alias("keep_id"),
         F.sum("copies").alias("group_size")).drop("content")
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm.textbytes import text_slices
+from runway.operators.joins import sized_broadcast
+from runway.session import materialize
 from runway.sources.tables import read_table
 
 SPECTRUM = (2, 3, 4)
@@ -127,6 +129,12 @@ def classify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return documents.select("doc_id", "text", has_letter).mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
+def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The documents whose language the model can tell; those marked ``und`` go."""
+    rejected = classify(documents, model).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("__rejected")).distinct()
+    return documents.join(sized_broadcast(materialize(rejected, "rejected")), F.col("doc_id") == F.col("__rejected"), "left_anti")
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, which the model never learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))

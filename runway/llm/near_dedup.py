@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from runway.llm.components import components
 from runway.llm.textbytes import RollingHash, is_blank, mix, per_group, spans, text_slices, windows
+from runway.operators.joins import sized_broadcast
 from runway.session import materialize
 from runway.sources.tables import read_table
 
@@ -62,7 +63,7 @@ def index_keys(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
             for i, symbol in enumerate(part):
                 if i != left_out:
                     key = key << np.uint64(16) | symbol
-            out.append(mix(key + np.uint64(len(out) + 1) * _SEEDS[0]))
+            out.append(mix(key) + _SEEDS[len(out)])
     return np.stack(out, 1)
 
 
@@ -159,6 +160,12 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
         F.col("doc_id").eqNullSafe(F.coalesce("component", "own")).alias("kept"))
 
 
+def without_near_duplicates(documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The documents without those that a near-duplicate of smaller id stands for."""
+    dropped = materialize(near_duplicates(documents, words, percent).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
+    return documents.join(sized_broadcast(dropped), F.col("doc_id") == F.col("__dropped"), "left_anti")
+
+
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(read_table(spark, tables_dir, "documents"))

@@ -1 +1,105 @@
-def document_scores(spark, tables_dir): raise NotImplementedError
+"""Language-model scores of documents: Stupid Backoff over bigram counts of the whole corpus."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from runway.llm.textbytes import RollingHash, is_blank, spans, text_slices
+from runway.sources.tables import read_table
+
+BACKOFF = 0.4
+KNOWN_SHARE = 200_000  # a word is known if it makes up at least one in so many; so there are at most that many
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text number of every word."""
+    starts, ends, text = spans(~is_blank(data), offsets)
+    return RollingHash(data).of(starts, ends), text
+
+
+def word_counts(documents: DataFrame) -> DataFrame:
+    """How often each word (by its hash) occurs in all texts: word, n."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_slices(batch.column(0)):
+                words, counts = np.unique(hashed_words(data, offsets)[0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
+
+    return documents.select("text").mapInArrow(run, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def bigrams(documents: DataFrame, words: np.ndarray, counts: np.ndarray, total: int) -> DataFrame:
+    """Bigrams of known words in each text: doc_id, ngram (two word numbers), times.
+
+    One more row per text, with a negative ngram, has its number of words as
+    times and, as rest, the score of the words that no such bigram ends in.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast((words, counts))  # at most KNOWN_SHARE words
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, seen = shared.value
+        single = np.log(np.append(seen, total / KNOWN_SHARE / 2) / max(total, 1))  # the last one: any unknown word
+        for batch in batches:
+            ids = batch.column(0)
+            for first, end, data, offsets in text_slices(batch.column(1)):
+                hashes, text = hashed_words(data, offsets)
+                number = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+                number = np.where(known[number] == hashes, number, len(known)) if len(known) else np.zeros(len(hashes), np.int64)
+                is_known = number < len(known)
+                inside = np.zeros(len(text), bool)  # not the first word of its text
+                inside[1:] = text[1:] == text[:-1]
+                paired = inside & is_known
+                paired[1:] &= is_known[:-1]
+                at = np.flatnonzero(paired)
+                codes, times = np.unique(text[at] << 40 | number[at - 1] << 20 | number[at], return_counts=True)
+                rest = np.where(paired, 0.0, single[number] + np.where(inside, np.log(BACKOFF), 0.0))
+                texts = end - first
+                own = -1 - np.arange(first, end)
+                rows = np.concatenate([codes >> 40, np.arange(texts)]) + first
+                yield pa.RecordBatch.from_arrays([
+                    ids.take(pa.array(rows)), pa.array(np.concatenate([codes & (1 << 40) - 1, own])),
+                    pa.array(np.concatenate([times, np.bincount(text, minlength=texts)])),
+                    pa.array(np.concatenate([np.zeros(len(codes)), np.bincount(text, rest, texts)]))], ["doc_id", "ngram", "times", "rest"])
+
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ngram bigint, times bigint, rest double")
+
+
+def scores(documents: DataFrame) -> DataFrame:
+    """Natural log of the Stupid Backoff score of every document: doc_id, n_words, log_score and mean_log_score.
+
+    A word after a known word scores the share of that word's occurrences that it follows,
+    counted in all other documents; if they never have the pair, 0.4 times its share of all
+    words. Words below one in 200,000 are unknown and share one small probability. Texts
+    without words score 0, with a null mean. Rows that repeat an id are scored as one
+    document. Other columns are not read.
+    """
+    spark = documents.sparkSession
+    counted = word_counts(documents)
+    total = counted.agg(F.sum("n")).first()[0] or 0
+    known = counted.where(F.col("n") * KNOWN_SHARE >= total).toPandas().sort_values("word", key=lambda w: w.to_numpy().view(np.uint64))
+    counts = known["n"].to_numpy(np.int64)
+    rows = bigrams(documents, known["word"].to_numpy(np.int64).view(np.uint64), counts, total)
+
+    tables = rows.groupBy("ngram").agg(F.sum("times").alias("everywhere"))
+    words = spark.createDataFrame(pd.DataFrame({"word": np.arange(len(counts)), "n": counts}), "word bigint, n bigint")
+    context = F.broadcast(words.toDF("context", "context_n"))  # at most KNOWN_SHARE rows each
+    target = F.broadcast(words.toDF("target", "target_n"))
+    joined = rows.join(tables, "ngram").withColumns({"context": F.shiftright("ngram", 20), "target": F.col("ngram").bitwiseAND((1 << 20) - 1)})
+    joined = joined.join(context, "context", "left").join(target, "target", "left")
+    elsewhere = F.col("everywhere") - F.col("times")
+    each = F.when(elsewhere > 0, F.log(elsewhere / F.col("context_n"))).otherwise(F.log(F.lit(BACKOFF) * F.col("target_n") / F.lit(max(total, 1))))
+    summed = joined.groupBy("doc_id").agg(
+        F.sum(F.when(F.col("ngram") < 0, F.col("times")).otherwise(0)).alias("n_words"),
+        F.sum(F.when(F.col("ngram") < 0, F.col("rest")).otherwise(F.col("times") * each)).alias("log_score"))
+    return summed.withColumn("mean_log_score", F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words")))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model scores of all documents, with counts from all of them."""
+    return scores(read_table(spark, tables_dir, "documents"))

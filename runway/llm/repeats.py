@@ -209,6 +209,34 @@ def repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFram
         run, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string")
 
 
+def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
+    """The documents with repeated passages cut out of their texts, and n_chars (where there is one) counted anew.
+
+    Characters that a cut would split go with it. Documents of which nothing but white
+    space is left by the cuts are dropped; all others stay, whole where nothing repeats.
+    """
+    names = documents.columns
+    schema = documents.schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, stay = [], []
+            for text, spans in zip(batch.column("text"), batch.column("__spans")):
+                whole = text.as_py()
+                rest = whole
+                if spans.is_valid and whole:
+                    rest = "".join(part.decode("utf-8", "ignore") for part in kept_parts(whole.encode(), spans.as_py())[0])
+                texts.append(rest)
+                stay.append(rest is whole or bool(rest.strip()))
+            columns = {name: batch.column(name) for name in names}
+            columns["text"] = pa.array(texts, pa.string())
+            if "n_chars" in columns:
+                columns["n_chars"] = pc.coalesce(pc.utf8_length(columns["text"]).cast(columns["n_chars"].type), columns["n_chars"])
+            yield pa.RecordBatch.from_pydict(columns).filter(pa.array(stay, pa.bool_()))
+
+    return with_spans(documents, length).mapInArrow(run, schema)
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What of each document repeats earlier text."""
     return repeated_bytes(read_table(spark, tables_dir, "documents"))
