@@ -3,8 +3,8 @@
 A document's signature has 40 MinHash symbols of 16 bits, cut into 8 chunks of 5. Two
 signatures that differ in fewer than 16 symbols have, by the pigeonhole principle, a
 chunk with at most one difference; so each chunk is indexed five times, each time without
-one of its symbols, and the two meet under one of these keys. Pairs that meet are
-confirmed on their full shingle sets.
+one of its symbols, and the two meet under one of these keys. Pairs that meet are first compared
+by sketches of 256 MinHash bits, then confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,6 +26,11 @@ SHINGLE_WORDS = 4
 SIMILARITY = 80  # per cent of the union that two sets must share
 CHUNKS, CHUNK_SYMBOLS = 8, 5
 _SEEDS = mix(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
+SKETCH_WORDS = 4  # of 64 bits
+# Sketches of two sets that share 80 % of their union differ in 25.6 of 256 bits on average,
+# in more than this one time in some million.
+SKETCH_DISTANCE = 50
+_SKETCH_SEEDS = (mix(np.arange(1000, 1000 + 64 * SKETCH_WORDS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -67,8 +72,15 @@ def index_keys(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.stack(out, 1)
 
 
+def sketches(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """256 bits of each set, of which two sets differ in half their distance on average."""
+    short = (sets >> np.uint64(32)).astype(np.uint32)
+    bits = np.stack([np.minimum.reduceat(short * seed, starts) & np.uint32(1) for seed in _SKETCH_SEEDS], 1)
+    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+
+
 def signatures(documents: DataFrame, words: int) -> DataFrame:
-    """doc_id, n_shingles, set_key (equal for equal sets) and index keys of every text."""
+    """doc_id, n_shingles, set_key (equal for equal sets), index keys and sketch of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, end, data, offsets in text_slices(batch.column(1)):
@@ -76,16 +88,16 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
                 counts = np.bincount(owner, minlength=end - first)
                 full = np.flatnonzero(counts)
                 starts = (np.cumsum(counts) - counts)[full]
-                set_keys, keys = [None] * (end - first), [None] * (end - first)
+                set_keys, keys, sketch = ([None] * (end - first) for _ in range(3))
                 if len(full):
                     digest = np.stack([np.add.reduceat(sets, starts), np.add.reduceat(mix(sets), starts), counts[full].astype(np.uint64)], 1)
-                    for i, d, k in zip(full.tolist(), digest, index_keys(sets, starts).view(np.int64)):
-                        set_keys[i], keys[i] = d.tobytes(), k
+                    for i, d, k, b in zip(full.tolist(), digest, index_keys(sets, starts).view(np.int64), sketches(sets, starts)):
+                        set_keys[i], keys[i], sketch[i] = d.tobytes(), k, b
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(first, end - first), pa.array(counts, pa.int64()), pa.array(set_keys, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
-                    ["doc_id", "n_shingles", "set_key", "keys"])
+                    [batch.column(0).slice(first, end - first), pa.array(counts, pa.int64()), pa.array(set_keys, pa.binary()), *(pa.array(c, pa.list_(pa.int64())) for c in (keys, sketch))],
+                    ["doc_id", "n_shingles", "set_key", "keys", "sketch"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_key binary, keys array<bigint>")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_shingles bigint, set_key binary, keys array<bigint>, sketch array<bigint>")
 
 
 def shingle_sets(documents: DataFrame, words: int) -> DataFrame:
@@ -113,9 +125,10 @@ def alike(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> D
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def close_in_size(a: Column, b: Column, percent: int) -> Column:
-    """Whether sets of these sizes can share ``percent`` of their union at all."""
-    return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+def may_be_alike(a: Column, b: Column, percent: int) -> Column:
+    """Whether two entries can share ``percent`` of their union, by set size and sketch."""
+    distance = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0))
+    return (100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])) & (distance <= SKETCH_DISTANCE)
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -127,30 +140,36 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     texts without words have no shingles and no links. Rows without an id have no
     component and are kept. Other columns are not read.
 
-    Equal sets are compared once. Under each key, all others are first compared with the
-    smallest document only; then just those pairs are left that no link connects yet. So
+    Equal sets are compared once. Under each key, all others are first compared with one
+    document only; then just those pairs are left that no link connects yet. So
     thousands of copies of one text cost as many comparisons, not their square.
     """
     signed = materialize(signatures(documents, words), "signatures")
     classes = signed.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
     members = materialize(signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key"), "classes")
     indexed = signed.join(classes.select(F.col("class_id").alias("doc_id"), F.col("set_key")), ["doc_id", "set_key"], "left_semi")
-    entries = materialize(indexed.select("doc_id", F.col("n_shingles").alias("n"), F.explode("keys").alias("key")), "index")
+    entry = F.struct("doc_id", F.col("n_shingles").alias("n"), "sketch").alias("entry")
+    entries = indexed.select("doc_id", entry, F.explode("keys").alias("key"))
 
-    shared = materialize(entries.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last"), F.min_by("n", "doc_id").alias("a_n"))
-                         .where("a < last").drop("last"), "buckets")
+    shared = indexed.select("doc_id", F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     crowded = materialize(entries.join(shared, "key"), "crowded")
-    stars = crowded.where((F.col("doc_id") > F.col("a")) & close_in_size(F.col("n"), F.col("a_n"), percent))
-    first = alike(materialize(stars.select("a", F.col("doc_id").alias("b")).distinct(), "pairs"), documents, words, percent)
+    # The original of many edited copies meets more of them than they meet each other, so the
+    # document that meets most others leads.
+    met = crowded.groupBy("doc_id").agg(F.sum("size").alias("met"))
+    leaders = materialize(crowded.join(met, "doc_id").groupBy("key").agg(F.max_by("entry", F.struct("met", -F.col("doc_id"))).alias("leader")), "leaders")
+    stars = crowded.join(leaders, "key").where((F.col("doc_id") != F.col("leader.doc_id")) & may_be_alike(F.col("entry"), F.col("leader"), percent))
+    stars = stars.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+    first = alike(materialize(stars, "pairs"), documents, words, percent)
     known = components(first)
 
-    named = crowded.join(known, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "n", F.coalesce("component", "doc_id").alias("c"), "a")
-    leaders = named.where("doc_id = a").select("key", F.col("c").alias("leader_c"))
-    apart = materialize(named.join(leaders, "key"), "apart")
-    left = apart.where("c <> leader_c").select("key", F.col("doc_id").alias("x"), F.col("n").alias("x_n"), F.col("c").alias("x_c"))
-    right = apart.where("doc_id <> a").select("key", F.col("doc_id").alias("y"), F.col("n").alias("y_n"), F.col("c").alias("y_c"))
-    rest = left.join(right, (left["key"] == right["key"]) & (F.col("x_c") != F.col("y_c")) & close_in_size(F.col("x_n"), F.col("y_n"), percent))
-    rest = materialize(rest.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "pairs")
+    component = F.coalesce("component", "doc_id")
+    named = crowded.join(known, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "entry", component.alias("c"))
+    led = leaders.withColumn("doc_id", F.col("leader.doc_id")).join(known, F.col("doc_id") == F.col("node"), "left").select("key", F.col("doc_id").alias("leader_id"), component.alias("leader_c"))
+    apart = materialize(named.join(led, "key").where("doc_id <> leader_id"), "apart")
+    left = apart.where("c <> leader_c").select("key", F.col("entry").alias("x"), F.col("c").alias("x_c"))
+    right = apart.select("key", F.col("entry").alias("y"), F.col("c").alias("y_c"))
+    rest = left.join(right, (left["key"] == right["key"]) & (F.col("x_c") != F.col("y_c")) & may_be_alike(F.col("x"), F.col("y"), percent))
+    rest = materialize(rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct(), "pairs")
     links = known.toDF("a", "b").union(alike(rest, documents, words, percent))
     found = components(links)
 

@@ -119,6 +119,19 @@ def marked_segments(documents: DataFrame, length: int) -> DataFrame:
     return rows.repartition("route").sortWithinPartitions("route").mapInArrow(settle, "doc_id bigint, start bigint, size bigint, key bigint")
 
 
+def joined_spans(doc_id: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same bytes as spans that don't overlap."""
+    order = np.lexsort((start, doc_id))
+    doc_id, start = doc_id[order], start[order]
+    # Documents are laid out one after another, so that one running maximum serves all.
+    number = np.cumsum(np.concatenate([[0], doc_id[1:] != doc_id[:-1]]))
+    shift = number * int((start + size[order]).max() + 1)
+    reach = np.maximum.accumulate(start + size[order] + shift)
+    first = np.flatnonzero(np.concatenate([[True], (start + shift)[1:] > reach[:-1]]))
+    end = reach[np.append(first[1:], len(start)) - 1] - shift[first]
+    return doc_id[first], start[first], end - start[first]
+
+
 def repeats_of_keys(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, size) that repeat an earlier string, of the wanted segments (doc_id, start, size, key)."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +161,8 @@ def repeats_of_keys(documents: DataFrame, wanted: DataFrame, length: int) -> Dat
                     later = np.arange(len(at)) != earliest
                     out.append((where[later], at[later], np.full(len(at) - 1, size)))
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["doc_id", "start", "size"])
+                    spans = joined_spans(*(np.concatenate(c) for c in zip(*out)))
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans], ["doc_id", "start", "size"])
                 first = end
 
     pieces = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("pieces"))
