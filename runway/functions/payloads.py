@@ -13,6 +13,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+# Put after the payload, to tell that parsing did not stop before its end.
+_END = "end of payload"
 _NUMBER = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))$"
 
 
@@ -24,8 +26,10 @@ def with_parsed_payload(df: DataFrame, payload: str = "payload", width: int = 2,
     valid one. The body is parsed once per row: each step is its own projection.
     """
     doc, cells = f"_{name}_doc", f"_{name}_cells"
-    out = df.withColumn(doc, F.try_variant_get(F.try_parse_json(F.col(payload)),
-                                               "$.data.ndarray", "array<variant>"))
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{_END}"]')))
+    out = df.withColumn(doc, F.try_variant_get(whole, "$", "array<variant>"))
+    complete = (F.size(doc) == 2) & (F.try_variant_get(F.get(doc, F.lit(1)), "$", "string") == _END)
+    out = out.withColumn(doc, F.when(complete, F.try_variant_get(F.get(doc, F.lit(0)), "$.data.ndarray", "array<variant>")))
     out = out.withColumn(cells, F.transform(
         F.col(doc), lambda r: F.try_variant_get(r, "$", "array<variant>")))
     rows, c = F.col(doc), F.col(cells)

@@ -15,6 +15,7 @@ Scoring is then a plain projection, with no Python in the per-row path and no jo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -170,7 +171,7 @@ class Forest:
                           + ")").cast("array<int>")
 
         def dbl(x):
-            return "NULL" if x is None else f"{float(x)!r}D"
+            return "NULL" if x is None else double_literal(x)
 
         def res(r):
             if r is None:
@@ -206,6 +207,11 @@ class Forest:
         return F.element_at(F.expr(f"map({pairs})"), key)
 
 
+def double_literal(x: float) -> str:
+    """A number as a SQL double, infinities included."""
+    return f"{float(x)!r}D" if math.isfinite(x) else f"double('{float(x)}')"
+
+
 def sql_literal(v) -> str:
     """A string or integer as a SQL literal."""
     if isinstance(v, str):

@@ -4,9 +4,9 @@ Samples carry positional features ``x1`` (index 0) and ``x2`` (index 1) and a cl
 ``label``. Training rows are those whose x1, x2 and label are neither NULL nor NaN;
 repeats count each time.
 
-Metrics are computed from *weighted* rows: training rows are first grouped by
-(dataset, x1, x2, label) with their count. This is exact, runs as a map-side partial
-aggregation, and means each distinct feature vector is scored once.
+Metrics score every training row in a projection and then count results, so that only
+(dataset, label, prediction) counts are shuffled, never the features. Comparing many trees
+scores each distinct feature vector once instead: rows are first grouped with their count.
 """
 
 from __future__ import annotations
@@ -29,6 +29,11 @@ def training_rows(samples: DataFrame, features: Sequence[str] = FEATURES,
     return samples.where(ok)
 
 
+def single_rows(samples: DataFrame, features: Sequence[str] = FEATURES, label: str = "label") -> DataFrame:
+    """Training rows (dataset, features..., label), each with weight ``w`` = 1."""
+    return training_rows(samples, features, label).select("dataset", *features, label, F.lit(1).cast("bigint").alias("w"))
+
+
 def weighted_rows(samples: DataFrame, features: Sequence[str] = FEATURES,
                   label: str = "label") -> DataFrame:
     """Training rows grouped by (dataset, features..., label) with their count ``w``."""

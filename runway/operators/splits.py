@@ -75,7 +75,7 @@ def candidates_from_histogram(hist: DataFrame, keys: Sequence[str], n_classes: i
         *keys, F.col("f").cast("int").alias("feature"), threshold.alias("threshold"),
         F.expr(n_left).cast("bigint").alias("n_left"), F.expr(n_right).cast("bigint").alias("n_right"),
         F.expr(gain).alias("gain"),
-        F.expr(f"{n_left} >= {int(min_leaf)} AND {n_right} >= {int(min_leaf)}").alias("allowed"))
+        (F.expr(f"{n_left} >= {int(min_leaf)} AND {n_right} >= {int(min_leaf)}") & (threshold < float("inf"))).alias("allowed"))
 
 
 def best_splits(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -173,6 +173,8 @@ def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: in
                   f" AND v_next IS NOT NULL AND {n_left} >= {int(min_leaf)}"
                   f" AND {n_right} >= {int(min_leaf)}")
     threshold = "v" if binned else "(v + v_next) / 2.0D"
+    # All rows are at most infinity, so such a threshold would split nothing off.
+    splittable += f" AND {threshold} < double('Infinity')"
     cand = cum.select(
         *keys, "f",
         F.expr("CASE WHEN f = 0 THEN array(" + ", ".join(f"CAST(t{k} AS BIGINT)" for k in K)

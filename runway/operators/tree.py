@@ -53,7 +53,7 @@ def _bin_features(data: DataFrame, features: Sequence[str], max_bins: int) -> Da
         .alias(f"_edges_{f}") for f in features])
     out = data.join(sized_broadcast(edges, 1_000_000), "dataset")
     for f in features:
-        upper = F.element_at(F.filter(f"_edges_{f}", lambda e: e >= F.col(f)), 1)
+        upper = F.get(F.filter(f"_edges_{f}", lambda e: e >= F.col(f)), F.lit(0))
         out = out.withColumn(f, F.coalesce(upper, F.lit(float("inf"))))
     return out.drop(*[f"_edges_{f}" for f in features])
 
@@ -82,7 +82,7 @@ def route(partial: dict, features: Sequence[str], steps: int):
 
     def arr(values, kind):
         return F.expr("array(" + ", ".join("NULL" if v is None else
-                                            (f"{float(v)!r}D" if kind == "double" else str(int(v)))
+                                            (T.double_literal(v) if kind == "double" else str(int(v)))
                                             for v in values) + ")").cast(f"array<{kind}>")
     feat_a, thr_a, left_a, right_a = arr(feat, "int"), arr(thr, "double"), arr(left, "int"), arr(right, "int")
     roots = ", ".join(f"{T.sql_literal(ds)}, {index[(ds, 0)]}" for ds in partial if (ds, 0) in index)

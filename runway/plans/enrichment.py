@@ -123,39 +123,42 @@ FROM (
 """
 
 
+_ONE_AIRPORT = """SELECT DISTINCT ON (IATA_CODE) IATA_CODE, CITY, STATE FROM airports
+    ORDER BY IATA_CODE, CITY NULLS FIRST, STATE NULLS FIRST"""
+
 ROUTE_DELAYS_SQL = f"""
-SELECT airline, AL_AIRLINE AS airline_name, origin_airport, ORIG_CITY AS origin_city,
-       destination_airport, DEST_CITY AS destination_city, year, month, count(*)::BIGINT AS flights,
-       sum(cancelled)::BIGINT AS cancelled, sum(diverted)::BIGINT AS diverted,
-       avg(departure_delay) AS mean_departure_delay, avg(arrival_delay) AS mean_arrival_delay,
-       avg(CASE WHEN arrival_delay IS NOT NULL THEN (arrival_delay >= 15)::INT END) AS late_arrival_share
-FROM ({ENRICHED_FLIGHTS_SQL})
-GROUP BY airline, AL_AIRLINE, origin_airport, ORIG_CITY, destination_airport, DEST_CITY, year, month
+SELECT f.airline, a.AIRLINE AS airline_name, origin_airport, o.CITY AS origin_city,
+       destination_airport, d.CITY AS destination_city, year, month, flights, cancelled, diverted,
+       mean_departure_delay, mean_arrival_delay, late_arrival_share
+FROM (SELECT airline, origin_airport, destination_airport, year, month, count(*)::BIGINT AS flights,
+             sum(cancelled)::BIGINT AS cancelled, sum(diverted)::BIGINT AS diverted,
+             avg(departure_delay) AS mean_departure_delay, avg(arrival_delay) AS mean_arrival_delay,
+             avg(CASE WHEN arrival_delay IS NOT NULL THEN (arrival_delay >= 15)::INT END) AS late_arrival_share
+      FROM flights GROUP BY ALL) f
+LEFT JOIN (SELECT IATA_CODE, min(AIRLINE) AS AIRLINE FROM airlines GROUP BY 1) a ON a.IATA_CODE = f.airline
+LEFT JOIN ({_ONE_AIRPORT}) o ON o.IATA_CODE = origin_airport
+LEFT JOIN ({_ONE_AIRPORT}) d ON d.IATA_CODE = destination_airport
 """
 
-DELAY_CAUSES_SQL = f"""
-SELECT airline, year, month, count(*)::BIGINT AS delayed_flights,
-       coalesce(sum(airline_delay), 0)::BIGINT AS airline_delay,
-       coalesce(sum(weather_delay), 0)::BIGINT AS weather_delay,
-       coalesce(sum(late_aircraft_delay), 0)::BIGINT AS late_aircraft_delay,
-       CASE WHEN t > 0 THEN coalesce(sum(airline_delay), 0) / t END AS airline_share,
-       CASE WHEN t > 0 THEN coalesce(sum(weather_delay), 0) / t END AS weather_share,
-       CASE WHEN t > 0 THEN coalesce(sum(late_aircraft_delay), 0) / t END AS late_aircraft_share
-FROM (SELECT *, sum(coalesce(airline_delay, 0) + coalesce(weather_delay, 0)
-                    + coalesce(late_aircraft_delay, 0)) OVER (PARTITION BY airline, year, month) AS t
-      FROM ({ENRICHED_FLIGHTS_SQL}) WHERE arrival_delay >= 15)
-GROUP BY airline, year, month, t
+DELAY_CAUSES_SQL = """
+SELECT * EXCLUDE (t), CASE WHEN t > 0 THEN airline_delay / t END AS airline_share,
+       CASE WHEN t > 0 THEN weather_delay / t END AS weather_share,
+       CASE WHEN t > 0 THEN late_aircraft_delay / t END AS late_aircraft_share
+FROM (SELECT airline, year, month, count(*)::BIGINT AS delayed_flights,
+             coalesce(sum(airline_delay), 0)::BIGINT AS airline_delay,
+             coalesce(sum(weather_delay), 0)::BIGINT AS weather_delay,
+             coalesce(sum(late_aircraft_delay), 0)::BIGINT AS late_aircraft_delay,
+             coalesce(sum(airline_delay), 0) + coalesce(sum(weather_delay), 0) + coalesce(sum(late_aircraft_delay), 0) AS t
+      FROM flights WHERE arrival_delay >= 15 GROUP BY airline, year, month)
 """
 
-
 AIRPORT_DAILY_DELAYS_SQL = f"""
-SELECT origin_airport, ORIG_CITY AS city, ORIG_STATE AS state, year, month, day,
-       count(*)::BIGINT AS departures,
-       count(*) FILTER (WHERE departure_delay >= 15)::BIGINT AS delayed,
-       count(*) FILTER (WHERE departure_delay >= 15) / count(*) AS delayed_share
-FROM ({ENRICHED_FLIGHTS_SQL})
-WHERE day IS NOT NULL AND departure_delay IS NOT NULL
-GROUP BY origin_airport, ORIG_CITY, ORIG_STATE, year, month, day
+SELECT origin_airport, CITY AS city, STATE AS state, year, month, day, departures, delayed,
+       delayed / departures AS delayed_share
+FROM (SELECT origin_airport, year, month, day, count(*)::BIGINT AS departures,
+             count(*) FILTER (WHERE departure_delay >= 15)::BIGINT AS delayed
+      FROM flights WHERE day IS NOT NULL AND departure_delay IS NOT NULL GROUP BY ALL)
+LEFT JOIN ({_ONE_AIRPORT}) ON IATA_CODE = origin_airport
 """
 
 
@@ -223,7 +226,7 @@ def flights_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None
     labelled = audit.flights_quarantine(flights, airlines, airports)
     out_dir = out_dir or new_work_dir(spark, "flights-quarantine")
     labelled.write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    return spark.read.parquet(out_dir).select(*labelled.columns)
+    return spark.read.schema(labelled.schema).parquet(out_dir).select(*labelled.columns)
 
 
 def parquet_overwrite(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
@@ -256,19 +259,20 @@ def enrich_replace_days(spark: SparkSession, tables_dir: str, target: str | None
     enriched = star_enrich(spark, tables_dir)
     target = target or new_work_dir(spark, "enriched-by-day")
     parquet.replace_partitions(enriched, target, "day", list(days))
-    return spark.read.parquet(target).select(*enriched.columns)
+    return spark.read.schema(enriched.schema).parquet(target).select(*enriched.columns)
 
 
 def route_delay_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delays, cancellations and diversions per carrier, route and month."""
-    return reports.route_delay_summary(star_enrich(spark, tables_dir))
+    return reports.route_delay_summary(*_tables(spark, tables_dir))
 
 
 def delay_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delay minutes by cause per carrier and month."""
-    return reports.delay_causes(star_enrich(spark, tables_dir))
+    return reports.delay_causes(read_table(spark, tables_dir, "flights"))
 
 
 def airport_daily_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of departures delayed 15 minutes or more per origin airport and day."""
-    return reports.airport_daily_delays(star_enrich(spark, tables_dir))
+    flights, _, airports = _tables(spark, tables_dir)
+    return reports.airport_daily_delays(flights, airports)

@@ -48,7 +48,8 @@ def _publish(spark: SparkSession, staged: str, table: str, run_id: str) -> None:
         name = st.getPath().getName()
         if name.startswith("_") or name.startswith("."):
             continue
-        fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(dst, f"{run_id}-{name}"))
+        if not fs.rename(st.getPath(), jvm.org.apache.hadoop.fs.Path(dst, f"{run_id}-{name}")):
+            raise OSError(f"could not publish {name} of run {run_id}")
 
 
 def log_trained_run(spark: SparkSession, store: str, run_id: str, experiment_id: str,
@@ -67,11 +68,13 @@ def log_trained_run(spark: SparkSession, store: str, run_id: str, experiment_id:
      .coalesce(1).write.parquet(f"{staging}/tree_classes"))
     tags = {"mlflow.runName": f"train-{dataset}", "estimator_name": "DecisionTreeClassifier",
             "dataset": dataset}
-    log = ([(run_id, "tag", k, v, None, None, now, i) for i, (k, v) in enumerate(tags.items())]
-           + [(run_id, "param", k, v, None, None, now, 100 + i) for i, (k, v) in enumerate(params.items())]
-           + [(run_id, "metric", k, None, float(v), 0, now, 200 + i) for i, (k, v) in enumerate(metrics.items())])
+    # Calls are numbered by time, so that two runs never share a number.
+    seq = int(now.timestamp() * 1_000_000) * 1_000
+    log = ([(run_id, "tag", k, v, None, None, now, seq + i) for i, (k, v) in enumerate(tags.items())]
+           + [(run_id, "param", k, v, None, None, now, seq + 100 + i) for i, (k, v) in enumerate(params.items())]
+           + [(run_id, "metric", k, None, float(v), 0, now, seq + 200 + i) for i, (k, v) in enumerate(metrics.items())])
     spark.createDataFrame(log, RUN_LOG_SCHEMA).coalesce(1).write.parquet(f"{staging}/run_log")
-    source = f"runs:/{run_id}/model"
+    source = f"artifacts:/{experiment_id}/{run_id}/artifacts/model"
     spark.createDataFrame([(model_name, version, now, now, "None", f"trained on {dataset}", user_id,
                             source, run_id, "READY")], VERSIONS_SCHEMA) \
         .coalesce(1).write.parquet(f"{staging}/model_versions")

@@ -90,7 +90,7 @@ def batch_serve_requests(spark: SparkSession, tables_dir: str, out_dir: str | No
         F.when(F.col("error").isNull(), "ok").otherwise("error").alias("outcome"))
     out_dir = out_dir or new_work_dir(spark, "responses")
     out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
-    return spark.read.parquet(out_dir).select("request_id", "ts", "deployment", "version", "response")
+    return spark.read.schema(out.schema).parquet(out_dir).select("request_id", "ts", "deployment", "version", "response")
 
 
 def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,7 +158,7 @@ def _scored_training(spark, tables_dir, model_name, version):
     tree = stored_tree(spark, tables_dir, model_name, version)
     if tree is None:
         raise ValueError(f"no stored tree for {model_name} version {version}")
-    rows = scoring.weighted_rows(_t(spark, tables_dir, "samples"))
+    rows = scoring.single_rows(_t(spark, tables_dir, "samples"))
     return scoring.score_weighted(rows, tree), tree
 
 
