@@ -60,12 +60,12 @@ def exact_copies(documents: DataFrame) -> DataFrame:
 
 def without_copies(documents: DataFrame) -> DataFrame:
     """The documents that stay, with all their columns; of rows that repeat id and text, one stays."""
-    kept = exact_copies(documents).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest"))
+    kept = exact_copies(documents).where("kept").select(F.col("doc_id").alias("__kept_id"), F.col("text_sha256").alias("__kept_digest"))
     digest = "__digest"
     while digest in documents.columns:
         digest += "_"
     rows = documents.withColumn(digest, F.sha2(squeezed(F.col("text")), 256))
-    match = F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col(digest) == F.col("kept_digest"))
+    match = F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col(digest) == F.col("__kept_digest"))
     return rows.join(kept, match, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
 
 
