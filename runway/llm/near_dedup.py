@@ -4,7 +4,7 @@ A document's signature has 40 MinHash symbols of 16 bits, cut into 8 chunks of 5
 signatures that differ in fewer than 16 symbols have, by the pigeonhole principle, a
 chunk with at most one difference; so each chunk is indexed five times, each time without
 one of its symbols, and the two meet under one of these keys. Pairs that meet are first compared
-by sketches of 256 MinHash bits, then confirmed on their full shingle sets.
+by sketches of 1,024 MinHash bits, then confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -26,10 +26,10 @@ SHINGLE_WORDS = 4
 SIMILARITY = 80  # per cent of the union that two sets must share
 CHUNKS, CHUNK_SYMBOLS = 8, 5
 _SEEDS = mix(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
-SKETCH_WORDS = 4  # of 64 bits
-# Sketches of two sets that share 80 % of their union differ in 25.6 of 256 bits on average,
-# in more than this one time in some million.
-SKETCH_DISTANCE = 50
+SKETCH_WORDS = 16  # of 64 bits
+# Sketches of two sets that share 80 % of their union differ in 102 of 1,024 bits on average,
+# in more than this less than one time in a million.
+SKETCH_DISTANCE = 152
 _SKETCH_SEEDS = (mix(np.arange(1000, 1000 + 64 * SKETCH_WORDS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -73,7 +73,7 @@ def index_keys(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sketches(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """256 bits of each set, of which two sets differ in half their distance on average."""
+    """1,024 bits of each set, of which two sets differ in half their distance on average."""
     short = (sets >> np.uint64(32)).astype(np.uint32)
     bits = np.stack([np.minimum.reduceat(short * seed, starts) & np.uint32(1) for seed in _SKETCH_SEEDS], 1)
     return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
@@ -83,7 +83,7 @@ def signatures(documents: DataFrame, words: int) -> DataFrame:
     """doc_id, n_shingles, set_key (equal for equal sets), index keys and sketch of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, end, data, offsets in text_slices(batch.column(1)):
+            for first, end, data, offsets in text_slices(batch.column(1), rows=4_096):
                 sets, owner = shingles(data, offsets, words)
                 counts = np.bincount(owner, minlength=end - first)
                 full = np.flatnonzero(counts)
@@ -149,10 +149,9 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     members = materialize(signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key"), "classes")
     indexed = signed.join(classes.select(F.col("class_id").alias("doc_id"), F.col("set_key")), ["doc_id", "set_key"], "left_semi")
     entry = F.struct("doc_id", F.col("n_shingles").alias("n"), "sketch").alias("entry")
-    entries = indexed.select("doc_id", entry, F.explode("keys").alias("key"))
-
-    shared = indexed.select("doc_id", F.explode("keys").alias("key")).groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    crowded = materialize(entries.join(shared, "key"), "crowded")
+    keys = indexed.select("doc_id", F.explode("keys").alias("key"))
+    shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    crowded = materialize(materialize(keys.join(shared, "key"), "keys").join(indexed.select("doc_id", entry), "doc_id"), "crowded")
     # The original of many edited copies meets more of them than they meet each other, so the
     # document that meets most others leads.
     met = crowded.groupBy("doc_id").agg(F.sum("size").alias("met"))
