@@ -4,7 +4,7 @@ A document's signature has 40 MinHash symbols of 16 bits, cut into 8 chunks of 5
 signatures that differ in fewer than 16 symbols have, by the pigeonhole principle, a
 chunk with at most one difference; so each chunk is indexed five times, each time without
 one of its symbols, and the two meet under one of these keys. Pairs that meet are first compared
-by sketches of 1,024 MinHash bits, then confirmed on their full shingle sets.
+by parity sketches, which reject no true link, then confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
@@ -17,20 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm.components import components
-from runway.llm.textbytes import RollingHash, is_blank, mix, per_group, spans, text_slices, windows
+from runway.llm.textbytes import RollingHash, is_blank, mix, spans, text_slices, windows
 from runway.operators.joins import sized_broadcast
-from runway.session import materialize
+from runway.session import materialize, spread
 from runway.sources.tables import read_table
 
 SHINGLE_WORDS = 4
 SIMILARITY = 80  # per cent of the union that two sets must share
 CHUNKS, CHUNK_SYMBOLS = 8, 5
 _SEEDS = mix(np.arange(1, CHUNKS * CHUNK_SYMBOLS + 1, dtype=np.uint64)) | np.uint64(1)
-SKETCH_WORDS = 16  # of 64 bits
-# Sketches of two sets that share 80 % of their union differ in 102 of 1,024 bits on average,
-# in more than this less than one time in a million.
-SKETCH_DISTANCE = 152
-_SKETCH_SEEDS = (mix(np.arange(1000, 1000 + 64 * SKETCH_WORDS, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+SKETCH_BITS = 1_024
+ENTRY_ROWS = 200_000  # with sketches, about 200 bytes each, that are sent to every executor at most
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -73,10 +70,15 @@ def index_keys(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sketches(sets: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """1,024 bits of each set, of which two sets differ in half their distance on average."""
-    short = (sets >> np.uint64(32)).astype(np.uint32)
-    bits = np.stack([np.minimum.reduceat(short * seed, starts) & np.uint32(1) for seed in _SKETCH_SEEDS], 1)
-    return np.packbits(bits.astype(np.uint8), axis=1).view(np.int64)
+    """Parities of each set's numbers of shingles in 1,024 bins.
+
+    Every shingle that only one of two sets has flips one bit, so the sketches never differ
+    in more bits than the sets differ in shingles.
+    """
+    owner = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(sets))))
+    bins = owner * SKETCH_BITS + (sets >> np.uint64(40)).astype(np.int64) % SKETCH_BITS
+    odd = np.bincount(bins, minlength=len(starts) * SKETCH_BITS).reshape(len(starts), -1) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
 
 
 def signatures(documents: DataFrame, words: int) -> DataFrame:
@@ -125,10 +127,11 @@ def alike(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> D
     return both.where(100 * common >= percent * union).select("a", "b")
 
 
-def may_be_alike(a: Column, b: Column, percent: int) -> Column:
-    """Whether two entries can share ``percent`` of their union, by set size and sketch."""
-    distance = sum((F.bit_count(a["sketch"][i].bitwiseXOR(b["sketch"][i])) for i in range(SKETCH_WORDS)), F.lit(0))
-    return (100 * F.least(a["n"], b["n"]) >= percent * F.greatest(a["n"], b["n"])) & (distance <= SKETCH_DISTANCE)
+def may_be_alike(a: str, b: str, percent: int) -> Column:
+    """False only where two entries cannot share ``percent`` of their union, by set size and sketch."""
+    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
+    differing = sum((F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & ((100 + percent) * differing <= (100 - percent) * (n + m))
 
 
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILARITY) -> DataFrame:
@@ -146,29 +149,37 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     """
     signed = materialize(signatures(documents, words), "signatures")
     classes = signed.where("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    members = materialize(signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left").drop("set_key"), "classes")
-    indexed = signed.join(classes.select(F.col("class_id").alias("doc_id"), F.col("set_key")), ["doc_id", "set_key"], "left_semi")
-    entry = F.struct("doc_id", F.col("n_shingles").alias("n"), "sketch").alias("entry")
+    members = materialize(signed.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left"), "classes")
+    copies = members.where("doc_id <> class_id").select("doc_id", "set_key").distinct()
+    indexed = signed.where("doc_id is not null").join(sized_broadcast(copies), ["doc_id", "set_key"], "left_anti")
     keys = indexed.select("doc_id", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    crowded = materialize(materialize(keys.join(shared, "key"), "keys").join(indexed.select("doc_id", entry), "doc_id"), "crowded")
+    crowded = materialize(keys.join(shared, "key"), "keys")
+    # Sketches are wide, so they join each pair once, not each key.
+    entries = signed.join(sized_broadcast(crowded.select("doc_id").distinct()), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    entries = materialize(entries.select("doc_id", F.struct(F.col("n_shingles").alias("n"), "sketch").alias("entry")), "sketches")
+    entry_of = lambda rows, column, name: rows.join(entries.select(F.col("doc_id").alias(column), F.col("entry").alias(name)), column)
     # The original of many edited copies meets more of them than they meet each other, so the
     # document that meets most others leads.
     met = crowded.groupBy("doc_id").agg(F.sum("size").alias("met"))
-    leaders = materialize(crowded.join(met, "doc_id").groupBy("key").agg(F.max_by("entry", F.struct("met", -F.col("doc_id"))).alias("leader")), "leaders")
-    stars = crowded.join(leaders, "key").where((F.col("doc_id") != F.col("leader.doc_id")) & may_be_alike(F.col("entry"), F.col("leader"), percent))
-    stars = stars.select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b")).distinct()
+    leaders = materialize(crowded.join(met, "doc_id").groupBy("key").agg(F.max_by("doc_id", F.struct("met", -F.col("doc_id"))).alias("leader")), "leaders")
+    stars = crowded.join(leaders, "key").where("doc_id <> leader").select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
+    stars = entry_of(entry_of(stars, "a", "x"), "b", "y").where(may_be_alike("x", "y", percent)).select("a", "b")
     first = alike(materialize(stars, "pairs"), documents, words, percent)
     known = components(first)
 
     component = F.coalesce("component", "doc_id")
-    named = crowded.join(known, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", "entry", component.alias("c"))
-    led = leaders.withColumn("doc_id", F.col("leader.doc_id")).join(known, F.col("doc_id") == F.col("node"), "left").select("key", F.col("doc_id").alias("leader_id"), component.alias("leader_c"))
-    apart = materialize(named.join(led, "key").where("doc_id <> leader_id"), "apart")
-    left = apart.where("c <> leader_c").select("key", F.col("entry").alias("x"), F.col("c").alias("x_c"))
-    right = apart.select("key", F.col("entry").alias("y"), F.col("c").alias("y_c"))
-    rest = left.join(right, (left["key"] == right["key"]) & (F.col("x_c") != F.col("y_c")) & may_be_alike(F.col("x"), F.col("y"), percent))
-    rest = materialize(rest.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b")).distinct(), "pairs")
+    named = crowded.join(known, F.col("doc_id") == F.col("node"), "left").select("key", "doc_id", component.alias("c"))
+    led = leaders.join(known, F.col("leader") == F.col("node"), "left").select("key", "leader", F.coalesce("component", "leader").alias("leader_c"))
+    apart = materialize(named.join(led, "key").where("doc_id <> leader"), "apart")
+    open_keys = apart.where("c <> leader_c").select("key").distinct()
+    apart = materialize(entry_of(apart.join(open_keys, "key", "left_semi"), "doc_id", "entry"), "apart")
+    left = apart.where("c <> leader_c").select("key", F.col("doc_id").alias("a"), F.col("entry").alias("x"), F.col("c").alias("a_c"))
+    right = apart.select("key", F.col("doc_id").alias("b"), F.col("entry").alias("y"), F.col("c").alias("b_c"), F.expr("c <> leader_c").alias("both_ways"))
+    once = ~F.col("both_ways") | (F.col("a") < F.col("b"))
+    # Comparing costs more than reading here, so a small table is dealt over all cores.
+    rest = spread(left).join(sized_broadcast(right, ENTRY_ROWS), "key").where(once & (F.col("a_c") != F.col("b_c")) & may_be_alike("x", "y", percent))
+    rest = materialize(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "pairs")
     links = known.toDF("a", "b").union(alike(rest, documents, words, percent))
     found = components(links)
 
