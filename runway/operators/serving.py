@@ -132,6 +132,15 @@ def request_dedup(requests: DataFrame) -> DataFrame:
                 F.col("f.payload").alias("payload"), F.col("deliveries").cast("bigint")))
 
 
+def merge_request_summaries(summaries: DataFrame) -> DataFrame:
+    """One row per request_id from the results of ``request_dedup`` over separate parts."""
+    first = F.min_by(F.struct("deployment", "payload"), F.col("first_ts"))
+    return (summaries.groupBy("request_id").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), first.alias("f"),
+        F.sum("deliveries").alias("deliveries"))
+        .select("request_id", "first_ts", "last_ts", "f.deployment", "f.payload", "deliveries"))
+
+
 def request_feature_profile(requests: DataFrame, width: int = 2) -> DataFrame:
     """Per deployment and UTC day: matrix rows and mean, least and greatest x1 and x2."""
     parsed = with_parsed_payload(requests, "payload", width)

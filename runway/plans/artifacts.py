@@ -12,7 +12,7 @@ def fetch_files(spark: SparkSession, resolved: DataFrame, artifact_root: str, de
 
     Files are read from ``artifact_root`` + path with Spark's binary file source; only
     the resolved files (two per model name) travel to the driver. Returns the rows of
-    versions with a missing file, with the missing paths.
+    versions with a missing file or without a stored path, with the missing paths.
     """
     root = artifact_root.rstrip("/")
     wanted = resolved.select("name", "version", F.explode(F.array(
@@ -27,6 +27,6 @@ def fetch_files(spark: SparkSession, resolved: DataFrame, artifact_root: str, de
         with open(target, "wb") as fh:
             fh.write(bytes(row["content"]))
     missing = (found.groupBy("name", "version")
-               .agg(F.collect_list(F.when(F.col("content").isNull(), F.col("rel"))).alias("missing"))
+               .agg(F.collect_list(F.when(F.col("content").isNull(), F.coalesce("rel", F.lit("no stored path")))).alias("missing"))
                .where(F.size("missing") > 0))
     return missing.collect()

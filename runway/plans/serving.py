@@ -99,17 +99,16 @@ def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def request_dedup(spark: SparkSession, tables_dir: str, table: str | None = None,
-                  loads: int = 2) -> DataFrame:
-    """Collapse retried deliveries into one record per request, merged into a keyed table.
+                  load: str = "requests") -> DataFrame:
+    """Collapse retried deliveries into one record per request, merged into a stored table.
 
-    The merge replaces stored records by request_id, so merging the same rows again
-    (``loads`` times here) changes nothing.
+    ``load`` names the part of the deliveries that ``tables_dir`` holds. Loading a part
+    again replaces what it gave before; parts may come in any order.
     """
     summary = serving.request_dedup(_t(spark, tables_dir, "requests"))
     table = table or new_work_dir(spark, "requests-dedup")
-    for _ in range(loads):
-        keyed.merge_by_key(spark, summary, table, ["request_id"])
-    return keyed.read_current(spark, table, summary.schema)
+    keyed.replace_load(summary, table, load)
+    return serving.merge_request_summaries(keyed.read_loads(spark, table, summary.schema))
 
 
 def request_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

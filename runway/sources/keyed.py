@@ -4,21 +4,17 @@ Two layouts, both plain Parquet:
 
 - ``append_new_keys``: an append-only table; a load appends only rows whose key is not
   stored yet. Loading the same rows again adds nothing.
-- ``merge_by_key``: a table stored as numbered snapshots ``v<NNNNNN>-<id>``; a merge
-  writes a new snapshot holding the stored rows whose key was not loaded plus the
-  loaded rows. Readers take the newest snapshot whose write committed (``_SUCCESS``),
-  so a stop midway leaves the previous snapshot in force.
+- ``replace_load``: a table of partial summaries, partitioned by the load they came from.
+  Loading a part again replaces its own partition only; readers merge the summaries of
+  one key, so parts that arrive separately count the same as all at once.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-
-_SNAPSHOT = re.compile(r"^v(\d{6})-[0-9a-f]+$")
+from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,42 +37,15 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: Sequ
     fresh.write.mode("append").parquet(table)
 
 
-def committed_snapshot(spark: SparkSession, table: str) -> str | None:
-    """Path of the newest committed snapshot of ``table``, or None."""
-    if not _exists(spark, table):
-        return None
-    fs, p = _fs(spark, table)
-    best = None
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        m = _SNAPSHOT.match(name)
-        if m and st.isDirectory() and fs.exists(st.getPath().suffix("/_SUCCESS")):
-            n = int(m.group(1))
-            if best is None or n > best[0]:
-                best = (n, st.getPath().toString())
-    return best[1] if best else None
-
-
-def read_current(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
-    snap = committed_snapshot(spark, table)
-    if snap is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(snap)
+def replace_load(rows: DataFrame, table: str, load: str) -> None:
+    """Store ``rows`` as what the load named ``load`` adds to ``table``, in place of its earlier rows.
 
+    Other loads are not read or written. A load without rows changes nothing.
+    """
+    (rows.withColumn("load", F.lit(load)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(table))
 
-def merge_by_key(spark: SparkSession, rows: DataFrame, table: str, keys: Sequence[str]) -> str:
-    """Replace stored rows by key with ``rows`` (one row per key) and insert new keys.
 
-    Returns the path of the snapshot written.
-    """
-    snap = committed_snapshot(spark, table)
-    merged = rows
-    n = 0
-    if snap is not None:
-        n = int(_SNAPSHOT.match(snap.rstrip("/").rsplit("/", 1)[-1]).group(1))
-        stored = spark.read.schema(rows.schema).parquet(snap)
-        merged = stored.join(rows.select(*keys), list(keys), "left_anti").unionByName(rows)
-    target = f"{table.rstrip('/')}/v{n + 1:06d}-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("errorifexists").parquet(target)
-    return target
+def read_loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """The rows of all loads of ``table``."""
+    return spark.read.schema(StructType(schema.fields).add("load", "string")).parquet(table).drop("load")

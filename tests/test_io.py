@@ -112,6 +112,14 @@ def test_fetch_copies_existing_files_and_reports_missing(spark, sf_small, scratc
     assert norm(1.0) == 1.0
 
 
+def test_versions_without_a_stored_path_are_reported_missing(spark, scratch):
+    with open(scratch + "/other.bin", "wb") as fh:
+        fh.write(b"made-up content")
+    rows = spark.createDataFrame([("m", 1, None, None)], "name string, version int, model_path string, requirements_path string")
+    (missing,) = fetch_files(spark, rows, scratch, scratch)
+    assert (missing["name"], missing["version"], len(missing["missing"])) == ("m", 1, 2)
+
+
 def test_replace_days_empties_a_chosen_day_without_rows(spark, sf_small, scratch):
     target = scratch + "/by_day"
     enrichment.enrich_replace_days(spark, sf_small, target)

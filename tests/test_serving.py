@@ -6,7 +6,6 @@ import json
 import math
 from collections import Counter, defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from runway.functions import trees as T
@@ -213,11 +212,41 @@ def test_validation_report_totals(spark, odd_dir):
         {k: (v, rows[k]) for k, v in want.items()}
 
 
-@pytest.mark.parametrize("job", ["batch_serve_requests", "prediction_distribution_daily",
-                                 "request_feature_profile", "score_registered",
-                                 "compare_model_versions", "tree_validate"])
-def test_jobs_run(spark, sf_small, job):
-    assert getattr(jobs, job)(spark, sf_small).count() >= 0
+def test_request_parts_merge_like_all_at_once(spark, odd_dir, scratch):
+    requests = spark.read.parquet(f"{odd_dir}/requests.parquet").orderBy("ts").collect()
+    schema = spark.read.parquet(f"{odd_dir}/requests.parquet").schema
+    for part in range(2):  # retries are split over both parts
+        spark.createDataFrame(requests[part::2], schema).write.parquet(f"{scratch}/{part}/requests.parquet")
+    for part in (1, 0, 1):  # the later part again
+        merged = jobs.request_dedup(spark, f"{scratch}/{part}", f"{scratch}/table", f"part-{part}")
+    assert_same(merged, odd_dir, jobs.REQUEST_SUMMARY_SQL)
+
+
+def test_registered_model_scores_as_its_stored_tree(spark, sf_small):
+    columns = ["sample_id", "dataset", "probability", "prediction_index", "prediction_label"]
+    scored = jobs.score_registered(spark, sf_small).select(columns)
+    direct = jobs.predict_proba(spark, sf_small).select(columns)
+    assert scored.count() > 0
+    assert scored.exceptAll(direct).count() == direct.exceptAll(scored).count() == 0
+
+
+def test_batch_responses_equal_encoded_ones(spark, sf_small):
+    columns = ["request_id", "ts", "response"]
+    stored = jobs.batch_serve_requests(spark, sf_small).select(columns)
+    direct = jobs.encode_responses(spark, sf_small).select(columns)
+    assert stored.count() > 0
+    assert stored.exceptAll(direct).count() == direct.exceptAll(stored).count() == 0
+
+
+def test_versions_are_ranked_by_accuracy_then_log_loss(spark, sf_small):
+    by_name = {}
+    for row in jobs.compare_model_versions(spark, sf_small).collect():
+        by_name.setdefault(row["model_name"], []).append(row)
+    assert by_name
+    for rows in by_name.values():
+        ranked = sorted((r for r in rows if r["accuracy"] is not None), key=lambda r: r["rank"])
+        order = [(-r["accuracy"], r["log_loss"]) for r in ranked]
+        assert order == sorted(order)
 
 
 def test_feature_profile_and_prediction_shares_match_python(spark, odd_dir):
