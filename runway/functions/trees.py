@@ -1,244 +1,109 @@
-"""Stored decision trees compiled into Spark column expressions.
+"""Stored decision trees as data: rows follow a tree's nodes by joins.
 
 A stored tree is two small tables: nodes ``(model_name, version, node_id, depth,
 feature, threshold, left_id, right_id, n_rows, class_counts)`` and classes
 ``(model_name, version, class_index, label)``. A node whose ``feature`` is NULL is a
 leaf. Scoring walks from node 0: ``x[feature] <= threshold`` goes to ``left_id``,
-otherwise to ``right_id``.
+otherwise (or with a NULL threshold) to ``right_id``.
 
-The nodes of the trees a query serves are read once (after a size check: a tree of
-depth d has fewer than 2^(d+1) nodes) and turned into column expressions: one nested
-``CASE`` for a single tree, or, for many trees, constant node arrays walked a fixed
-number of steps (``Forest``), so that the plan does not grow with the number of trees.
-Scoring is then a plain projection, with no Python in the per-row path and no join.
+Trees are never read back or written into a query's plan. ``score`` takes rows with one
+feature vector each and joins them with the node table once per tree level, so a plan grows
+with the depth of the trees only. ``packed_trees`` and ``walk`` serve rows that hold
+several vectors: there a tree is one row with an array of nodes.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-# Most stored nodes one query may compile into its plan.
-MAX_COMPILED_NODES = 200_000
+from runway.operators.joins import bounded_rows
+from runway.session import materialize
 
-RESULT_TYPE = "struct<probability:array<double>,prediction_index:int,prediction_label:int>"
+MODEL = ("model_name", "version")
+RESULTS = ("probability", "prediction_index", "prediction_label")
 
 
-@dataclass
-class Tree:
-    """One stored tree: its nodes by id and its class labels by class index."""
+def argmax_index(counts) -> Column:
+    """0-based index of the largest element, ties to the lowest index."""
+    return F.array_position(counts, F.array_max(counts)).cast("int") - 1
 
-    model_name: str
-    version: int
-    nodes: dict = field(default_factory=dict)
-    labels: dict = field(default_factory=dict)
 
-    @property
-    def n_classes(self) -> int:
-        root = self.nodes.get(0)
-        if root is not None and root["class_counts"] is not None:
-            return len(root["class_counts"])
-        return len(self.labels)
+def scoring_nodes(nodes: DataFrame, classes: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
+    """The nodes of all trees with each leaf's result, written once to the work folder.
 
-
-def load_trees(nodes: DataFrame, classes: DataFrame, wanted: DataFrame | None = None,
-               max_nodes: int = MAX_COMPILED_NODES) -> dict[tuple[str, int], Tree]:
-    """Read the stored trees (all, or those whose (model_name, version) is in ``wanted``).
-
-    Raises when they hold more than ``max_nodes`` nodes: such a model set should be
-    scored in smaller groups.
-    """
-    cols = ["model_name", "version", "node_id", "depth", "feature", "threshold", "left_id",
-            "right_id", "n_rows", "class_counts"]
-    n = nodes.select(*cols)
-    c = classes.select("model_name", "version", "class_index", "label")
-    if wanted is not None:
-        keys = wanted.select("model_name", "version").distinct()
-        n = n.join(keys, ["model_name", "version"], "left_semi")
-        c = c.join(keys, ["model_name", "version"], "left_semi")
-    n = n.dropDuplicates(["model_name", "version", "node_id"])
-    c = c.dropDuplicates(["model_name", "version", "class_index"])
-    node_rows = n.limit(max_nodes + 1).collect()
-    if len(node_rows) > max_nodes:
-        raise ValueError(f"more than {max_nodes} tree nodes to compile; score fewer models at once")
-    trees: dict[tuple[str, int], Tree] = {}
-    for r in node_rows:
-        key = (r["model_name"], r["version"])
-        trees.setdefault(key, Tree(*key)).nodes[r["node_id"]] = r.asDict()
-    for r in c.collect():
-        key = (r["model_name"], r["version"])
-        if key in trees:
-            trees[key].labels[r["class_index"]] = r["label"]
-    return trees
-
-
-def leaf_result(tree: Tree, node: dict) -> Column:
-    """Probability (class_counts / n_rows), index of the largest count (ties lowest), label."""
-    counts = node["class_counts"]
-    n_rows = node["n_rows"]
-    if counts is None or not counts or not n_rows:
-        return F.lit(None).cast(RESULT_TYPE)
-    probs = [float(c) / float(n_rows) for c in counts]
-    best = max(range(len(counts)), key=lambda i: (counts[i], -i))
-    label = tree.labels.get(best)
-    return F.struct(
-        F.array(*[F.lit(p) for p in probs]).cast("array<double>").alias("probability"),
-        F.lit(best).cast("int").alias("prediction_index"),
-        F.lit(label).cast("int").alias("prediction_label"))
-
-
-def tree_expression(tree: Tree, x: Sequence[Column]) -> Column:
-    """The scoring expression of ``tree`` over feature columns ``x`` (x[0], x[1], ...).
-
-    Missing nodes, unknown features and cycles give NULL rather than failing the query.
+    ``keys`` name the tree of a node; without keys, ``nodes`` holds one tree. Repeated rows
+    are copies. A leaf without rows or class counts has a NULL result.
     """
-    def build(node_id, seen: frozenset) -> Column:
-        node = tree.nodes.get(node_id)
-        if node is None or node_id in seen:
-            return F.lit(None).cast(RESULT_TYPE)
-        if node["feature"] is None:
-            return leaf_result(tree, node)
-        f = node["feature"]
-        if f < 0 or f >= len(x) or node["threshold"] is None:
-            return F.lit(None).cast(RESULT_TYPE)
-        seen = seen | {node_id}
-        return F.when(x[f] <= F.lit(float(node["threshold"])), build(node["left_id"], seen)) \
-                .otherwise(build(node["right_id"], seen))
-
-    return build(0, frozenset())
+    keys = list(keys)
+    counted = F.col("feature").isNull() & (F.size("class_counts") > 0) & (F.col("n_rows") != 0)
+    results = nodes.dropDuplicates([*keys, "node_id"]).select(
+        *keys, "node_id", "depth", "feature", F.col("threshold").cast("double").alias("threshold"),
+        "left_id", "right_id", F.size("class_counts").alias("n_classes"),
+        F.when(counted, F.transform("class_counts", lambda c: c / F.col("n_rows"))).alias("probability"),
+        F.when(counted, argmax_index(F.col("class_counts"))).alias("prediction_index"))
+    labels = classes.dropDuplicates([*keys, "class_index"]).select(
+        *keys, F.col("class_index").alias("prediction_index"), F.col("label").alias("prediction_label"))
+    return materialize(results.join(labels, [*keys, "prediction_index"], "left"), "trees")
 
 
 def valid_features(x: Sequence[Column]) -> Column:
-    ok = None
+    ok = F.lit(True)
     for c in x:
-        good = c.isNotNull() & ~F.isnan(c)
-        ok = good if ok is None else ok & good
+        ok = ok & c.isNotNull() & ~F.isnan(c)
     return ok
 
 
-def score(tree: Tree, x: Sequence[Column]) -> Column:
-    """Tree result for features ``x``; NULL when any feature is NULL or NaN."""
-    return F.when(valid_features(x), tree_expression(tree, x))
-
-
-@dataclass
-class Forest:
-    """Many trees flattened into constant node arrays, walked by a fixed number of steps.
+def score(rows: DataFrame, trees: DataFrame, x: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """``rows`` with the probability, prediction_index and prediction_label of the leaf they reach.
 
-    Node ``g`` (global index) has ``feat[g]`` (NULL on a leaf), ``thr[g]``, ``left[g]``
-    and ``right[g]`` (global indexes, NULL when missing) and, on leaves, ``result[g]``.
-    ``roots`` maps each tree's key to the global index of its node 0. The arrays are
-    constants in the plan, so the generated code stays the same size however many
-    trees are served.
+    ``trees`` comes from ``scoring_nodes``; ``keys`` are the columns by which a row names its
+    tree. Results are NULL for a NULL or NaN feature and for a walk that reaches no stored leaf.
     """
-
-    roots: dict
-    feat: list
-    thr: list
-    left: list
-    right: list
-    results: list
-    depth: int
-
-    @classmethod
-    def of(cls, trees: dict) -> "Forest":
-        roots, feat, thr, left, right, results = {}, [], [], [], [], []
-        depth = 1
-        for key, tree in trees.items():
-            base = len(feat)
-            ids = sorted(tree.nodes)
-            pos = {nid: base + i for i, nid in enumerate(ids)}
-            if 0 in pos:
-                roots[key] = pos[0]
-            for nid in ids:
-                node = tree.nodes[nid]
-                leaf = node["feature"] is None
-                depth = max(depth, (node["depth"] or 0) + 1)
-                feat.append(None if leaf else node["feature"])
-                thr.append(None if leaf or node["threshold"] is None else float(node["threshold"]))
-                left.append(None if leaf else pos.get(node["left_id"]))
-                right.append(None if leaf else pos.get(node["right_id"]))
-                results.append(_leaf_value(tree, node) if leaf else None)
-        return cls(roots, feat, thr, left, right, results, depth)
-
-    def _arrays(self):
-        # Written as SQL literals so that a forest of thousands of nodes is one call.
-        def ints(v):
-            return F.expr("array(" + ", ".join("NULL" if x is None else str(int(x)) for x in v)
-                          + ")").cast("array<int>")
-
-        def dbl(x):
-            return "NULL" if x is None else double_literal(x)
-
-        def res(r):
-            if r is None:
-                return "NULL"
-            probs = ", ".join(dbl(p) for p in r[0])
-            label = "NULL" if r[2] is None else str(int(r[2]))
-            return (f"named_struct('probability', array({probs}), 'prediction_index', {int(r[1])}, "
-                    f"'prediction_label', {label})")
-        results = F.expr("array(" + ", ".join(res(r) for r in self.results) + ")") \
-            .cast(f"array<{RESULT_TYPE}>")
-        thr = F.expr("array(" + ", ".join(dbl(x) for x in self.thr) + ")").cast("array<double>")
-        return ints(self.feat), thr, ints(self.left), ints(self.right), results
-
-    def score(self, root: Column, x: Column) -> Column:
-        """Result struct of the tree whose node 0 is ``root``, for feature array ``x``."""
-        if not self.feat:
-            return F.lit(None).cast(RESULT_TYPE)
-        feat, thr, left, right, res = self._arrays()
-
-        def step(node, _):
-            f = F.element_at(feat, node + 1)
-            go_left = F.element_at(x, f + 1) <= F.element_at(thr, node + 1)
-            nxt = F.when(go_left, F.element_at(left, node + 1)).otherwise(F.element_at(right, node + 1))
-            return F.when(node.isNull(), F.lit(None).cast("int")).when(f.isNull(), node).otherwise(nxt)
-
-        final = F.aggregate(F.sequence(F.lit(1), F.lit(self.depth)), root.cast("int"), step)
-        return F.when(final.isNotNull(), F.element_at(res, final + 1))
-
-    def root_of(self, key: Column) -> Column:
-        if not self.roots:
-            return F.lit(None).cast("int")
-        pairs = ", ".join(f"{sql_literal(k)}, {g}" for k, g in self.roots.items())
-        return F.element_at(F.expr(f"map({pairs})"), key)
-
-
-def double_literal(x: float) -> str:
-    """A number as a SQL double, infinities included."""
-    return f"{float(x)!r}D" if math.isfinite(x) else f"double('{float(x)}')"
-
-
-def sql_literal(v) -> str:
-    """A string or integer as a SQL literal."""
-    if isinstance(v, str):
-        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    return str(int(v))
-
-
-def _leaf_value(tree: Tree, node: dict):
-    counts, n_rows = node["class_counts"], node["n_rows"]
-    if counts is None or not counts or not n_rows:
-        return None
-    best = max(range(len(counts)), key=lambda i: (counts[i], -i))
-    return ([float(c) / float(n_rows) for c in counts], best, tree.labels.get(best))
-
-
-def score_by_key(key: Column, trees: dict, x: Sequence[Column]) -> Column:
-    """Score with the tree selected per row by ``key`` (a key of the ``trees`` dict).
-
-    NULL when a feature is NULL or NaN, or when no tree has that key.
-    """
-    forest = Forest.of(trees)
-    return F.when(valid_features(x), forest.score(forest.root_of(key), F.array(*x)))
-
-
-def class_names(n: int) -> list[str]:
-    """Output names of a probability vector: positions ``t:0`` ... ``t:<n-1>``."""
-    return [f"t:{i}" for i in range(n)]
+    on = [*keys, "_node"]
+    levels = trees.where("feature is not null").agg(F.max(F.coalesce("depth", F.lit(0)) + 1)).first()[0] or 0
+    near = F.broadcast if bounded_rows(trees) else (lambda table: table)
+    splits = near(trees.where("feature is not null").select(
+        *keys, F.col("node_id").alias("_node"), F.struct("feature", "threshold", "left_id", "right_id").alias("_split")))
+    leaves = near(trees.where("feature is null").select(*keys, F.col("node_id").alias("_node"), *RESULTS))
+    split = F.col("_split")
+    following = (F.when(split.isNull(), F.col("_node"))
+                 .when(F.get(F.array(*x), split["feature"]) <= split["threshold"], split["left_id"])
+                 .otherwise(split["right_id"]))
+    rows = rows.withColumn("_node", F.when(valid_features(x), F.lit(0)))
+    for _ in range(levels):
+        rows = rows.join(splits, on, "left").withColumn("_node", following).drop("_split")
+    return rows.join(leaves, on, "left").drop("_node")
+
+
+def packed_trees(trees: DataFrame, keys: Sequence[str] = MODEL) -> DataFrame:
+    """One row per tree: keys and ``tree``, a struct with its nodes as an array (see ``walk``)."""
+    keys = list(keys)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy("node_id")) - 1
+    placed = trees.withColumn("at", place)
+
+    def children(side: str) -> DataFrame:
+        return placed.select(*keys, F.col("node_id").alias(f"{side}_id"), F.col("at").alias(side))
+
+    linked = placed.join(children("left"), [*keys, "left_id"], "left").join(children("right"), [*keys, "right_id"], "left")
+    node = F.struct("at", "feature", "threshold", "left", "right", "probability", "prediction_index")
+    root = F.col("node_id") == 0
+    return linked.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(node)).alias("nodes"), F.min(F.when(root, F.col("at"))).alias("root"),
+        F.max(F.coalesce("depth", F.lit(0)) + 1).alias("levels"),
+        F.coalesce(F.max(F.when(root, F.col("n_classes"))), F.max("n_classes")).alias("n_classes"),
+    ).select(*keys, F.struct("nodes", "root", "levels", "n_classes").alias("tree"))
+
+
+def walk(tree: Column, x: Column) -> Column:
+    """The node of a packed tree where the feature array ``x`` ends; NULL if it leaves the tree."""
+    def step(at: Column, _: Column) -> Column:
+        node = F.get(tree["nodes"], at)
+        return (F.when(node["feature"].isNull(), at)
+                .when(F.get(x, node["feature"]) <= node["threshold"], node["left"]).otherwise(node["right"]))
+
+    return F.get(tree["nodes"], F.aggregate(F.sequence(F.lit(1), tree["levels"]), tree["root"], step))
 
 
 def log_loss_term(p: Column) -> Column:

@@ -3,19 +3,29 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-# Rows a dimension may have and still be broadcast to every task. A dimension above
-# this is joined with a shuffle (sort-merge, with adaptive skew splitting) instead.
+# Rows and bytes a dimension may have and still be broadcast to every task. A dimension above
+# them is joined with a shuffle (sort-merge, with adaptive skew splitting) instead.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 
 
-def bounded_rows(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows. Reads at most max_rows + 1 rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def bounded_rows(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows, and columns of variable width hold at most ``max_bytes``.
+
+    Rows are counted first, reading at most max_rows + 1 of them; bytes are those of the values as text.
+    """
+    if df.limit(max_rows + 1).count() > max_rows:
+        return False
+    wide = [f"`{f.name}`" for f in df.schema if isinstance(f.dataType, (ArrayType, BinaryType, MapType, StringType, StructType))]
+    if not wide:
+        return True
+    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct(*wide))))).first()[0] or 0) <= max_bytes
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is within ``max_rows``.
+    """Mark ``df`` for broadcast when it is within ``max_rows`` and the default number of bytes.
 
     Otherwise return it unchanged, so that the planner shuffles both sides on the key.
     """

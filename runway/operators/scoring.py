@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from runway.functions import trees as T
+from runway.operators.joins import sized_broadcast
 
 FEATURES = ("x1", "x2")
 
@@ -41,34 +42,24 @@ def weighted_rows(samples: DataFrame, features: Sequence[str] = FEATURES,
             .groupBy("dataset", *features, label).agg(F.count(F.lit(1)).alias("w")))
 
 
-def predict_proba(samples: DataFrame, tree: T.Tree, features: Sequence[str] = FEATURES) -> DataFrame:
-    """Each sample with probability, prediction_index and prediction_label from ``tree``."""
-    r = T.score(tree, [F.col(f) for f in features])
-    return samples.select("sample_id", "dataset", r.alias("r")).select(
-        "sample_id", "dataset", F.col("r.probability").alias("probability"),
-        F.col("r.prediction_index").alias("prediction_index"),
-        F.col("r.prediction_label").alias("prediction_label"))
+def predict_proba(samples: DataFrame, trees: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Each sample with probability, prediction_index and prediction_label from one tree (``scoring_nodes``)."""
+    rows = samples.select("sample_id", "dataset", *features)
+    return T.score(rows, trees, [F.col(f) for f in features]).select("sample_id", "dataset", *T.RESULTS)
 
 
-def true_class_probability(tree: T.Tree, probability: Column, label: Column) -> Column:
-    """Probability of the class whose label equals ``label``; NULL when it has none."""
-    if not tree.labels:
-        return F.lit(None).cast("double")
-    pairs = [x for i, lab in sorted(tree.labels.items()) for x in (F.lit(lab), F.lit(i + 1))]
-    pos = F.element_at(F.create_map(*pairs), label)
-    return F.when(pos.isNotNull(), F.element_at(probability, pos.cast("int")))
+def score_weighted(rows: DataFrame, trees: DataFrame, classes: DataFrame, keys: Sequence[str] = (),
+                   features: Sequence[str] = FEATURES, label: str = "label") -> DataFrame:
+    """Weighted rows with ``probability``, ``predicted`` label, and index and probability of their own class.
 
-
-def score_weighted(rows: DataFrame, tree: T.Tree, features: Sequence[str] = FEATURES,
-                   label: str = "label") -> DataFrame:
-    """Weighted rows with ``probability``, ``predicted`` label and ``p_true``."""
-    r = T.score(tree, [F.col(f) for f in features])
-    out = rows.select("*", r.alias("_r"))
-    return out.select(
-        "dataset", F.col(label).alias("label"), "w",
-        F.col("_r.probability").alias("probability"),
-        F.col("_r.prediction_label").alias("predicted"),
-        true_class_probability(tree, F.col("_r.probability"), F.col(label)).alias("p_true"))
+    ``keys`` are the columns by which a row names its tree; without keys there is one tree.
+    """
+    own = classes.groupBy(*keys, F.col("label").alias(label)).agg(F.min("class_index").alias("true_index"))
+    scored = T.score(rows, trees, [F.col(f) for f in features], keys).join(sized_broadcast(own), [*keys, label], "left")
+    return scored.select(
+        *[k for k in keys if k != "dataset"], "dataset", F.col(label).alias("label"), "w", "probability",
+        F.col("prediction_label").alias("predicted"), "true_index",
+        F.get("probability", F.col("true_index")).alias("p_true"))
 
 
 def classification_metrics(scored: DataFrame) -> DataFrame:
@@ -119,98 +110,43 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     return conf.withColumn("share", F.col("n") / F.sum("n").over(per_label))
 
 
-def roc_auc(scored: DataFrame, tree: T.Tree) -> DataFrame:
-    """One-versus-rest ROC AUC per dataset and model class (ties count one half).
+def roc_auc(scored: DataFrame, classes: DataFrame) -> DataFrame:
+    """One-versus-rest ROC AUC per dataset and class of one model (ties count one half).
 
     Rows are reduced to (dataset, class, score) counts before the running sum, so the
     window only sees distinct scores (a tree has one score per leaf).
     """
-    labels = [F.lit(tree.labels.get(i)) for i in range(tree.n_classes)]
-    exploded = scored.select(
-        "dataset", "label", "w",
-        F.posexplode(F.arrays_zip(F.col("probability").alias("s"),
-                                  F.array(*labels).cast("array<int>").alias("lab"))).alias("ci", "z"))
-    pos = F.col("label") == F.col("z.lab")
-    by_score = exploded.groupBy("dataset", "ci", F.col("z.s").alias("s")).agg(
-        F.first("z.lab").alias("class_label"),
+    exploded = scored.select("dataset", "w", "true_index", F.posexplode("probability").alias("class_index", "s"))
+    pos = F.col("class_index") == F.col("true_index")
+    by_score = exploded.groupBy("dataset", "class_index", "s").agg(
         F.sum(F.when(pos, F.col("w")).otherwise(0)).alias("pos"),
         F.sum(F.when(pos, 0).otherwise(F.col("w"))).alias("neg"))
-    below = Window.partitionBy("dataset", "ci").orderBy("s").rowsBetween(
+    below = Window.partitionBy("dataset", "class_index").orderBy("s").rowsBetween(
         Window.unboundedPreceding, -1)
     by_score = by_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    agg = by_score.groupBy("dataset", "ci").agg(
-        F.first("class_label", ignorenulls=True).alias("class_label"),
+    agg = by_score.groupBy("dataset", "class_index").agg(
         F.sum("pos").alias("P"), F.sum("neg").alias("N"),
         F.sum(F.col("pos") * (F.col("neg_below") + 0.5 * F.col("neg"))).alias("U"))
     auc = F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("U") / (F.col("P") * F.col("N")))
-    return agg.select("dataset", F.col("ci").cast("int").alias("class_index"),
-                      F.col("class_label").cast("int"), F.col("P").cast("bigint").alias("support"),
-                      auc.alias("auc"))
+    labels = classes.dropDuplicates(["class_index"]).select("class_index", F.col("label").alias("class_label"))
+    return agg.join(labels, "class_index", "left").select(
+        "dataset", "class_index", "class_label", F.col("P").cast("bigint").alias("support"), auc.alias("auc"))
 
 
-def compare_models(rows: DataFrame, trees: dict, features: Sequence[str] = FEATURES,
-                   label: str = "label") -> DataFrame:
-    """Accuracy and log loss of every tree in ``trees`` ((name, version) -> Tree) on ``rows``.
+def compare_models(rows: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """Accuracy and log loss of every stored tree on ``rows``, ranked within each model name.
 
-    All trees are evaluated in one projection over the weighted rows; the per-tree
-    results are exploded and summed with map-side partial aggregation.
+    Every tree is asked about every weighted row; the answers are summed per tree inside
+    each task before anything is shuffled.
     """
-    keys = sorted(trees)
-    x = [F.col(f) for f in features]
-    forest = T.Forest.of({i: trees[k] for i, k in enumerate(keys)})
-    roots = F.expr("array(" + ", ".join(
-        "NULL" if forest.roots.get(i) is None else str(forest.roots[i]) for i in range(len(keys)))
-        + ")").cast("array<int>")
-
-    def label_map(tree):
-        if not tree.labels:
-            return "map()"
-        return "map(" + ", ".join(f"{int(lab)}, {i + 1}" for i, lab in sorted(tree.labels.items())
-                                  if lab is not None) + ")"
-    label_pos = F.expr("array(" + ", ".join(label_map(trees[k]) for k in keys) + ")") \
-        .cast("array<map<int,int>>")
-    xs = F.array(*x)
-    valid = T.valid_features(x)
-    per_tree = F.transform(roots, lambda root, i: F.struct(
-        i.alias("i"), F.when(valid, forest.score(root, xs)).alias("r"),
-        F.element_at(label_pos, i + 1).alias("pos")))
-    ex = rows.select("w", F.col(label).alias("label"), F.explode(per_tree).alias("e"))
-    p_true = F.when(F.element_at("e.pos", F.col("label")).isNotNull(),
-                    F.element_at(F.col("e.r.probability"),
-                                 F.element_at("e.pos", F.col("label"))))
-    hit = F.coalesce(F.col("e.r.prediction_label") == F.col("label"), F.lit(False))
-    agg = ex.groupBy(F.col("e.i").alias("i")).agg(
-        F.sum("w").alias("n"),
-        F.sum(F.when(hit, F.col("w")).otherwise(0)).alias("hits"),
-        F.sum(F.col("w") * T.log_loss_term(p_true)).alias("ll"))
-    spark = rows.sparkSession
-    key_df = spark.createDataFrame([(i, k[0], k[1]) for i, k in enumerate(keys)],
-                                   "i int, model_name string, version int")
-    # One row per compiled tree: bounded by the node limit of ``load_trees``.
-    out = F.broadcast(key_df).join(agg, "i").select(
-        "model_name", "version", F.col("n").cast("bigint"),
-        (F.col("hits") / F.col("n")).alias("accuracy"), (F.col("ll") / F.col("n")).alias("log_loss"))
+    trees = T.scoring_nodes(nodes, classes)
+    models = trees.select(*T.MODEL).distinct()
+    scored = score_weighted(rows.crossJoin(sized_broadcast(models)), trees, classes, T.MODEL)
+    hit = F.coalesce(F.col("predicted") == F.col("label"), F.lit(False))
+    out = scored.groupBy(*T.MODEL).agg(
+        F.sum("w").cast("bigint").alias("n"),
+        (F.sum(F.when(hit, F.col("w")).otherwise(0)) / F.sum("w")).alias("accuracy"),
+        (F.sum(F.col("w") * T.log_loss_term(F.col("p_true"))) / F.sum("w")).alias("log_loss"))
     w = Window.partitionBy("model_name").orderBy(
         F.col("accuracy").desc(), F.col("log_loss").asc(), F.col("version").desc())
     return out.withColumn("rank", F.row_number().over(w).cast("int"))
-
-
-def score_weighted_by_dataset(rows: DataFrame, trees: dict, features: Sequence[str] = FEATURES,
-                              label: str = "label") -> DataFrame:
-    """Like ``score_weighted``, with each dataset scored by its own tree (``trees[dataset]``)."""
-    forest = T.Forest.of(trees)
-    x = [F.col(f) for f in features]
-    r = F.when(T.valid_features(x), forest.score(forest.root_of(F.col("dataset")), F.array(*x)))
-    entries = []
-    for ds, t in trees.items():
-        inner = ", ".join(f"{int(lab)}, {i + 1}" for i, lab in sorted(t.labels.items()) if lab is not None)
-        entries.append(f"{T.sql_literal(ds)}, map({inner})")
-    positions = F.expr("map(" + ", ".join(entries) + ")") if entries else None
-    out = rows.select("*", r.alias("_r"))
-    pos = (F.element_at(F.element_at(positions, F.col("dataset")), F.col(label))
-           if positions is not None else F.lit(None).cast("int"))
-    return out.select(
-        "dataset", F.col(label).alias("label"), "w",
-        F.col("_r.probability").alias("probability"),
-        F.col("_r.prediction_label").alias("predicted"),
-        F.when(pos.isNotNull(), F.element_at(F.col("_r.probability"), pos)).alias("p_true"))

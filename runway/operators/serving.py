@@ -4,57 +4,35 @@ A request row is handled on its own (retries included). A deployment is served b
 model name's highest integer version in the registry, with that version's stored
 tree; a deployment without a stored tree answers ``no_model``.
 
-Each request's matrix is scored inside one projection (``transform`` over its rows),
-so answering a request needs no explode, no shuffle and no regrouping: a deployment
-that receives a large share of requests costs the same as any other.
+Served models are a table with one row per deployment, joined to the requests. Each
+request's matrix is scored inside one projection (``transform`` over its rows), so
+answering needs no explode and no regrouping, and no shuffle while the models are small
+enough to broadcast.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from runway.functions import trees as T
 from runway.functions.dates import utc_date
 from runway.functions.payloads import with_parsed_payload
 from runway.operators import registry
-from runway.session import spread
-
-
-@dataclass
-class ServedModels:
-    """The version and stored tree serving each deployment, fixed when a query is built."""
-
-    versions: dict          # deployment -> serving version
-    trees: dict             # deployment -> Tree (only deployments with a stored tree)
-
-    def version_of(self, deployment: Column) -> Column:
-        return self._lookup(deployment, {k: v for k, v in self.versions.items() if v is not None})
+from runway.operators.joins import sized_broadcast
+from runway.session import materialize, spread
 
-    def class_count_of(self, deployment: Column) -> Column:
-        return self._lookup(deployment, {k: t.n_classes for k, t in self.trees.items()})
 
-    @staticmethod
-    def _lookup(key: Column, values: dict) -> Column:
-        if not values:
-            return F.lit(None).cast("int")
-        pairs = ", ".join(f"{T.sql_literal(k)}, {int(v)}" for k, v in sorted(values.items()))
-        return F.element_at(F.expr(f"map({pairs})"), key).cast("int")
+def resolve_served_models(versions: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row per model name: ``deployment`` and ``_model``, its highest version with the stored tree (or none).
 
-
-def resolve_served_models(versions: DataFrame, nodes: DataFrame, classes: DataFrame,
-                          max_models: int = 100_000) -> ServedModels:
-    """Pick each name's highest version and load its stored tree (registry-sized data)."""
-    latest = registry.latest_model_version(versions).select(
-        F.col("name").alias("model_name"), "version")
-    rows = latest.limit(max_models + 1).collect()
-    if len(rows) > max_models:
-        raise ValueError(f"more than {max_models} model names to serve")
-    chosen = {r["model_name"]: r["version"] for r in rows}
-    loaded = T.load_trees(nodes, classes, latest)
-    trees = {name: loaded[(name, v)] for name, v in chosen.items() if (name, v) in loaded}
-    return ServedModels(chosen, trees)
+    The table is written once to the work folder, so a stream that joins it keeps its models.
+    """
+    latest = registry.latest_model_version(versions).select(F.col("name").alias("model_name"), "version")
+    wanted = nodes.join(latest, list(T.MODEL), "left_semi")
+    packed = T.packed_trees(T.scoring_nodes(wanted, classes))
+    served = latest.join(packed, list(T.MODEL), "left").select(
+        F.col("model_name").alias("deployment"), F.struct("version", "tree").alias("_model"))
+    return sized_broadcast(materialize(served, "served-models"))
 
 
 def decode_requests(requests: DataFrame, width: int = 2) -> DataFrame:
@@ -65,18 +43,18 @@ def decode_requests(requests: DataFrame, width: int = 2) -> DataFrame:
             .select("request_id", "ts", F.col("row_index").cast("int"), "features", "error"))
 
 
-def score_requests(requests: DataFrame, served: ServedModels, width: int = 2) -> DataFrame:
-    """Requests with ``version``, ``error`` and ``results`` (one scored struct per matrix row)."""
-    parsed = with_parsed_payload(spread(requests), "payload", width)
-    dep = F.col("deployment")
-    has_tree = dep.isin(list(served.trees)) if served.trees else F.lit(False)
-    error = F.coalesce(F.col("parsed.error"), F.when(~has_tree, F.lit("no_model")))
-    results = F.transform(F.col("parsed.matrix"), lambda r: T.score_by_key(
-        dep, served.trees, [r[i] for i in range(width)]))
+def score_requests(requests: DataFrame, served: DataFrame, width: int = 2) -> DataFrame:
+    """Requests with ``version``, ``error`` and ``results`` (the leaf that each matrix row reaches).
+
+    ``served`` comes from ``resolve_served_models``.
+    """
+    parsed = with_parsed_payload(spread(requests), "payload", width).join(served, "deployment", "left")
+    tree = F.col("_model.tree")
+    error = F.coalesce(F.col("parsed.error"), F.when(tree.isNull(), F.lit("no_model")))
+    results = F.transform("parsed.matrix", lambda x: T.walk(tree, x))
     return parsed.select(
-        *[c for c in requests.columns], served.version_of(dep).alias("version"),
-        error.alias("error"), F.when(error.isNull(), results).alias("results"),
-        served.class_count_of(dep).alias("n_classes"))
+        *requests.columns, F.col("_model.version").alias("version"), error.alias("error"),
+        F.when(error.isNull(), results).alias("results"), tree["n_classes"].alias("n_classes"))
 
 
 def response_json(scored: DataFrame) -> Column:

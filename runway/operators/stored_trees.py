@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from runway.functions.trees import argmax_index
+
 KEY = ["model_name", "version"]
 
 
@@ -16,11 +18,6 @@ def distinct_nodes(nodes: DataFrame) -> DataFrame:
     return nodes.dropDuplicates(KEY + ["node_id"])
 
 
-def argmax_index(counts) -> F.Column:
-    """0-based index of the largest element, ties to the lowest index."""
-    return F.array_position(counts, F.array_max(counts)).cast("int") - 1
-
-
 def tree_leaves(nodes: DataFrame, classes: DataFrame) -> DataFrame:
     """Every stored leaf with its class probabilities and predicted label."""
     leaves = distinct_nodes(nodes).where(F.col("feature").isNull())

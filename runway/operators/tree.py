@@ -1,13 +1,11 @@
 """Gini classification trees fitted on Spark, one tree per training set, level by level.
 
-Each level reads the training rows once, reduces them to class histograms per
-(dataset, node, feature, value) with map-side partial aggregation, and picks each
-node's best split from running sums over the histogram (see ``splits``): three
-shuffles per level. A level's nodes are a small table (at most 2^depth rows per
-dataset) written to the work folder, which cuts the lineage; its decisions are read
-back and, with the earlier levels', compiled into constant arrays that route each row
-to its node of the next level in one projection. Training rows never reach the
-driver; only the decided nodes do.
+The training columns are written once, with classes numbered and features binned if
+asked. Each level reads them, reduces them to class histograms per (dataset, node,
+feature, value) with map-side partial aggregation, and picks each node's best split from
+running sums over the histogram (see ``splits``): three shuffles per level. A level's
+nodes are a small table (at most 2^depth rows per dataset) in the work folder; joining
+it moves each row to its node of the next level. Neither rows nor nodes reach the driver.
 
 Rules: a node is a leaf if it is pure, at ``max_depth``, has fewer than ``min_split``
 rows, or has no split leaving ``min_leaf`` rows on each side; otherwise it takes its
@@ -21,22 +19,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, functions as F
 
-from runway.functions import trees as T
 from runway.operators import features as feats
 from runway.operators import splits
 from runway.operators.joins import sized_broadcast
 from runway.operators.scoring import FEATURES
-from runway.session import materialize, new_work_dir, work_root
+from runway.session import materialize, new_work_dir
 
 # Histogram rows above which running sums are bucketed, and the most buckets per group.
 MAX_WINDOW_ROWS = 2_000_000
 MAX_BUCKETS = 4_096
 
-# (training set, label) pairs read back to number the classes of every row.
-MAX_CLASS_ROWS = 1_000_000
-# Nodes of one level read back to route rows to the next level.
-MAX_ROUTED_NODES = 200_000
-
 NODE_COLUMNS = ["dataset", "node_id", "depth", "feature", "threshold", "gain", "n_rows",
                 "class_counts", "is_leaf"]
 
@@ -58,49 +50,12 @@ def _bin_features(data: DataFrame, features: Sequence[str], max_bins: int) -> Da
     return out.drop(*[f"_edges_{f}" for f in features])
 
 
-def route(partial: dict, features: Sequence[str], steps: int):
-    """Node of the next level reached by each row, or NULL when it stopped at a leaf.
-
-    ``partial`` maps dataset -> {node_id: (feature, threshold) or None for a leaf} for
-    the levels decided so far. The partial trees become constant arrays, walked
-    ``steps`` times from the root, so routing is one projection: no join, whatever the
-    depth.
-    """
-    index, feat, thr, left, right, node_ids = {}, [], [], [], [], []
-    for ds, nodes in partial.items():
-        for nid in nodes:
-            index[(ds, nid)] = len(node_ids)
-            node_ids.append(nid)
-    for ds, nodes in partial.items():
-        for nid, split in nodes.items():
-            if split is None:
-                feat.append(None), thr.append(None), left.append(None), right.append(None)
-                continue
-            feat.append(split[0]), thr.append(split[1])
-            left.append(index.get((ds, 2 * nid + 1), -(2 * nid + 2)))
-            right.append(index.get((ds, 2 * nid + 2), -(2 * nid + 3)))
-
-    def arr(values, kind):
-        return F.expr("array(" + ", ".join("NULL" if v is None else
-                                            (T.double_literal(v) if kind == "double" else str(int(v)))
-                                            for v in values) + ")").cast(f"array<{kind}>")
-    feat_a, thr_a, left_a, right_a = arr(feat, "int"), arr(thr, "double"), arr(left, "int"), arr(right, "int")
-    roots = ", ".join(f"{T.sql_literal(ds)}, {index[(ds, 0)]}" for ds in partial if (ds, 0) in index)
-    root = F.element_at(F.expr(f"map({roots})"), F.col("dataset"))
-    xs = F.array(*[F.col(f) for f in features])
-
-    # A position g >= 0 is a decided node; -(id + 1) is an undecided node ``id`` of the
-    # next level, where the walk stops.
-    def step(g, _):
-        f = F.element_at(feat_a, g + 1)
-        go_left = F.element_at(xs, f + 1) <= F.element_at(thr_a, g + 1)
-        nxt = F.when(go_left, F.element_at(left_a, g + 1)).otherwise(F.element_at(right_a, g + 1))
-        return (F.when(g.isNull() | (g < 0), g)
-                .when(f.isNull(), F.lit(None).cast("int"))
-                .otherwise(nxt))
-
-    final = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), root.cast("int"), step)
-    return F.when(final < 0, -final - 1)
+def next_nodes(rows: DataFrame, level: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Rows of the level's inner nodes, each moved to its child node of the next level."""
+    splits = level.where("not is_leaf").select("dataset", F.col("node_id").alias("node"), F.struct("feature", "threshold").alias("_split"))
+    below = F.get(F.array(*features), F.col("_split.feature")) <= F.col("_split.threshold")
+    child = 2 * F.col("node") + F.when(below, 1).otherwise(2)
+    return rows.join(sized_broadcast(splits), ["dataset", "node"]).withColumn("node", child).drop("_split")
 
 
 def _buckets_needed(data: DataFrame, features: Sequence[str], max_window_rows: int) -> int | None:
@@ -131,92 +86,59 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     with offsets: exact, and no group lands whole in one task.
     """
     spark = rows.sparkSession
-    work_root(spark)
     classes = materialize(feats.encode_labels(rows, label), "tree-classes")
-    class_rows = classes.limit(MAX_CLASS_ROWS + 1).collect()
-    if len(class_rows) > MAX_CLASS_ROWS:
-        raise ValueError(f"more than {MAX_CLASS_ROWS} (training set, label) pairs")
-    if not class_rows:
+    last_class = classes.agg(F.max("class_index")).first()[0]
+    if last_class is None:
         empty = spark.createDataFrame([], "dataset string, node_id int, depth int, feature int, "
                                           "threshold double, gain double, n_rows bigint, "
                                           "class_counts array<bigint>, is_leaf boolean")
         return empty, classes
-    K = max(r["class_index"] for r in class_rows) + 1
-    by_ds: dict = {}
-    for r in class_rows:
-        by_ds.setdefault(r["dataset"], []).append((r["label"], r["class_index"]))
-    # Labels to class indexes and class counts per training set, as constants.
-    index_map = F.expr("map(" + ", ".join(
-        f"{T.sql_literal(ds)}, map({', '.join(f'{int(lab)}, {int(i)}' for lab, i in pairs)})"
-        for ds, pairs in by_ds.items()) + ")")
-    k_map = F.expr("map(" + ", ".join(f"{T.sql_literal(ds)}, {len(pairs)}"
-                                      for ds, pairs in by_ds.items()) + ")")
-    data = rows.select(
-        "dataset", *[F.col(f).cast("double").alias(f) for f in features],
-        F.element_at(F.element_at(index_map, F.col("dataset")), F.col(label)).alias("class_index"))
+    K = last_class + 1
+    data = feats.with_class_index(rows, classes, label).select(
+        "dataset", *[F.col(f).cast("double").alias(f) for f in features], "class_index")
     if max_bins:
         data = _bin_features(data, features, max_bins)
+    # Each level reads these narrow rows again, not their source.
+    data = materialize(data, "tree-rows")
     keys = ["dataset", "node"]
     buckets = _buckets_needed(data, features, max_window_rows)
     active = data.withColumn("node", F.lit(0))
     levels = []
-    partial: dict = {}
     for depth in range(max_depth + 1):
         hist = splits.value_histogram(active, keys, features, "class_index", K)
         level = splits.level_splits(hist, keys, K, depth, max_depth, min_leaf, min_split,
                                     binned=bool(max_bins), buckets=buckets)
         level = materialize(level.withColumnRenamed("node", "node_id"), f"tree-level-{depth}")
         levels.append(level)
-        decided = level.select("dataset", "node_id", "feature", "threshold", "is_leaf") \
-            .limit(MAX_ROUTED_NODES + 1).collect()
-        if len(decided) > MAX_ROUTED_NODES:
-            raise ValueError(f"more than {MAX_ROUTED_NODES} nodes in one tree level")
-        if not any(not r["is_leaf"] for r in decided):
+        if level.where("not is_leaf").isEmpty():
             break
-        for r in decided:
-            partial.setdefault(r["dataset"], {})[r["node_id"]] = (
-                None if r["is_leaf"] else (r["feature"], r["threshold"]))
-        active = data.withColumn("node", route(partial, features, depth + 1)).where(
-            F.col("node").isNotNull())
+        active = next_nodes(active, level, features)
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
-    k = F.element_at(k_map, F.col("dataset"))
-    out = out.select(
+    sizes = classes.groupBy("dataset").agg(F.count(F.lit(1)).cast("int").alias("_k"))
+    counts = F.slice("class_counts", F.lit(1), F.col("_k"))
+    out = out.join(sized_broadcast(sizes), "dataset").select(
         "dataset", F.col("node_id").cast("int").alias("node_id"), "depth", "feature", "threshold",
-        "gain", F.aggregate(F.slice("class_counts", 1, k), F.lit(0).cast("bigint"),
-                            lambda a, x: a + x).alias("n_rows"),
-        F.slice("class_counts", 1, k).alias("class_counts"), "is_leaf")
+        "gain", F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, x: a + x).alias("n_rows"),
+        counts.alias("class_counts"), "is_leaf")
     return out, classes
 
 
-def fitted_trees(nodes: DataFrame, classes: DataFrame) -> dict:
-    """Fitted trees as scoring trees keyed by dataset (bounded: 2^(depth+1) nodes each)."""
-    trees: dict = {}
-    for r in nodes.collect():
-        t = trees.setdefault(r["dataset"], T.Tree(r["dataset"], 0))
-        leaf = r["is_leaf"]
-        nid = r["node_id"]
-        t.nodes[nid] = {
-            "node_id": nid, "depth": r["depth"], "feature": None if leaf else r["feature"],
-            "threshold": r["threshold"], "left_id": None if leaf else 2 * nid + 1,
-            "right_id": None if leaf else 2 * nid + 2, "n_rows": r["n_rows"],
-            "class_counts": r["class_counts"]}
-    for r in classes.collect():
-        if r["dataset"] in trees:
-            trees[r["dataset"]].labels[r["class_index"]] = r["label"]
-    return trees
+def with_children(nodes: DataFrame) -> DataFrame:
+    """Fitted nodes with explicit left_id and right_id, as stored trees have them."""
+    inner = ~F.col("is_leaf")
+    return nodes.select(
+        "dataset", "node_id", "depth", "feature", "threshold",
+        F.when(inner, 2 * F.col("node_id") + 1).cast("int").alias("left_id"),
+        F.when(inner, 2 * F.col("node_id") + 2).cast("int").alias("right_id"),
+        "n_rows", "class_counts")
 
 
 def as_stored_tree(nodes: DataFrame, model_name: str, version: int) -> DataFrame:
-    """Fitted nodes in the stored-tree layout (explicit left_id and right_id)."""
-    leaf = F.col("is_leaf")
-    return nodes.select(
-        F.lit(model_name).alias("model_name"), F.lit(version).cast("int").alias("version"),
-        "node_id", "depth", "feature", "threshold",
-        F.when(~leaf, 2 * F.col("node_id") + 1).cast("int").alias("left_id"),
-        F.when(~leaf, 2 * F.col("node_id") + 2).cast("int").alias("right_id"),
-        "n_rows", "class_counts")
+    """Fitted nodes of one training set in the stored-tree layout."""
+    return with_children(nodes).drop("dataset").select(
+        F.lit(model_name).alias("model_name"), F.lit(version).cast("int").alias("version"), "*")
 
 
 def fit_trees_mllib(rows: DataFrame, features: Sequence[str] = FEATURES, label: str = "label",

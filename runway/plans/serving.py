@@ -7,6 +7,8 @@ alphabetical order at its highest stored version.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runway.functions import trees as T
@@ -45,18 +47,30 @@ def default_model(nodes: DataFrame) -> tuple[str, int]:
     return row[0]["model_name"], row[0]["version"]
 
 
+class StoredTree(NamedTuple):
+    """One stored model version: its nodes (``scoring_nodes``) and classes, without key columns."""
+
+    model_name: str
+    version: int
+    nodes: DataFrame
+    classes: DataFrame
+
+
 def stored_tree(spark: SparkSession, tables_dir: str, model_name: str | None = None,
-                version: int | None = None) -> T.Tree | None:
-    """Load one stored tree; the version defaults to the highest registered one."""
+                version: int | None = None) -> StoredTree | None:
+    """One stored tree, or None; the version defaults to the highest registered one."""
     nodes = _t(spark, tables_dir, "tree_nodes")
-    classes = _t(spark, tables_dir, "tree_classes")
     if model_name is None:
         model_name, version = default_model(nodes)
     if version is None:
         mv = _t(spark, tables_dir, "model_versions").where(F.col("name") == model_name)
         version = mv.agg(F.max("version")).collect()[0][0]
-    wanted = spark.createDataFrame([(model_name, version)], "model_name string, version int")
-    return T.load_trees(nodes, classes, wanted).get((model_name, version))
+    chosen = (F.col("model_name") == model_name) & (F.col("version") == F.lit(version))
+    nodes = nodes.where(chosen).drop(*T.MODEL)
+    if nodes.isEmpty():
+        return None
+    classes = _t(spark, tables_dir, "tree_classes").where(chosen).drop(*T.MODEL)
+    return StoredTree(model_name, version, T.scoring_nodes(nodes, classes, []), classes)
 
 
 def _served(spark, tables_dir):
@@ -133,7 +147,7 @@ def predict_proba(spark: SparkSession, tables_dir: str, model_name: str | None =
     tree = stored_tree(spark, tables_dir, model_name, version)
     if tree is None:
         raise ValueError(f"no stored tree for {model_name} version {version}")
-    return scoring.predict_proba(_t(spark, tables_dir, "samples"), tree)
+    return scoring.predict_proba(_t(spark, tables_dir, "samples"), tree.nodes)
 
 
 def score_registered(spark: SparkSession, tables_dir: str, model_name: str | None = None,
@@ -147,7 +161,7 @@ def score_registered(spark: SparkSession, tables_dir: str, model_name: str | Non
     tree = stored_tree(spark, tables_dir, model_name, version)
     if tree is None:
         return spark.createDataFrame([], SCORE_SCHEMA)
-    scored = scoring.predict_proba(_t(spark, tables_dir, "samples"), tree)
+    scored = scoring.predict_proba(_t(spark, tables_dir, "samples"), tree.nodes)
     return scored.select("sample_id", "dataset", F.lit(tree.model_name).alias("model_name"),
                          F.lit(tree.version).cast("int").alias("version"), "probability",
                          "prediction_index", "prediction_label")
@@ -158,7 +172,7 @@ def _scored_training(spark, tables_dir, model_name, version):
     if tree is None:
         raise ValueError(f"no stored tree for {model_name} version {version}")
     rows = scoring.single_rows(_t(spark, tables_dir, "samples"))
-    return scoring.score_weighted(rows, tree), tree
+    return scoring.score_weighted(rows, tree.nodes, tree.classes), tree
 
 
 def classification_metrics(spark: SparkSession, tables_dir: str, model_name: str | None = None,
@@ -179,14 +193,13 @@ def roc_auc(spark: SparkSession, tables_dir: str, model_name: str | None = None,
             version: int | None = None) -> DataFrame:
     """One-versus-rest ROC AUC per class of a stored tree per training set."""
     scored, tree = _scored_training(spark, tables_dir, model_name, version)
-    return scoring.roc_auc(scored, tree)
+    return scoring.roc_auc(scored, tree.classes)
 
 
 def compare_model_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored model version ranked within its name by accuracy, then log loss."""
-    trees = T.load_trees(_t(spark, tables_dir, "tree_nodes"), _t(spark, tables_dir, "tree_classes"))
     rows = scoring.weighted_rows(_t(spark, tables_dir, "samples"))
-    return scoring.compare_models(rows, trees)
+    return scoring.compare_models(rows, _t(spark, tables_dir, "tree_nodes"), _t(spark, tables_dir, "tree_classes"))
 
 
 def tree_leaves(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from runway.functions.trees import scoring_nodes
 from runway.operators import features as feats
 from runway.operators import scoring, splits, tree
 from runway.session import new_work_dir
@@ -160,9 +161,8 @@ def tree_fit_mllib(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _fit_and_score(spark, rows):
     nodes, classes = tree.fit_trees(rows)
-    trees = tree.fitted_trees(nodes, classes)
-    weighted = rows.groupBy("dataset", *scoring.FEATURES, "label").agg(F.count(F.lit(1)).alias("w"))
-    return nodes, classes, scoring.score_weighted_by_dataset(weighted, trees)
+    trees = scoring_nodes(tree.with_children(nodes), classes, ["dataset"])
+    return nodes, classes, scoring.score_weighted(scoring.single_rows(rows), trees, classes, ["dataset"])
 
 
 def train_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:

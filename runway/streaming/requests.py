@@ -36,7 +36,7 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "10 seconds")
 
 
-def stream_score(requests: DataFrame, served: serving.ServedModels, sink: str, checkpoint: str,
+def stream_score(requests: DataFrame, served: DataFrame, sink: str, checkpoint: str,
                  available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Score each request as it arrives; one sink row per matrix row or per invalid request."""
     rows = serving.scored_rows(serving.score_requests(requests, served))
@@ -45,7 +45,7 @@ def stream_score(requests: DataFrame, served: serving.ServedModels, sink: str, c
     return _trigger(writer, available_now, interval).start()
 
 
-def payload_log(requests: DataFrame, served: serving.ServedModels, sink: str, checkpoint: str,
+def payload_log(requests: DataFrame, served: DataFrame, sink: str, checkpoint: str,
                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Log each request (as received) and its JSON response, one folder per micro-batch."""
 

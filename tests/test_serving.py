@@ -8,7 +8,6 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from runway.functions import trees as T
 from runway.operators import scoring, serving, stored_trees
 from runway.plans import serving as jobs
 from tests import brute
@@ -144,14 +143,13 @@ def test_roc_auc_and_confusion_match_python(spark, sf_small):
 def test_compare_models_matches_single_tree_metrics(spark, odd_dir):
     nodes = spark.read.parquet(odd_dir + "/tree_nodes.parquet")
     classes = spark.read.parquet(odd_dir + "/tree_classes.parquet")
-    trees = T.load_trees(nodes, classes)
-    some = dict(sorted(trees.items())[:5])
     rows = scoring.weighted_rows(spark.read.parquet(odd_dir + "/samples.parquet"))
     got = {(r["model_name"], r["version"]): (r["n"], norm(r["accuracy"]), norm(r["log_loss"]))
-           for r in scoring.compare_models(rows, some).collect()}
+           for r in scoring.compare_models(rows, nodes, classes).collect()}
     bt = brute.load_trees(odd_dir)
     all_rows = [r for rs in _training(odd_dir).values() for r in rs]
-    for key in some:
+    assert set(got) == set(bt)
+    for key in sorted(bt)[:5]:
         n, acc, _, _, _, ll = brute.metrics(all_rows, bt[key])
         assert got[key] == (n, norm(acc), norm(ll))
 
@@ -313,3 +311,30 @@ def test_tree_validate_matches_python(spark, odd_dir):
     got = {(r["model_name"], r["version"], r["node_id"], r["fault"])
            for r in jobs.tree_validate(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_many_models_are_served_as_data(spark):
+    """2,000 trees of 127 nodes over [0, 64): leaf k of model m counts k + 1 and m + 1 rows."""
+    node = spark.range(2_000).select(F.col("id").alias("m"), F.explode(F.sequence(F.lit(0), F.lit(126))).alias("node_id"))
+    node = node.withColumn("depth", F.floor(F.log2(F.col("node_id") + 1)).cast("int"))
+    place = F.col("node_id") + 1 - F.pow(F.lit(2), F.col("depth"))
+    inner = F.col("depth") < 6
+    counts = F.array((place + 1).cast("long"), F.col("m") + 1)
+    nodes = node.select(
+        F.concat(F.lit("m"), "m").alias("model_name"), F.lit(1).alias("version"), "node_id", "depth",
+        F.when(inner, 0).alias("feature"), F.when(inner, (2 * place + 1) * 64 / F.pow(F.lit(2), F.col("depth") + 1)).alias("threshold"),
+        F.when(inner, 2 * F.col("node_id") + 1).alias("left_id"), F.when(inner, 2 * F.col("node_id") + 2).alias("right_id"),
+        (counts[0] + counts[1]).alias("n_rows"), counts.alias("class_counts"))
+    classes = spark.createDataFrame([], "model_name string, version int, class_index int, label int")
+    versions = nodes.select(F.col("model_name").alias("name"), "version", F.lit("r").alias("run_id"), F.lit("s").alias("source")).distinct()
+    served = serving.resolve_served_models(versions, nodes, classes)
+    requests = spark.range(4_000).select(
+        F.col("id").alias("request_id"), F.current_timestamp().alias("ts"), F.concat(F.lit("m"), F.col("id") % 2_000).alias("deployment"),
+        F.concat(F.lit('{"data":{"ndarray":[['), F.col("id") % 64 + 0.5, F.lit(",0]]}}")).alias("payload"))
+    scored = serving.score_requests(requests, served)
+    assert len(scored._jdf.queryExecution().analyzed().toString()) < 100_000
+    rows = serving.scored_rows(scored).collect()
+    assert len(rows) == 4_000
+    for r in rows:
+        k, m = r["request_id"] % 64, r["request_id"] % 2_000
+        assert r["error"] is None and norm(r["probability"][0]) == norm((k + 1) / (k + m + 2))

@@ -8,7 +8,9 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from runway.functions import trees as T
 from runway.operators import scoring, tree
+from runway.plans import serving
 from runway.plans import training as jobs
 from tests import brute
 from tests.oracle import assert_same, norm
@@ -145,14 +147,11 @@ def test_golden_four_rows_give_one_leaf(spark):
     rows = spark.createDataFrame([("g", 1.0, 1.0, 6), ("g", 1.0, 2.0, 8), ("g", 2.0, 2.0, 9),
                                   ("g", 2.0, 3.0, 11)], "dataset string, x1 double, x2 double, label int")
     nodes, classes = tree.fit_trees(rows)
-    trees = tree.fitted_trees(nodes, classes)
     assert [r["label"] for r in classes.orderBy("class_index").collect()] == [6, 8, 9, 11]
     req = spark.createDataFrame([("g", 2.0, 1.0)], "dataset string, x1 double, x2 double")
-    from runway.functions import trees as T
-    forest = T.Forest.of(trees)
-    p = req.select(forest.score(forest.root_of(F.col("dataset")), F.array("x1", "x2"))
-                   .alias("r")).collect()[0]["r"]["probability"]
-    assert p == [0.25, 0.25, 0.25, 0.25]
+    trees = T.scoring_nodes(tree.with_children(nodes), classes, ["dataset"])
+    scored = T.score(req, trees, [F.col("x1"), F.col("x2")], ["dataset"]).collect()
+    assert scored[0]["probability"] == [0.25, 0.25, 0.25, 0.25]
 
 
 def test_quantile_bins_hold_rank_rule(spark, sf_small):
@@ -222,20 +221,13 @@ def test_second_run_gets_next_version(spark, sf_small, scratch):
 
 
 def test_registered_model_scores_like_the_fitted_tree(spark, sf_small, scratch):
-    from runway.functions import trees as T
-    from runway.operators import registry
     store = scratch + "/store3"
     jobs.train_and_log_run(spark, sf_small, store=store)
-    versions = spark.read.parquet(store + "/model_versions.parquet")
-    latest = registry.latest_model_version(versions).collect()[0]
-    loaded = T.load_trees(spark.read.parquet(store + "/tree_nodes.parquet"),
-                          spark.read.parquet(store + "/tree_classes.parquet"))
-    stored = loaded[(latest["name"], latest["version"])]
+    stored = serving.stored_tree(spark, store, "baseline-tree").nodes
     samples = spark.read.parquet(sf_small + "/samples.parquet").where("dataset = 'baseline'")
-    from_store = {r["sample_id"]: (norm(r["probability"]), r["prediction_label"])
-                  for r in scoring.predict_proba(samples, stored).collect()}
     nodes, classes = tree.fit_trees(scoring.training_rows(samples))
-    fitted = tree.fitted_trees(nodes, classes)["baseline"]
-    from_fit = {r["sample_id"]: (norm(r["probability"]), r["prediction_label"])
-                for r in scoring.predict_proba(samples, fitted).collect()}
+    fitted = T.scoring_nodes(tree.with_children(nodes), classes, [])
+    from_store, from_fit = (
+        {r["sample_id"]: (norm(r["probability"]), r["prediction_label"]) for r in scoring.predict_proba(samples, t).collect()}
+        for t in (stored, fitted))
     assert from_store == from_fit

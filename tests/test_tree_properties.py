@@ -54,8 +54,6 @@ def test_partitioning_changes_nothing_and_probabilities_sum_to_one(spark, rows):
             assert r["n_rows"] == sum(r["class_counts"])
         else:
             assert r["depth"] < 5 and r["n_rows"] >= 10
-    forest = T.Forest.of(tree.fitted_trees(nodes, classes))
-    probs = df.select(forest.score(forest.root_of(F.col("dataset")), F.array("x1", "x2"))
-                      .alias("r")).collect()
-    for p in probs:
-        assert abs(sum(p["r"]["probability"]) - 1.0) < 1e-9
+    trees = T.scoring_nodes(tree.with_children(nodes), classes, ["dataset"])
+    for r in T.score(df, trees, [F.col("x1"), F.col("x2")], ["dataset"]).collect():
+        assert abs(sum(r["probability"]) - 1.0) < 1e-9
