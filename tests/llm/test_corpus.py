@@ -211,6 +211,15 @@ def test_ngram_scores(documents, texts, empty):
     assert ngram_scores.scores(empty).count() == 0
 
 
+def test_rare_words_are_counted_in_a_large_corpus(spark):
+    rare, filler = "seldom heard words", " ".join(["common"] * 420_000)
+    rows = [(1, rare), (2, rare), (3, "seldom alone"), (4, filler), (5, filler)]
+    got = as_dict(ngram_scores.scores(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    total = 2 * 420_000 + 8
+    assert got[1][1] == pytest.approx(math.log(3 / total) + math.log(1 / 3) + math.log(1 / 2))
+    assert got[3][1] == pytest.approx(math.log(3 / total) + math.log(0.4 * 1 / total))
+
+
 def test_archives(spark, scratch):
     rows = [(5, "http://a.example/x", "<p>é</p>"), (2, "https://www.a.example/x", "<p>é</p>"), (9, None, None), (4, "b c", ""),
             (7, "http://z.example/", "WARC/1.1\r\n\r\nbody\r\n\r\nWARC/1.1\r\n\r\n")]
