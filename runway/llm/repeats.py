@@ -5,7 +5,8 @@ Texts are cut into segments at minimizers: of the hashes of all 32-byte strings
 segment. Equal strings have equal keys, so they meet in the task that holds the key.
 Segments that are equal as a whole are settled there by their hashes. Of segments that
 only share a key, the text is fetched, and their maximal repeats are taken from a suffix
-array.
+array. Keys with more text than one array takes (the edges of a passage that very many
+documents share) are divided: each of their strings is compared by its own hash.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runway.llm.suffix_array import maximal_repeats
-from runway.llm.textbytes import RollingHash, mix, sliding_minimum, text_slices
+from runway.llm.textbytes import SLICE_BYTES, RollingHash, mix, sliding_minimum, text_slices
 from runway.operators.joins import sized_broadcast
 from runway.session import materialize
 from runway.sources.tables import read_table
 
 REPEAT_BYTES = 100
 SEED_BYTES = 32
-ARRAY_BYTES = 2 << 20  # text of one suffix array; the segments of one key are never divided
+ARRAY_BYTES = 2 << 20  # text of one suffix array; keys with more are compared string by string
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -99,24 +100,33 @@ def marked_segments(documents: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in (
                     route, found["key"].view(np.int64), found["content"].view(np.int64), doc_id, found["start"], found["size"], seen)], columns)
 
+    def marked(later: np.ndarray, mixed: np.ndarray) -> pa.RecordBatch:
+        doc_id, start, size, key = np.concatenate([later, mixed], axis=1)[:4]
+        keys = pa.array(key, mask=np.arange(len(key)) < later.shape[1])
+        return pa.RecordBatch.from_arrays([pa.array(doc_id), pa.array(start), pa.array(size), keys], ["doc_id", "start", "size", "key"])
+
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "route"):
-            key, content, doc_id, start, size, seen = (table[c].to_numpy() for c in columns[1:])
-            contents = mix(key.view(np.uint64)) + content.view(np.uint64)
-            later = seen.copy()
-            rest = np.flatnonzero(~seen)
-            later[rest] = ~first_of(contents[rest], doc_id[rest], start[rest])
-            only = np.flatnonzero(~later)  # one segment of each content
-            order = only[np.argsort(key[only], kind="stable")]
-            same = key[order][1:] == key[order][:-1]
-            mixed = np.union1d(order[1:][same], order[:-1][same])
-            chosen = np.concatenate([np.flatnonzero(later), mixed])
-            keys = pa.array(key[chosen], mask=later[chosen])
-            yield pa.RecordBatch.from_arrays([pa.array(doc_id[chosen]), pa.array(start[chosen]), pa.array(size[chosen]), keys], ["doc_id", "start", "size", "key"])
+        # Rows come in order of key, content and place, so the first row of each content is its
+        # earliest. The last such row waits for the next one, which may have the same key.
+        held, paired = np.empty((5, 0), np.int64), False
+        for batch in batches:
+            key, content, doc_id, start, size, seen = (batch.column(c).to_numpy(zero_copy_only=False) for c in columns[1:])
+            rows = np.stack([doc_id, start, size, key, content])
+            rest = np.concatenate([held, rows[:, ~seen]], axis=1)
+            new = np.ones(rest.shape[1], bool)
+            new[1:] = (rest[3:, 1:] != rest[3:, :-1]).any(axis=0)
+            only = rest[:, new]
+            same = only[3, 1:] == only[3, :-1]
+            before = np.concatenate([[paired], same])[:only.shape[1]]
+            yield marked(np.concatenate([rows[:, seen], rest[:, ~new]], axis=1), only[:, :-1][:, before[:-1] | same])
+            if len(before):
+                held, paired = only[:, -1:], bool(before[-1])
+        if paired:
+            yield marked(held[:, :0], held)
 
     rows = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
         scan, "route bigint, key bigint, content bigint, doc_id bigint, start bigint, size bigint, seen boolean")
-    return rows.repartition("route").sortWithinPartitions("route").mapInArrow(settle, "doc_id bigint, start bigint, size bigint, key bigint")
+    return rows.repartition("route").sortWithinPartitions("route", "content", "doc_id", "start").mapInArrow(settle, "doc_id bigint, start bigint, size bigint, key bigint")
 
 
 def joined_spans(doc_id: np.ndarray, start: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,8 +142,70 @@ def joined_spans(doc_id: np.ndarray, start: np.ndarray, size: np.ndarray) -> tup
     return doc_id[first], start[first], end - start[first]
 
 
+def with_pieces(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts that have wanted segments (doc_id, start, size, key), with the list of these: doc_id, text, pieces."""
+    pieces = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("pieces"))
+    texts = documents.select("doc_id", "text").where("text is not null").join(sized_broadcast(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
+    return texts.join(pieces, "doc_id")
+
+
+def crowded_keys(wanted: DataFrame) -> DataFrame:
+    """Keys whose segments have more text than one suffix array takes."""
+    return wanted.groupBy("key").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > ARRAY_BYTES).select("key")
+
+
+def repeats_by_strings(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The same as ``repeats_by_arrays``, from the hash of each string, so that no key has to fit into one task."""
+    def hashed(doc_id: list[int], start: list[int], content: list[bytes]) -> pa.RecordBatch:
+        sizes = np.array([len(c) for c in content], np.int64)
+        strings = np.maximum(sizes - length + 1, 0)
+        piece = np.repeat(np.arange(len(content)), strings)
+        offset = np.arange(len(piece)) - (np.cumsum(strings) - strings)[piece]
+        at = (np.cumsum(sizes) - sizes)[piece] + offset
+        hashes = RollingHash(np.frombuffer(b"".join(content), np.uint8)).of(at, at + length)
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in (
+            hashes.view(np.int64), np.array(doc_id, np.int64)[piece], np.array(start, np.int64)[piece] + offset)], ["string", "doc_id", "start"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        doc_id, start, content, size = [], [], [], 0
+        for batch in batches:
+            for own, text, pieces in zip(*(batch.column(c) for c in ("doc_id", "text", "pieces"))):
+                text = text.as_py().encode()
+                for p in pieces.as_py():
+                    doc_id.append(own.as_py())
+                    start.append(p["start"])
+                    content.append(text[p["start"]:p["start"] + p["size"]])
+                    size += p["size"]
+                if size > SLICE_BYTES:
+                    yield hashed(doc_id, start, content)
+                    doc_id, start, content, size = [], [], [], 0
+        if content:
+            yield hashed(doc_id, start, content)
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                doc_id, start = (batch.column(c).to_numpy() for c in ("doc_id", "start"))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in joined_spans(doc_id, start, np.full(len(start), length))], ["doc_id", "start", "size"])
+
+    strings = materialize(with_pieces(documents, wanted).mapInArrow(cut, "string bigint, doc_id bigint, start bigint"), "strings")
+    first = strings.groupBy("string").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1").select("string", "first")
+    later = strings.join(sized_broadcast(materialize(first, "first-strings")), "string").where(F.struct("doc_id", "start") > F.col("first"))
+    return later.select("doc_id", "start").mapInArrow(join_up, "doc_id bigint, start bigint, size bigint")
+
+
 def repeats_of_keys(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Spans (doc_id, start, size) that repeat an earlier string, of the wanted segments (doc_id, start, size, key)."""
+    crowded = materialize(crowded_keys(wanted), "crowded-keys")
+    if crowded.isEmpty():
+        return repeats_by_arrays(documents, wanted, length)
+    crowded = sized_broadcast(crowded)
+    return repeats_by_arrays(documents, wanted.join(crowded, "key", "left_anti"), length).union(
+        repeats_by_strings(documents, wanted.join(crowded, "key", "left_semi"), length))
+
+
+def repeats_by_arrays(documents: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Spans that repeat an earlier string, from suffix arrays that each hold all segments of their keys."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -165,9 +237,7 @@ def repeats_of_keys(documents: DataFrame, wanted: DataFrame, length: int) -> Dat
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in spans], ["doc_id", "start", "size"])
                 first = end
 
-    pieces = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "start", "size")).alias("pieces"))
-    texts = documents.select("doc_id", "text").where("text is not null").join(sized_broadcast(wanted.select("doc_id").distinct()), "doc_id", "left_semi")
-    cuts = texts.join(pieces, "doc_id").mapInArrow(cut, "key bigint, doc_id bigint, start bigint, content binary")
+    cuts = with_pieces(documents, wanted).mapInArrow(cut, "key bigint, doc_id bigint, start bigint, content binary")
     return cuts.repartition("key").sortWithinPartitions("key").mapInArrow(compare, "doc_id bigint, start bigint, size bigint")
 
 

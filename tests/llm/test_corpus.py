@@ -92,7 +92,7 @@ def test_near_duplicates(documents, texts, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
-def test_repeated_bytes(documents, texts, empty):
+def plain_repeats(texts):
     seen, want = set(), {}
     for i, t in texts.items():
         data = (t or "").encode()
@@ -103,10 +103,27 @@ def test_repeated_bytes(documents, texts, empty):
             seen.add(data[p:p + 100])
         rest = bytes(b for b, c in zip(data, covered) if not c)
         want[i] = (len(data), sum(covered), len(re.findall(b"\1+", bytes(covered))), hashlib.sha256(rest).hexdigest())
-    assert as_dict(repeats.repeated_bytes(documents)) == want
+    return want
+
+
+def test_repeated_bytes(documents, texts, empty):
+    assert as_dict(repeats.repeated_bytes(documents)) == plain_repeats(texts)
     assert repeats.repeated_bytes(empty).count() == 0
 
 
+def test_no_suffix_array_holds_a_passage_of_very_many_documents(spark, documents, texts, monkeypatch):
+    monkeypatch.setattr(repeats, "ARRAY_BYTES", 600)
+    in_arrays, by_arrays = [], repeats.repeats_by_arrays
+
+    def watched(documents, wanted, length):
+        in_arrays.extend(r.bytes for r in wanted.groupBy("key").agg(F.sum("size").alias("bytes")).collect())
+        return by_arrays(documents, wanted, length)
+
+    monkeypatch.setattr(repeats, "repeats_by_arrays", watched)
+    assert as_dict(repeats.repeated_bytes(documents)) == plain_repeats(texts)
+    assert in_arrays and max(in_arrays) <= 600
+
+
 def test_maximal_repeats():
     rng = random.Random(3)
     strings = [bytes(rng.choice(b"ab") for _ in range(rng.randint(1, 30))) for _ in range(8)]
