@@ -91,11 +91,12 @@ class ToxicityModel:
     def word_scores(self, places: np.ndarray, own: np.ndarray | None = None) -> np.ndarray:
         """Cautious log-odds of words. ``own`` is the label of a word's document, if that was learned from: it is left out."""
         base = (self.documents[1] + 0.5) / (self.documents.sum() + 1)
+        counts = self.counts[:, places].astype(float)
+        counts[:, :-1] = np.maximum(counts[:, :-1] - counts[:, 1:], 0)  # a prior rests on other words with this beginning
+        if own is not None:
+            counts[:, -1] = np.maximum(counts[:, -1] - (own == np.array([[0], [1]])), 0)
         share = np.full(places.shape[1], base)
-        for level in places:
-            clean, toxic = self.counts[:, level].astype(float)
-            if own is not None:
-                clean, toxic = clean - (own == 0), toxic - (own == 1)
+        for clean, toxic in counts.swapaxes(0, 1):
             toxic, clean = toxic + PRIOR * share, clean + PRIOR * (1 - share)
             share = toxic / (toxic + clean)
         odds = np.log(share / (1 - share)) - np.log(base / (1 - base))
@@ -137,7 +138,7 @@ class ToxicityModel:
         kept = score <= np.quantile(score, 0.99)
         score, size = score[kept], size[kept]
         likelihood = []
-        decays = np.geomspace(0.1, 10, 100)
+        decays = np.geomspace(0.3, 3, 100)
         for decay in decays:
             segments = -np.log(np.mean(size * np.exp(-decay * score)))
             reduced = decay * score - np.log(size) - segments
