@@ -91,7 +91,7 @@ def best_splits(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def running_counts(hist: DataFrame, keys: Sequence[str], n_classes: int) -> DataFrame:
-    """Per histogram row: next value ``v_next``, left counts ``l{k}`` and node totals ``t{k}``.
+    """Per histogram row: its counts, next value ``v_next``, left counts ``l{k}`` and node totals ``t{k}``.
 
     One window per (keys, feature), ordered by value. Use when every such group is of
     bounded size (see ``running_counts_bucketed`` otherwise). The window columns are
@@ -101,6 +101,7 @@ def running_counts(hist: DataFrame, keys: Sequence[str], n_classes: int) -> Data
     ordered = f"PARTITION BY {part} ORDER BY v"
     running = f"{ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     exprs = ([*[f"`{k}`" for k in keys], "f", "v", f"lead(v) OVER ({ordered}) AS v_next"]
+             + [f"c{k}" for k in range(n_classes)]
              + [f"sum(c{k}) OVER ({running}) AS l{k}" for k in range(n_classes)]
              + [f"sum(c{k}) OVER (PARTITION BY {part}) AS t{k}" for k in range(n_classes)])
     return hist.selectExpr(*exprs)
@@ -124,7 +125,7 @@ def running_counts_bucketed(hist: DataFrame, keys: Sequence[str], n_classes: int
               .drop("_bounds"))
     in_bucket = Window.partitionBy(*g, "_b").orderBy("v")
     local = tagged.select(
-        *g, "_b", "v", F.lead("v").over(in_bucket).alias("_next"),
+        *g, "_b", "v", *[f"c{k}" for k in K], F.lead("v").over(in_bucket).alias("_next"),
         *[F.sum(f"c{k}").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
           .alias(f"_l{k}") for k in K])
     per_bucket = tagged.groupBy(*g, "_b").agg(
@@ -137,11 +138,19 @@ def running_counts_bucketed(hist: DataFrame, keys: Sequence[str], n_classes: int
         *[F.sum(f"_s{k}").over(Window.partitionBy(*g)).alias(f"t{k}") for k in K])
     j = local.join(offsets, [*g, "_b"])
     return j.select(
-        *g, "v", F.coalesce("_next", "_after").alias("v_next"),
+        *g, "v", *[f"c{k}" for k in K], F.coalesce("_next", "_after").alias("v_next"),
         *[(F.col(f"_l{k}") + F.col(f"_o{k}")).alias(f"l{k}") for k in K],
         *[F.col(f"t{k}") for k in K])
 
 
+def running_counts_of_any_size(hist: DataFrame, keys: Sequence[str], n_classes: int, max_window_rows: int = 2_000_000) -> DataFrame:
+    """``running_counts`` of a stored histogram, in value ranges if its largest group is too large for a task."""
+    largest = hist.groupBy(*keys, "f").count().agg(F.max("count")).first()[0] or 0
+    if largest <= max_window_rows:
+        return running_counts(hist, keys, n_classes)
+    return running_counts_bucketed(hist, keys, n_classes, min(4_096, -(-largest // max_window_rows) * 2))
+
+
 def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: int,
                  max_depth: int, min_leaf: int, min_split: int, binned: bool = False,
                  buckets: int | None = None) -> DataFrame:

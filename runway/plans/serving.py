@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runway.functions import trees as T
-from runway.operators import scoring, serving, stored_trees
+from runway.operators import drift, registry, scoring, serving, stored_trees
 from runway.session import new_work_dir
 from runway.sources import keyed
 from runway.sources.tables import read_table
@@ -130,6 +130,15 @@ def request_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return serving.request_feature_profile(_t(spark, tables_dir, "requests"))
 
 
+def model_drift_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each deployment's requests of a day are from the training set of its serving model."""
+    latest = registry.latest_model_version(_t(spark, tables_dir, "model_versions")).select("name", "version")
+    datasets = _t(spark, tables_dir, "model_datasets").groupBy("name", "version").agg(F.max("dataset").alias("dataset"))
+    models = latest.join(datasets, ["name", "version"], "left").select(F.col("name").alias("deployment"), "version", "dataset")
+    return drift.daily_distances(_t(spark, tables_dir, "requests"), models,
+                                 scoring.training_rows(_t(spark, tables_dir, "samples")), scoring.FEATURES)
+
+
 def distinct_requests_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct requests per deployment and day."""
     return serving.distinct_requests_approx(_t(spark, tables_dir, "requests"))

@@ -7,20 +7,23 @@ state what a job returns in plain SQL over the same tables, and tests compare th
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runway.functions.trees import scoring_nodes
 from runway.operators import features as feats
-from runway.operators import scoring, splits, tree
-from runway.session import new_work_dir
+from runway.operators import scoring, serving, splits, tree
+from runway.operators.joins import sized_broadcast
+from runway.plans import runs_store
+from runway.session import materialize, new_work_dir
 from runway.sources.tables import read_table
 
 # Hyper-parameters of the tree, as recorded with a tracked run.
 TREE_PARAMS = {"max_depth": "5", "criterion": "gini", "min_samples_leaf": "3",
                "min_samples_split": "10"}
 
+SERVED_ROWS = ("request_id bigint, ts timestamp, deployment string, version int, row_index int, "
+               "probability array<double>, prediction_label int")
+
 # NaN tests are written as "neither finite nor infinite": some DuckDB builds get isnan()
 # wrong outside aggregate filters.
 _TRAINING_ROWS = """
@@ -184,32 +187,72 @@ def feature_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.feature_quantile_bins(_samples(spark, tables_dir))
 
 
+# What a run logs about its tree, by the names that the tracking tables use.
+LOGGED_METRICS = {"training_accuracy_score": "accuracy", "training_precision_score": "weighted_precision",
+                  "training_recall_score": "weighted_recall", "training_f1_score": "weighted_f1",
+                  "training_log_loss": "log_loss"}
+
+
+def train_and_record(rows: DataFrame, models: DataFrame, versions: DataFrame, store: str, experiment_id: str) -> tuple[DataFrame, DataFrame]:
+    """Fit a tree on each training set in ``rows`` and record it for the ``models`` (name, dataset) that use it.
+
+    ``versions`` holds the versions that the names have already. Models whose training set has no rows are
+    skipped. Returns the new versions (see ``runs_store.next_versions``) and each training set's metrics.
+    """
+    nodes, classes, scored = _fit_and_score(rows.sparkSession, rows)
+    metrics = materialize(scoring.classification_metrics(scored).select(
+        "dataset", *(F.col(column).alias(name) for name, column in LOGGED_METRICS.items())), "metrics")
+    fitted = runs_store.next_versions(models.join(metrics.select("dataset"), "dataset", "left_semi"), versions, experiment_id)
+    runs_store.record_models(fitted, store, TREE_PARAMS, metrics, nodes, classes)
+    return fitted, metrics
+
+
 def train_and_log_run(spark: SparkSession, tables_dir: str, dataset: str = "baseline",
                       store: str | None = None, experiment_id: str = "0",
                       model_name: str | None = None) -> DataFrame:
     """Train on one training set and record a tracked run, its log and a registered model.
 
-    Records go to Parquet tables under ``store`` (runs, run_log, tree_nodes, tree_classes,
-    model_versions). The run's own row in ``runs`` is written last and marks the run
-    as complete: a run stopped before it has no row there.
+    Records go to ``store`` (see ``runs_store``), all of them or none.
     """
-    from runway.plans.runs_store import log_trained_run
-
+    store = store or new_work_dir(spark, "tracking")
     rows = _training(spark, tables_dir).where(F.col("dataset") == dataset)
-    nodes, classes, scored = _fit_and_score(spark, rows)
-    metrics = scoring.classification_metrics(scored).collect()
-    if not metrics:
+    if rows.isEmpty():
         raise ValueError(f"no training rows in dataset {dataset!r}")
-    m = metrics[0]
-    values = {"training_accuracy_score": m["accuracy"],
-              "training_precision_score": m["weighted_precision"],
-              "training_recall_score": m["weighted_recall"],
-              "training_f1_score": m["weighted_f1"],
-              "training_log_loss": m["log_loss"]}
-    run_id = uuid.uuid4().hex
-    store = store or new_work_dir(spark, "tracking")
-    log_trained_run(spark, store, run_id, experiment_id, model_name or f"{dataset}-tree",
-                    TREE_PARAMS, values, nodes, classes, dataset)
-    return spark.createDataFrame(
-        [(run_id, experiment_id, TREE_PARAMS, values)],
-        "run_id string, experiment_id string, params map<string,string>, metrics map<string,double>")
+    models = spark.createDataFrame([(model_name or f"{dataset}-tree", dataset)], "name string, dataset string")
+    fitted, metrics = train_and_record(rows, models, runs_store.known_versions(spark, store), store, experiment_id)
+
+    def as_map(pairs):
+        return F.create_map(*(F.lit(x) if isinstance(x, str) else x for pair in pairs for x in pair))
+
+    return fitted.join(metrics, "dataset").select(
+        "run_id", "experiment_id", as_map(TREE_PARAMS.items()).alias("params"),
+        as_map((name, F.col(name)) for name in LOGGED_METRICS).alias("metrics"))
+
+
+def serving_datasets(model_datasets: DataFrame) -> DataFrame:
+    """(name, dataset): the training set of each name's highest version."""
+    return model_datasets.groupBy("name").agg(F.max_by("dataset", "version").alias("dataset"))
+
+
+def retrain_and_serve(spark: SparkSession, tables_dir: str, store: str | None = None, experiment_id: str = "0") -> DataFrame:
+    """Retrain every model, register it as its next version, and answer the requests with what the registry returns.
+
+    All trees are fitted in the same passes over ``samples``. The versions and their trees are then
+    read back from ``store``. One row per matrix row of each valid request to a retrained model.
+    """
+    store = store or new_work_dir(spark, "registry")
+    models = materialize(serving_datasets(read_table(spark, tables_dir, "model_datasets")), "retrained")
+    rows = _training(spark, tables_dir).join(sized_broadcast(models.select("dataset").distinct()), "dataset", "left_semi")
+    registered = read_table(spark, tables_dir, "model_versions").select(*runs_store.VERSION_COLUMNS)
+    train_and_record(rows, models, registered.union(runs_store.known_versions(spark, store)), store, experiment_id)
+
+    versions = runs_store.known_versions(spark, store)
+    if versions.isEmpty():
+        return spark.createDataFrame([], SERVED_ROWS)
+    nodes, classes = runs_store.load_models(spark, store, versions)
+    served = serving.resolve_served_models(versions, nodes, classes)
+    requests = read_table(spark, tables_dir, "requests").join(sized_broadcast(served.select("deployment")), "deployment", "left_semi")
+    answers = serving.scored_rows(serving.score_requests(requests, served)).where("error is null")
+    labels = classes.select(F.col("model_name").alias("deployment"), F.col("class_index").alias("prediction_index"), F.col("label").alias("prediction_label"))
+    return answers.join(sized_broadcast(labels), ["deployment", "prediction_index"], "left").select(
+        "request_id", "ts", "deployment", "version", "row_index", "probability", "prediction_label")
