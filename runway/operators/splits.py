@@ -152,7 +152,7 @@ def running_counts_of_any_size(hist: DataFrame, keys: Sequence[str], n_classes:
 
 
 def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: int,
-                 max_depth: int, min_leaf: int, min_split: int, binned: bool = False,
+                 max_depth: int, min_leaf: int | str, min_split: int, binned: bool = False,
                  buckets: int | None = None) -> DataFrame:
     """Node statistics and best split of every node of one tree level, from its histogram.
 
@@ -160,7 +160,8 @@ def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: in
     ``buckets``, ``running_counts_bucketed``); one aggregation per node then keeps the
     totals and the best allowed split (gain rounded to 12 decimals, lower feature,
     lower threshold). A node is a leaf when it is pure, at ``max_depth``, has fewer
-    than ``min_split`` rows, or has no allowed split. Columns: keys, depth, feature,
+    than ``min_split`` rows, or has no allowed split. ``min_leaf`` may name one of the keys:
+    then each node has its own limit. Columns: keys, depth, feature,
     threshold, gain, class_counts (``n_classes`` wide), is_leaf.
     """
     K = range(n_classes)
@@ -179,8 +180,8 @@ def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: in
             f" - CAST({n_right} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql(right, n_right)}")
     classes_present = "(" + " + ".join(f"CASE WHEN t{k} > 0 THEN 1 ELSE 0 END" for k in K) + ")"
     splittable = (f"{depth} < {max_depth} AND {n_all} >= {int(min_split)} AND {classes_present} > 1"
-                  f" AND v_next IS NOT NULL AND {n_left} >= {int(min_leaf)}"
-                  f" AND {n_right} >= {int(min_leaf)}")
+                  f" AND v_next IS NOT NULL AND {n_left} >= {min_leaf}"
+                  f" AND {n_right} >= {min_leaf}")
     threshold = "v" if binned else "(v + v_next) / 2.0D"
     # All rows are at most infinity, so such a threshold would split nothing off.
     splittable += f" AND {threshold} < double('Infinity')"

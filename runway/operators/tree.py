@@ -58,7 +58,7 @@ def next_nodes(rows: DataFrame, level: DataFrame, features: Sequence[str]) -> Da
     return rows.join(sized_broadcast(splits), ["dataset", "node"]).withColumn("node", child).drop("_split")
 
 
-def _buckets_needed(data: DataFrame, features: Sequence[str], max_window_rows: int) -> int | None:
+def buckets_needed(data: DataFrame, features: Sequence[str], max_window_rows: int) -> int | None:
     """Buckets per node-feature group, or None when every group fits one window task."""
     long = data.select("dataset", F.explode(F.array(*[
         F.struct(F.lit(i).alias("f"), F.col(f).alias("v")) for i, f in enumerate(features)]))
@@ -101,7 +101,7 @@ def fit_trees(rows: DataFrame, features: Sequence[str] = FEATURES, label: str =
     # Each level reads these narrow rows again, not their source.
     data = materialize(data, "tree-rows")
     keys = ["dataset", "node"]
-    buckets = _buckets_needed(data, features, max_window_rows)
+    buckets = buckets_needed(data, features, max_window_rows)
     active = data.withColumn("node", F.lit(0))
     levels = []
     for depth in range(max_depth + 1):

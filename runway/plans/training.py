@@ -7,11 +7,13 @@ state what a job returns in plain SQL over the same tables, and tests compare th
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from runway.functions.trees import scoring_nodes
 from runway.operators import features as feats
-from runway.operators import scoring, serving, splits, tree
+from runway.operators import scoring, serving, splits, tree, tuning
 from runway.operators.joins import sized_broadcast
 from runway.plans import runs_store
 from runway.session import materialize, new_work_dir
@@ -187,6 +189,13 @@ def feature_quantile_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feats.feature_quantile_bins(_samples(spark, tables_dir))
 
 
+def tune_tree(spark: SparkSession, tables_dir: str, depths: Sequence[int] = (3, 5, 8),
+              leaf_sizes: Sequence[int] = (1, 3, 5), folds: int = 5) -> DataFrame:
+    """Depth and leaf size of each training set's tree, ranked by cross-validated accuracy."""
+    rows = _training(spark, tables_dir).withColumn("fold", F.pmod("sample_id", F.lit(folds)))
+    return tuning.cross_validated(rows, depths, leaf_sizes)
+
+
 # What a run logs about its tree, by the names that the tracking tables use.
 LOGGED_METRICS = {"training_accuracy_score": "accuracy", "training_precision_score": "weighted_precision",
                   "training_recall_score": "weighted_recall", "training_f1_score": "weighted_f1",
