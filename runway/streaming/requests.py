@@ -2,6 +2,8 @@
 
 - ``stream_score``: stateless scoring into an append-only Parquet sink. The file sink
   and the checkpoint together give exactly-once output across restarts.
+- ``timed_score``: the same scores written batch by batch, with the delay from each
+  request's arrival to the moment its batch was stored.
 - ``payload_log``: every request and its response, one folder per micro-batch,
   replaced if the batch runs again after a failure, so no log row is lost or doubled.
 - ``request_rate_windows``: requests per deployment and minute of arrival, with
@@ -13,11 +15,15 @@ life of the query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+import datetime as dt
+
+from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runway.operators import serving
 
+DELAY_SCHEMA = ("rows bigint, errors bigint, stored_at timestamp, least_delay double, "
+                "median_delay double, greatest_delay double")
 REQUEST_SCHEMA = "request_id bigint, ts timestamp, deployment string, payload string"
 
 
@@ -45,6 +51,40 @@ def stream_score(requests: DataFrame, served: DataFrame, sink: str, checkpoint:
     return _trigger(writer, available_now, interval).start()
 
 
+def timed_score(requests: DataFrame, served: DataFrame, sink: str, checkpoint: str,
+                available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Score requests as ``stream_score`` does, and note for each micro-batch how late its scores were stored.
+
+    Scores go to ``sink/scores``, a folder per batch. When they are in place, one row about the batch
+    goes to ``sink/batches`` (see ``read_score_delays``). Delays are measured while the scores are
+    written, not in a second pass. A batch that runs again replaces both.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        seen = Observation("scored")
+        arrival = F.unix_micros("ts")
+        rows = serving.scored_rows(serving.score_requests(batch, served))
+        (rows.observe(seen, F.count(F.lit(1)).alias("rows"), F.count("error").alias("errors"), F.min(arrival).alias("first"),
+                      F.max(arrival).alias("last"), F.percentile_approx(arrival, 0.5).alias("middle"))
+         .write.mode("overwrite").parquet(f"{sink}/scores/batch_id={batch_id}"))
+        stored = dt.datetime.now(dt.timezone.utc)
+        found = seen.get
+        if found["rows"]:
+            now = int(stored.timestamp() * 1_000_000)
+            delays = [(now - found[k]) / 1_000_000 for k in ("last", "middle", "first")]
+            batch.sparkSession.createDataFrame([(found["rows"], found["errors"], stored, *delays)], DELAY_SCHEMA).coalesce(1) \
+                .write.mode("overwrite").parquet(f"{sink}/batches/batch_id={batch_id}")
+
+    writer = requests.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_score_delays(spark: SparkSession, sink: str) -> DataFrame:
+    """Per micro-batch: rows scored, errors among them, when they were stored, and the least, median and
+    greatest delay in seconds since their requests arrived."""
+    return spark.read.schema(DELAY_SCHEMA + ", batch_id bigint").parquet(f"{sink}/batches").select("batch_id", *(c.split()[0] for c in DELAY_SCHEMA.split(", ")))
+
+
 def payload_log(requests: DataFrame, served: DataFrame, sink: str, checkpoint: str,
                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Log each request (as received) and its JSON response, one folder per micro-batch."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import Window, functions as F
 
 from runway.operators import serving
@@ -53,6 +54,22 @@ def test_stream_score_equals_batch_across_restart(spark, sf_small, scratch):
     assert got == want
 
 
+def test_delays_cover_every_scored_row_across_a_restart(spark, sf_small, scratch):
+    served = _served(spark, sf_small)
+    source, sink, ckpt = (os.path.join(scratch, p) for p in ("in", "out", "ckpt"))
+    for part in ([0, 1], [2], []):
+        _write_slices(spark, sf_small, source, 3, part)
+        streams.timed_score(streams.request_stream(spark, source, max_files_per_trigger=1), served, sink, ckpt, available_now=True).awaitTermination()
+    delays = {r.batch_id: r for r in streams.read_score_delays(spark, sink).collect()}
+    scores = spark.read.parquet(sink + "/scores")
+    want = {r.batch_id: r for r in scores.groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"), F.count("error").alias("errors"), F.max("ts").alias("last")).collect()}
+    assert len(want) == 3 and {b: (r.rows, r.errors) for b, r in delays.items()} == {b: (r.rows, r.errors) for b, r in want.items()}
+    assert scores.drop("batch_id").count() == serving.scored_rows(serving.score_requests(spark.read.parquet(sf_small + "/requests.parquet"), served)).count()
+    for b, r in delays.items():
+        assert r.least_delay == pytest.approx((r.stored_at - want[b]["last"]).total_seconds(), abs=1e-3)
+        assert r.least_delay <= r.median_delay <= r.greatest_delay
+
+
 def test_payload_log_has_request_and_response_once(spark, sf_small, scratch):
     served = _served(spark, sf_small)
     source, sink, ckpt = (os.path.join(scratch, p) for p in ("in", "log", "ckpt"))
