@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.llm.columns import unused
+from runway.operators.joins import sized_broadcast
+from runway.session import materialize
 from runway.sources.tables import read_table
 
 BLANKS = " \t\n\x0b\x0c\r"
@@ -59,14 +62,19 @@ def exact_copies(documents: DataFrame) -> DataFrame:
 
 
 def without_copies(documents: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; of rows that repeat id and text, one stays."""
-    kept = exact_copies(documents).where("kept").select(F.col("doc_id").alias("__kept_id"), F.col("text_sha256").alias("__kept_digest"))
-    digest = "__digest"
-    while digest in documents.columns:
-        digest += "_"
+    """The documents that stay, with all their columns; of rows that repeat id and text, one stays.
+
+    Which ones go is found on ids and digests alone. Only where ids repeat are the texts
+    themselves brought together once more.
+    """
+    digest, other_id, other_digest = (unused(documents, name) for name in ("digest", "other_id", "other_digest"))
+    copies = materialize(exact_copies(documents).select(F.col("doc_id").alias(other_id), "kept", F.col("text_sha256").alias(other_digest)), "copies")
+    same_id = F.col("doc_id").eqNullSafe(F.col(other_id))
+    if copies.groupBy(other_id).count().where("count > 1").isEmpty():
+        return documents.join(sized_broadcast(copies.where("not kept").select(other_id)), same_id, "left_anti")
     rows = documents.withColumn(digest, F.sha2(squeezed(F.col("text")), 256))
-    match = F.col("doc_id").eqNullSafe(F.col("__kept_id")) & (F.col(digest) == F.col("__kept_digest"))
-    return rows.join(kept, match, "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
+    kept = copies.where("kept").select(other_id, other_digest)
+    return rows.join(kept, same_id & (F.col(digest) == F.col(other_digest)), "left_semi").dropDuplicates(["doc_id", digest]).drop(digest)
 
 
 def exact_copy_report(spark: SparkSession, tables_dir: str) -> DataFrame:

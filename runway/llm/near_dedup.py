@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.llm.columns import unused
 from runway.llm.components import components
 from runway.llm.textbytes import RollingHash, is_blank, mix, spans, text_slices, windows
 from runway.operators.joins import sized_broadcast
@@ -191,8 +192,9 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
 
 def without_near_duplicates(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """The documents without those that a near-duplicate of smaller id stands for."""
-    dropped = materialize(near_duplicates(documents, words, percent).where("not kept").select(F.col("doc_id").alias("__dropped")).distinct(), "dropped")
-    return documents.join(sized_broadcast(dropped), F.col("doc_id") == F.col("__dropped"), "left_anti")
+    name = unused(documents, "dropped")
+    dropped = materialize(near_duplicates(documents, words, percent).where("not kept").select(F.col("doc_id").alias(name)).distinct(), "dropped")
+    return documents.join(sized_broadcast(dropped), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
