@@ -71,7 +71,7 @@ def balanced_windows(sizes: np.ndarray, capacity: int = WINDOW) -> tuple[np.ndar
 
 
 @lru_cache(1)
-def _encoding(definition: str) -> tiktoken.Encoding:
+def token_encoding(definition: str) -> tiktoken.Encoding:
     bpe = bpe_of(definition)
     special = set(bpe.special.values())
     ranks = {token: i for i, token in enumerate(bpe.token_bytes) if i not in special}
@@ -105,7 +105,7 @@ def packed(documents: DataFrame, definition: str) -> DataFrame:
     schema = pa.schema([(name, pa.int64()) for name in names])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(shared.value)
+        encoding = token_encoding(shared.value)
         sequence = TaskContext.get().partitionId() << 40
         full, rest, waiting = [], [], 0
 

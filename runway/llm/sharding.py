@@ -1,20 +1,24 @@
-"""Distribution of documents over shards that are balanced in bytes, words and rows."""
+"""Distribution of documents over shards that are balanced in bytes, tokens and rows."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from runway.llm.byte_bpe import tokenizer_definition
+from runway.llm.packing import token_encoding
 from runway.session import materialize
 from runway.sources.tables import read_table
 
 SHARDS = 24
 PACKED_TOGETHER = 4_000  # groups that one task places
-PIECES_PER_SHARD = 64  # a group of equal texts above 1/64 of a shard is split
 NUMBERED_TOGETHER = 50_000
-MEASURES = ["size", "words", "rows"]
+MEASURES = ["size", "tokens", "rows"]
 
 
 def place(vectors: np.ndarray, shards: int) -> np.ndarray:
@@ -30,7 +34,7 @@ def place(vectors: np.ndarray, shards: int) -> np.ndarray:
 
 
 def assign(groups: DataFrame, shards: int) -> DataFrame:
-    """Shard of each row of (item, size, words, rows).
+    """Shard of each row of (item, size, tokens, rows).
 
     Buckets of some thousand items are packed by themselves; their bins, over all buckets,
     are the items of the next level, until one bucket is left. So no task holds all items.
@@ -47,7 +51,7 @@ def assign(groups: DataFrame, shards: int) -> DataFrame:
 
         placed = materialize(
             level.withColumn("bucket", F.pmod(F.xxhash64("item"), F.lit(buckets))).groupBy("bucket").applyInPandas(
-                pack, f"item {level.schema['item'].dataType.simpleString()}, bin bigint, size bigint, words bigint, rows bigint"), "bins")
+                pack, f"item {level.schema['item'].dataType.simpleString()}, bin bigint, size bigint, tokens bigint, rows bigint"), "bins")
         levels.append(placed.select("item", "bin"))
         if buckets == 1:
             break
@@ -70,28 +74,43 @@ def numbered(rows: DataFrame) -> DataFrame:
     return rows.withColumn("inside", inside).join(starts, ["shard", "chunk"]).withColumn("slot", F.col("start") + F.col("inside") - 1)
 
 
-def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
-    """Put every document into one of ``shards`` shards of nearly equal bytes.
+def measured(documents: DataFrame, definition: str) -> DataFrame:
+    """(doc_id, size, text_crc32, digest, tokens) of each document; null counts as empty."""
+    shared = documents.sparkSession.sparkContext.broadcast(definition)  # a vocabulary: fixed size
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = token_encoding(shared.value)
+        for batch in batches:
+            tokens = [len(encoding.encode_to_numpy(text, allowed_special="all")) for text in map(pa.StringScalar.as_py, batch.column(4))]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(tokens, pa.int64())], ["doc_id", "size", "text_crc32", "digest", "tokens"])
+
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return documents.select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("digest"), text.alias("text")).mapInArrow(
+            run, "doc_id bigint, size bigint, text_crc32 bigint, digest binary, tokens bigint")
 
-    Documents with equal texts stay together, unless the group is too large for that: then
-    it is split by document id. A document's size is its text in UTF-8 plus 8 bytes; null
-    counts as empty. Returns a row per input row: doc_id, size, text_crc32, law (``bytes``:
+
+def sharded(documents: DataFrame, definition: str, shards: int = SHARDS) -> DataFrame:
+    """Put every document into one of ``shards`` shards of nearly equal bytes, tokens and rows.
+
+    Documents with equal texts stay together; only a group that is larger than a whole shard
+    is split, by document id, into parts that fit. A document's size is its text in UTF-8 plus 8 bytes; null
+    counts as empty. Tokens are those of the tokenizer ``definition``. Returns a row per input row (repeated rows
+    each get one; an empty table gives none): doc_id, size, text_crc32, law (``bytes``:
     what is balanced), shard, slot (its place there) and grown_shard (null: adding a shard
     moves documents freely). Other columns are not read.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    rows = materialize(documents.select(
-        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.regexp_count(text, F.lit(r"\S+")).cast("bigint").alias("words"), F.unhex(F.sha2(text, 256)).alias("digest")), "sizes")
+    rows = materialize(measured(documents, definition), "sizes")
     total = rows.agg(F.sum("size")).first()[0] or 0
-    piece = total // (shards * PIECES_PER_SHARD) + 1
-    # At most shards * PIECES_PER_SHARD groups can be this large, so they may be broadcast.
-    large = rows.groupBy("digest").agg(F.sum("size").alias("all")).where(F.col("all") > piece).select(
-        "digest", F.ceil(F.col("all") / piece).cast("bigint").alias("pieces"))
+    shard = total // shards + 1
+    # Fewer groups than there are shards can be this large, so they may be broadcast.
+    large = rows.groupBy("digest").agg(F.sum("size").alias("all")).where(F.col("all") > shard).select(
+        "digest", (2 * F.ceil(F.col("all") / shard)).cast("bigint").alias("parts"))
     rows = rows.join(F.broadcast(large), "digest", "left").withColumn(
-        "item", F.concat(F.col("digest"), F.when(F.col("pieces").isNull(), F.lit(b"")).otherwise(
-            F.encode(F.pmod(F.xxhash64("doc_id"), F.col("pieces")).cast("string"), "UTF-8"))))
-    items = rows.groupBy("item").agg(F.sum("size").alias("size"), F.sum("words").alias("words"), F.count(F.lit(1)).alias("rows"))
+        "item", F.concat(F.col("digest"), F.when(F.col("parts").isNull(), F.lit(b"")).otherwise(
+            F.encode(F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("string"), "UTF-8"))))
+    items = rows.groupBy("item").agg(F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("rows"))
     placed = materialize(rows.join(assign(items, shards), "item").select("doc_id", "size", "text_crc32", "shard"), "shards")
     return numbered(placed).select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                                    F.col("slot").cast("bigint").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
@@ -99,4 +118,4 @@ def sharded(documents: DataFrame, shards: int = SHARDS) -> DataFrame:
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents over 24 shards."""
-    return sharded(read_table(spark, tables_dir, "documents"))
+    return sharded(read_table(spark, tables_dir, "documents"), tokenizer_definition())
