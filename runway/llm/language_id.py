@@ -8,6 +8,7 @@ is fitted on those similarities.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.llm.columns import unused
+from runway.llm.samples import sample_of
 from runway.llm.textbytes import text_slices
 from runway.operators.joins import sized_broadcast
 from runway.session import materialize
@@ -23,7 +26,7 @@ from runway.sources.tables import read_table
 
 SPECTRUM = (2, 3, 4)
 BITS = 14  # n-grams are hashed to 2**14 places
-SAMPLE = 2_000  # labelled texts that the model is fitted on, at most
+SAMPLE = 2_000  # labelled texts that the model is fitted on, about
 LANDMARKS = 160
 RIDGE = 1e-2
 UNKNOWN = "und"
@@ -69,12 +72,12 @@ class LanguageModel:
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
-    """Fit on at most 2,000 rows of (doc_id, text, lang), chosen by a hash of the id.
+    """Fit on about 2,000 rows of (doc_id, text, lang), chosen by a hash of the id.
 
     The driver gets their n-gram bits (2 kB a row), never their texts. Rows without text
     or language teach nothing.
     """
-    sample = labelled.where("text is not null and lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    sample = sample_of(labelled.where("text is not null and lang is not null"), "doc_id", SAMPLE)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,6 +86,7 @@ def fit(labelled: DataFrame) -> LanguageModel:
                 yield pa.RecordBatch.from_arrays([pa.array([b.tobytes() for b in bits]), batch.column(1).slice(first, end - first)], ["bits", "lang"])
 
     rows = sample.select("text", "lang").mapInArrow(run, "bits binary, lang string").collect()
+    rows.sort(key=lambda r: (hashlib.sha256(r.bits).digest(), r.lang))
     languages = sorted({r.lang for r in rows})
     if not rows:
         return LanguageModel([], np.zeros((0, 1 << BITS >> 3), np.uint8), np.zeros((1, 0)))
@@ -131,8 +135,9 @@ def classify(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The documents whose language the model can tell; those marked ``und`` go."""
-    rejected = classify(documents, model).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias("__rejected")).distinct()
-    return documents.join(sized_broadcast(materialize(rejected, "rejected")), F.col("doc_id") == F.col("__rejected"), "left_anti")
+    name = unused(documents, "rejected")
+    rejected = classify(documents, model).where(F.col("lang_pred") == UNKNOWN).select(F.col("doc_id").alias(name)).distinct()
+    return documents.join(sized_broadcast(materialize(rejected, "rejected")), F.col("doc_id") == F.col(name), "left_anti")
 
 
 def held_out(doc_id: Column) -> Column:
