@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from runway.llm.columns import unused
 from runway.llm.suffix_array import maximal_repeats
 from runway.llm.textbytes import SLICE_BYTES, RollingHash, mix, sliding_minimum, text_slices
 from runway.operators.joins import sized_broadcast
@@ -29,6 +30,8 @@ from runway.sources.tables import read_table
 REPEAT_BYTES = 100
 SEED_BYTES = 32
 ARRAY_BYTES = 2 << 20  # text of one suffix array; keys with more are compared string by string
+CUT_TOGETHER = 500  # texts held as Python strings at once
+TOGETHER_BYTES = 1 << 19  # smaller keys share an array up to this size
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
@@ -224,7 +227,7 @@ def repeats_by_arrays(documents: DataFrame, wanted: DataFrame, length: int) -> D
             sizes = np.cumsum([len(c) for c in content])
             first = 0
             while first < len(key):
-                full = np.searchsorted(sizes, (sizes[first - 1] if first else 0) + ARRAY_BYTES)
+                full = np.searchsorted(sizes, (sizes[first - 1] if first else 0) + min(TOGETHER_BYTES, ARRAY_BYTES))
                 end = ends[min(np.searchsorted(ends, max(full, first + 1)), len(ends) - 1)]
                 out: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
                 for size, string, offset in maximal_repeats(content[first:end], length):
@@ -263,9 +266,10 @@ def kept_parts(text: bytes, spans: list[dict] | None) -> tuple[list[bytes], int]
 
 
 def with_spans(documents: DataFrame, length: int) -> DataFrame:
-    """The documents with a column ``__spans`` of what earlier strings cover."""
-    spans = covered_spans(documents, length).select(F.col("doc_id").alias("__spans_of"), F.col("spans").alias("__spans"))
-    return documents.join(spans, F.col("doc_id") == F.col("__spans_of"), "left").drop("__spans_of")
+    """The documents with a last column of what earlier strings cover."""
+    covered, owner = unused(documents, "covered"), unused(documents, "owner")
+    spans = covered_spans(documents, length).select(F.col("doc_id").alias(owner), F.col("spans").alias(covered))
+    return documents.join(spans, F.col("doc_id") == F.col(owner), "left").drop(owner)
 
 
 def repeated_bytes(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFrame:
@@ -303,9 +307,9 @@ def without_repeats(documents: DataFrame, length: int = REPEAT_BYTES) -> DataFra
     schema = documents.schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part.slice(at, CUT_TOGETHER) for part in batches for at in range(0, len(part), CUT_TOGETHER)):
             texts, stay = [], []
-            for text, spans in zip(batch.column("text"), batch.column("__spans")):
+            for text, spans in zip(batch.column("text"), batch.column(batch.num_columns - 1)):
                 whole = text.as_py()
                 rest = whole
                 if spans.is_valid and whole:

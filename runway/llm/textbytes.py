@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 # Bytes of text handled at once. The hashing helpers need about 50 bytes of memory per
 # byte; a longer single text is handled alone.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _MASK = (1 << 64) - 1

@@ -179,7 +179,8 @@ def test_packing(documents, texts):
 
 
 def test_shards(documents, texts, empty):
-    rows = sharding.sharded(documents, 4).collect()
+    definition = byte_bpe.tokenizer_definition()
+    rows = sharding.sharded(documents, definition, 4).collect()
     assert sorted(r.doc_id for r in rows) == sorted(texts)
     by_shard = defaultdict(list)
     for r in rows:
@@ -187,7 +188,31 @@ def test_shards(documents, texts, empty):
         assert (r.size, r.text_crc32) == (len(data) + 8, zlib.crc32(data))
         by_shard[r.shard].append(r.slot)
     assert all(sorted(slots) == list(range(len(slots))) for slots in by_shard.values())
-    assert sharding.sharded(empty).count() == 0
+    assert sharding.sharded(empty, definition).count() == 0
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_equal_texts_share_a_shard_and_shards_are_even(spark, data_root, size):
+    table = spark.read.parquet(f"{data_root}/{size}/documents.parquet")
+    placed = sharding.sharded(table, byte_bpe.tokenizer_definition()).join(table.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), "doc_id").collect()
+    shard, groups = sum(r.size for r in placed) / sharding.SHARDS, defaultdict(list)
+    for r in placed:
+        groups[r.text].append(r)
+    assert all(len({r.shard for r in g}) == 1 for g in groups.values() if sum(r.size for r in g) <= shard)
+    sizes = Counter()
+    for r in placed:
+        sizes[r.shard] += r.size
+    largest = max(sum(r.size for r in g) for g in groups.values())
+    assert max(sizes.values()) <= max(largest, 1.1 * shard)
+
+
+def test_a_group_larger_than_a_shard_is_split(spark):
+    rows = [(i, "copy " * 50) for i in range(300)] + [(1_000 + i, f"text {i} " * 40) for i in range(400)]
+    placed = sharding.sharded(spark.createDataFrame(rows, "doc_id bigint, text string"), byte_bpe.tokenizer_definition(), 10).collect()
+    sizes = Counter()
+    for r in placed:
+        sizes[r.shard] += r.size
+    assert len(sizes) == 10 and max(sizes.values()) < 1.3 * sum(sizes.values()) / 10
 
 
 def test_language_of_held_out_documents(spark, sf_mid, documents, empty):
@@ -256,6 +281,17 @@ def test_loser_tree():
         assert [x[0] for x in archives.merged(lists)] == [x[0] for x in heapq.merge(*lists)]
 
 
+def test_stages_accept_columns_named_like_helpers(spark, texts):
+    names = ["digest", "Other_ID", "other_digest", "dropped", "covered", "owner", "rejected", "kept", "spans"]
+    rows = [(i, t, "en" if i % 3 else None, *range(len(names))) for i, t in texts.items() if len(t or "") < 3_000]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, " + ", ".join(f"{n} int" for n in names))
+    plain = docs.select("doc_id", "text", "lang")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        with_names, without = stage(spark, docs, ""), stage(spark, plain, "")
+        assert with_names.columns == docs.columns
+        assert sorted(r.doc_id for r in with_names.collect()) == sorted(r.doc_id for r in without.collect()), name
+
+
 def test_pipeline_stages(spark, documents, empty):
     for start in (documents, empty):
         docs = start

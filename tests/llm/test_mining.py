@@ -154,7 +154,7 @@ def test_toxicity_of_held_out_documents(spark, made_up_insults):
     assert found[1_000].score == found[1_001].score < 0.5 and all(0 <= r.score <= 1 for r in rows)
     for i, text, _ in made_up_insults:
         for p in found[i].passages:
-            assert text.encode()[p.start:p.end].decode().lower() == p.text
+            assert text.encode()[p.start:p.end].decode() == p.text
     assert any("zonk" in p.text for p in found[7].passages)
 
 
