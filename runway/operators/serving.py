@@ -100,23 +100,22 @@ def request_validation_report(requests: DataFrame, width: int = 2) -> DataFrame:
                     F.col("matrix_rows").cast("bigint")))
 
 
-def request_dedup(requests: DataFrame) -> DataFrame:
-    """One row per request_id: first and last delivery, the first delivery's body, deliveries."""
-    first = F.min_by(F.struct("deployment", "payload"), F.col("ts"))
-    return (requests.groupBy("request_id").agg(
-        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), first.alias("f"),
-        F.count(F.lit(1)).alias("deliveries"))
-        .select("request_id", "first_ts", "last_ts", F.col("f.deployment").alias("deployment"),
-                F.col("f.payload").alias("payload"), F.col("deliveries").cast("bigint")))
-
-
-def merge_request_summaries(summaries: DataFrame) -> DataFrame:
-    """One row per request_id from the results of ``request_dedup`` over separate parts."""
-    first = F.min_by(F.struct("deployment", "payload"), F.col("first_ts"))
-    return (summaries.groupBy("request_id").agg(
-        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), first.alias("f"),
-        F.sum("deliveries").alias("deliveries"))
-        .select("request_id", "first_ts", "last_ts", "f.deployment", "f.payload", "deliveries"))
+def request_deliveries(requests: DataFrame) -> DataFrame:
+    """One row per request_id and ts: deployment, payload and ``copies``, the rows that repeat it."""
+    return requests.groupBy("request_id", "ts").agg(
+        F.min(F.struct("deployment", "payload")).alias("body"), F.count(F.lit(1)).alias("copies"))
+
+
+def merge_deliveries(deliveries: DataFrame) -> DataFrame:
+    """One row per request_id: first and last delivery, the first delivery's body, deliveries.
+
+    A delivery that several batches brought counts once, with its copies.
+    """
+    known = deliveries.groupBy("request_id", "ts").agg(F.min("body").alias("body"), F.max("copies").alias("copies"))
+    return (known.groupBy("request_id").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.min_by("body", "ts").alias("first"),
+        F.sum("copies").alias("deliveries"))
+        .select("request_id", "first_ts", "last_ts", "first.deployment", "first.payload", "deliveries"))
 
 
 def request_feature_profile(requests: DataFrame, width: int = 2) -> DataFrame:

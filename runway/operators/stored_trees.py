@@ -52,7 +52,7 @@ def tree_validate(nodes: DataFrame, classes: DataFrame, versions: DataFrame) ->
     trees = ids.select(*KEY).distinct()
     roots = ids.where(F.col("node_id") == 0).select(*KEY).distinct()
     no_root = (trees.join(roots, KEY, "left_anti")
-               .select(*KEY, null_node, F.lit("no_root").alias("fault")))
+               .select(*KEY, F.lit(0).alias("node_id"), F.lit("no_root").alias("fault")))
 
     left = n.select(*KEY, F.col("node_id").alias("left_id"), F.col("node_id").alias("l_id"),
                     F.col("class_counts").alias("l_counts"))
@@ -60,9 +60,7 @@ def tree_validate(nodes: DataFrame, classes: DataFrame, versions: DataFrame) ->
                      F.col("class_counts").alias("r_counts"))
     j = n.join(left, KEY + ["left_id"], "left").join(right, KEY + ["right_id"], "left")
     internal = F.col("feature").isNotNull()
-    missing = ((F.col("left_id").isNotNull() & F.col("l_id").isNull())
-               | (F.col("right_id").isNotNull() & F.col("r_id").isNull())
-               | (internal & (F.col("left_id").isNull() | F.col("right_id").isNull())))
+    missing = internal & (F.col("l_id").isNull() | F.col("r_id").isNull())
     missing_child = j.where(missing).select(*KEY, "node_id", F.lit("missing_child").alias("fault"))
 
     total = F.aggregate("class_counts", F.lit(0).cast("bigint"), lambda a, x: a + x)

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from runway.functions import trees as T
 from runway.operators import drift, registry, scoring, serving, stored_trees
 from runway.session import new_work_dir
-from runway.sources import keyed
 from runway.sources.tables import read_table
 
 SCORE_SCHEMA = ("sample_id bigint, dataset string, model_name string, version int, "
@@ -112,17 +111,16 @@ def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame
     return serving.request_validation_report(_t(spark, tables_dir, "requests"))
 
 
-def request_dedup(spark: SparkSession, tables_dir: str, table: str | None = None,
-                  load: str = "requests") -> DataFrame:
+def request_dedup(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Collapse retried deliveries into one record per request, merged into a stored table.
 
-    ``load`` names the part of the deliveries that ``tables_dir`` holds. Loading a part
-    again replaces what it gave before; parts may come in any order.
+    The table holds each delivery by request and arrival, so batches may come in any order,
+    overlap, or be loaded again.
     """
-    summary = serving.request_dedup(_t(spark, tables_dir, "requests"))
+    deliveries = serving.request_deliveries(_t(spark, tables_dir, "requests"))
     table = table or new_work_dir(spark, "requests-dedup")
-    keyed.replace_load(summary, table, load)
-    return serving.merge_request_summaries(keyed.read_loads(spark, table, summary.schema))
+    deliveries.write.mode("append").parquet(table)
+    return serving.merge_deliveries(spark.read.schema(deliveries.schema).parquet(table))
 
 
 def request_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

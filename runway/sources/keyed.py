@@ -1,20 +1,13 @@
 """Keyed Parquet tables that can be merged into again and again without doubling rows.
 
-Two layouts, both plain Parquet:
-
-- ``append_new_keys``: an append-only table; a load appends only rows whose key is not
-  stored yet. Loading the same rows again adds nothing.
-- ``replace_load``: a table of partial summaries, partitioned by the load they came from.
-  Loading a part again replaces its own partition only; readers merge the summaries of
-  one key, so parts that arrive separately count the same as all at once.
+A load appends only rows whose key is not stored yet; loading the same rows again adds nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -35,17 +28,3 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, table: str, keys: Sequ
         stored = spark.read.schema(rows.schema).parquet(table).select(*keys)
         fresh = fresh.join(stored, list(keys), "left_anti")
     fresh.write.mode("append").parquet(table)
-
-
-def replace_load(rows: DataFrame, table: str, load: str) -> None:
-    """Store ``rows`` as what the load named ``load`` adds to ``table``, in place of its earlier rows.
-
-    Other loads are not read or written. A load without rows changes nothing.
-    """
-    (rows.withColumn("load", F.lit(load)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("load").parquet(table))
-
-
-def read_loads(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """The rows of all loads of ``table``."""
-    return spark.read.schema(StructType(schema.fields).add("load", "string")).parquet(table).drop("load")

@@ -92,3 +92,9 @@ def test_partition_profile_counts_every_row(spark):
     df = spark.range(100).repartition(4).withColumn("day", (F.col("id") % 31).cast("int"))
     prof = audit.partition_profile(df, "day").collect()
     assert sum(r["n"] for r in prof) == 100
+
+
+def test_match_audit_has_every_role_without_flights(spark, sf_small):
+    flights, airlines, airports = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("flights", "airlines", "airports"))
+    rows = audit.enrich_match_audit(flights.where("false"), airlines, airports).collect()
+    assert len(rows) == len(audit.FLIGHT_ROLES) and {tuple(r)[1:] for r in rows} == {(0,) * 6}

@@ -184,7 +184,7 @@ def test_tree_validate_finds_each_fault(spark):
     got = {(r["version"], r["node_id"], r["fault"])
            for r in stored_trees.tree_validate(nodes, classes, versions).collect()}
     assert got == {(2, 0, "missing_child"), (2, 1, "count_mismatch"),
-                   (3, None, "no_tree"), (4, None, "no_root"), (4, 5, "class_mismatch")}
+                   (3, None, "no_tree"), (4, 0, "no_root"), (4, 5, "class_mismatch")}
 
 
 def test_request_reports(spark, odd_dir):
@@ -291,11 +291,11 @@ def test_tree_validate_matches_python(spark, odd_dir):
     for (m, v), t in trees.items():
         nodes = t["nodes"]
         if 0 not in nodes:
-            want.add((m, v, None, "no_root"))
+            want.add((m, v, 0, "no_root"))
         for nid, n in nodes.items():
             internal = n["feature"] is not None
             kids = [n["left_id"], n["right_id"]]
-            if any(c is not None and c not in nodes for c in kids) or (internal and None in kids):
+            if internal and any(c not in nodes for c in kids):
                 want.add((m, v, nid, "missing_child"))
             bad = n["n_rows"] != sum(n["class_counts"])
             if internal and all(c in nodes for c in kids if c is not None) and None not in kids:
@@ -338,3 +338,20 @@ def test_many_models_are_served_as_data(spark):
     for r in rows:
         k, m = r["request_id"] % 64, r["request_id"] % 2_000
         assert r["error"] is None and norm(r["probability"][0]) == norm((k + 1) / (k + m + 2))
+
+
+def test_leaves_that_name_children_miss_none(spark):
+    nodes = spark.createDataFrame([("m", 1, 0, 0, None, None, 7, 8, 2, [2])], "model_name string, version int, node_id int, depth int, feature int, "
+                                  "threshold double, left_id int, right_id int, n_rows bigint, class_counts array<bigint>")
+    classes = spark.createDataFrame([("m", 1, 0, 5)], "model_name string, version int, class_index int, label int")
+    versions = spark.createDataFrame([("m", 1, "READY")], "name string, version int, status string")
+    assert stored_trees.tree_validate(nodes, classes, versions).count() == 0
+
+
+def test_request_batches_add_up_and_may_overlap(spark, sf_small, scratch):
+    requests = spark.read.parquet(sf_small + "/requests.parquet")
+    for name, part in (("first", "request_id % 2 = 0"), ("second", "request_id % 3 = 0 or request_id % 2 = 1")):
+        requests.where(part).write.parquet(f"{scratch}/{name}/requests.parquet")
+    for name in ("first", "second", "second"):
+        merged = jobs.request_dedup(spark, f"{scratch}/{name}", scratch + "/stored")
+    assert sorted(map(str, merged.collect())) == sorted(map(str, jobs.request_dedup(spark, sf_small).collect()))
