@@ -14,14 +14,15 @@ DEFAULT_BROADCAST_BYTES = 256 << 20
 def bounded_rows(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows, and columns of variable width hold at most ``max_bytes``.
 
-    Rows are counted first, reading at most max_rows + 1 of them; bytes are those of the values as text.
+    One aggregation finds both, so each task sends one row. Nested values count as the text that shows them.
     """
-    if df.limit(max_rows + 1).count() > max_rows:
-        return False
-    wide = [f"`{f.name}`" for f in df.schema if isinstance(f.dataType, (ArrayType, BinaryType, MapType, StringType, StructType))]
-    if not wide:
-        return True
-    return (df.agg(F.sum(F.octet_length(F.to_json(F.struct(*wide))))).first()[0] or 0) <= max_bytes
+    sizes = [F.octet_length(F.col(f"`{f.name}`")) for f in df.schema if isinstance(f.dataType, (BinaryType, StringType))]
+    nested = [F.col(f"`{f.name}`") for f in df.schema if isinstance(f.dataType, (ArrayType, MapType, StructType))]
+    if nested:
+        sizes.append(F.octet_length(F.to_json(F.struct(*nested))))
+    size = sum((F.coalesce(s, F.lit(0)) for s in sizes), F.lit(0).cast("bigint"))
+    rows, held = df.agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (held or 0) <= max_bytes
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
