@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from runway.operators import registry, runs as runs_ops
+from runway.plans.artifacts import fetch_files
 from runway.session import new_work_dir
 from runway.sources import keyed
 from runway.sources.tables import read_table
@@ -207,8 +208,7 @@ def fetch_latest_model(spark: SparkSession, tables_dir: str, version: int | None
     """
     resolved = registry.resolve_model(_t(spark, tables_dir, "model_versions"), version)
     if artifact_root and dest:
-        from runway.plans.artifacts import fetch_files
-        missing = fetch_files(spark, resolved, artifact_root, dest)
+        missing = fetch_files(resolved, artifact_root, dest)
         for row in missing:
             print(f"missing files for {row['name']} version {row['version']}: {row['missing']}")
     return resolved

@@ -104,7 +104,7 @@ def test_fetch_copies_existing_files_and_reports_missing(spark, sf_small, scratc
             fh.write(text)
     rows = spark.createDataFrame([tuple(r) for r in resolved], tracking.fetch_latest_model(
         spark, sf_small).schema)
-    missing = fetch_files(spark, rows, store, dest)
+    missing = fetch_files(rows, store, dest)
     with open(dest + first["model_path"], "rb") as fh:
         assert fh.read() == b"model bytes"
     assert {(m["name"], m["version"]) for m in missing} == {(r["name"], r["version"]) for r in resolved[1:]}
@@ -116,7 +116,7 @@ def test_versions_without_a_stored_path_are_reported_missing(spark, scratch):
     with open(scratch + "/other.bin", "wb") as fh:
         fh.write(b"made-up content")
     rows = spark.createDataFrame([("m", 1, None, None)], "name string, version int, model_path string, requirements_path string")
-    (missing,) = fetch_files(spark, rows, scratch, scratch)
+    (missing,) = fetch_files(rows, scratch, scratch)
     assert (missing["name"], missing["version"], len(missing["missing"])) == ("m", 1, 2)
 
 
