@@ -35,6 +35,46 @@ def resolve_served_models(versions: DataFrame, nodes: DataFrame, classes: DataFr
     return sized_broadcast(materialize(served, "served-models"))
 
 
+def resolve_rollouts(versions: DataFrame, nodes: DataFrame, classes: DataFrame) -> DataFrame:
+    """One row per model name with two or more stored trees: ``deployment``, and its ``old`` and ``new`` version and tree.
+
+    New is the highest registered version with a stored tree, old the next highest.
+    """
+    stored = (versions.select(F.col("name").alias("model_name"), "version").distinct()
+              .join(nodes, list(T.MODEL), "left_semi"))
+    newest = Window.partitionBy("model_name").orderBy(F.col("version").desc())
+    pair = stored.withColumn("_age", F.row_number().over(newest)).where("_age <= 2")
+    packed = T.packed_trees(T.scoring_nodes(nodes.join(pair, list(T.MODEL), "left_semi"), classes))
+    aged = packed.join(pair, list(T.MODEL)).select(
+        F.col("model_name").alias("deployment"), "_age", F.struct("version", "tree").alias("_model"))
+    old, new = (aged.where(F.col("_age") == age).select("deployment", F.col("_model").alias(name))
+                for age, name in ((2, "old"), (1, "new")))
+    return sized_broadcast(materialize(old.join(new, "deployment"), "rollouts"))
+
+
+def replay_versions(requests: DataFrame, rollouts: DataFrame, classes: DataFrame, width: int = 2) -> DataFrame:
+    """How often each prediction of a deployment's old version became which one of its new version.
+
+    ``rollouts`` comes from ``resolve_rollouts``. Both trees score a matrix row in one projection; rows
+    are counted by class index before labels are attached, so only those counts are shuffled.
+    """
+    parsed = with_parsed_payload(spread(requests), "payload", width).join(rollouts, "deployment")
+    both = F.transform("parsed.matrix", lambda x: F.struct(*[
+        T.walk(F.col(side)["tree"], x)["prediction_index"].alias(f"{side}_index") for side in ("old", "new")]))
+    counts = (parsed.select("deployment", F.col("old.version").alias("old_version"),
+                            F.col("new.version").alias("new_version"), F.explode(both).alias("_both"))
+              .groupBy("deployment", "old_version", "new_version", "_both.old_index", "_both.new_index")
+              .agg(F.count(F.lit(1)).alias("rows")))
+    known = classes.dropDuplicates([*T.MODEL, "class_index"])
+    for side in ("old", "new"):
+        labels = known.select(F.col("model_name").alias("deployment"), F.col("version").alias(f"{side}_version"),
+                              F.col("class_index").alias(f"{side}_index"), F.col("label").alias(f"{side}_label"))
+        counts = counts.join(labels, ["deployment", f"{side}_version", f"{side}_index"], "left")
+    changes = (counts.groupBy("deployment", "old_version", "new_version", "old_label", "new_label")
+               .agg(F.sum("rows").alias("rows")))
+    return changes.withColumn("share", F.col("rows") / F.sum("rows").over(Window.partitionBy("deployment")))
+
+
 def decode_requests(requests: DataFrame, width: int = 2) -> DataFrame:
     """One row per matrix row of each valid request, or one error row per invalid request."""
     parsed = with_parsed_payload(spread(requests), "payload", width)

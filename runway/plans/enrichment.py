@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from runway.operators import audit, enrich, reports
+from runway.operators import audit, connections, enrich, reports
 from runway.sources import parquet
 from runway.sources.tables import read_table
 from runway.session import new_work_dir
@@ -162,6 +162,25 @@ LEFT JOIN ({_ONE_AIRPORT}) ON IATA_CODE = origin_airport
 """
 
 
+MISSED_CONNECTIONS_SQL = """
+WITH timed AS (
+    SELECT *, (try_cast(printf('%04d-%02d-%02d', year, month, day) AS DATE) - DATE '1970-01-01') * 1440 AS midnight,
+           scheduled_departure // 100 * 60 + scheduled_departure % 100 AS leaves,
+           scheduled_arrival // 100 * 60 + scheduled_arrival % 100
+               + CASE WHEN scheduled_arrival < scheduled_departure THEN 1440 ELSE 0 END AS lands
+    FROM (SELECT DISTINCT * FROM flights)
+    WHERE day IS NOT NULL AND origin_airport IS NOT NULL AND destination_airport IS NOT NULL),
+pairs AS (
+    SELECT i.airline, i.destination_airport AS airport,
+           o.midnight + o.leaves + o.departure_delay - i.midnight - i.lands - i.arrival_delay AS remaining
+    FROM timed i JOIN timed o ON i.airline = o.airline AND i.destination_airport = o.origin_airport
+    WHERE o.destination_airport <> i.origin_airport
+      AND o.midnight + o.leaves - i.midnight - i.lands BETWEEN 30 AND 240)
+SELECT airline, airport, count(*)::BIGINT AS connections,
+       count(*) FILTER (remaining IS NULL OR remaining < 30)::BIGINT AS missed, missed / connections AS missed_share
+FROM pairs GROUP BY airline, airport
+"""
+
 def _tables(spark: SparkSession, tables_dir: str):
     return (read_table(spark, tables_dir, "flights"), read_table(spark, tables_dir, "airlines"),
             read_table(spark, tables_dir, "airports"))
@@ -276,3 +295,8 @@ def airport_daily_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of departures delayed 15 minutes or more per origin airport and day."""
     flights, _, airports = _tables(spark, tables_dir)
     return reports.airport_daily_delays(flights, airports)
+
+
+def missed_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned connections per airline and airport, and how many delays and cancellations broke."""
+    return connections.missed_connections(read_table(spark, tables_dir, "flights"))

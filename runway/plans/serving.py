@@ -106,6 +106,13 @@ def batch_serve_requests(spark: SparkSession, tables_dir: str, out_dir: str | No
     return spark.read.schema(out.schema).parquet(out_dir).select("request_id", "ts", "deployment", "version", "response")
 
 
+def replay_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which predictions change between each deployment's previous and newest model version."""
+    classes = _t(spark, tables_dir, "tree_classes")
+    rollouts = serving.resolve_rollouts(_t(spark, tables_dir, "model_versions"), _t(spark, tables_dir, "tree_nodes"), classes)
+    return serving.replay_versions(_t(spark, tables_dir, "requests"), rollouts, classes)
+
+
 def request_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid and faulty requests per deployment and fault kind."""
     return serving.request_validation_report(_t(spark, tables_dir, "requests"))

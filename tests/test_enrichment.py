@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from runway.operators import audit, enrich
+from runway.operators import audit, connections, enrich
+from runway.operators.joins import bounded_rows
 from runway.plans import enrichment as jobs
 from tests.oracle import assert_same
 
@@ -22,6 +23,25 @@ CASES = [
 ]
 
 
+def test_missed_connections_match_sql(spark, sf_small, sf_mid, odd_dir):
+    for folder in (sf_small, sf_mid, odd_dir):
+        assert_same(jobs.missed_connections(spark, folder), folder, jobs.MISSED_CONNECTIONS_SQL)
+
+
+def test_connections_over_midnight_and_at_their_limits(spark):
+    # Made-up flights: one arrival at 00:10 on 1 March, and onward flights 29, 30, 240 and 241 minutes later.
+    day = (2024, 2, 29)
+    rows = [(*day, "QA", "AAA", "HUB", 2300, 10, 0, 0), (*day, "QA", "AAA", "HUB", 2300, 10, 0, 0),
+            (2024, 3, 1, "QA", "HUB", "BBB", 39, 200, 0, 0), (2024, 3, 1, "QA", "HUB", "BBB", 40, 200, 0, 0),
+            (2024, 3, 1, "QA", "HUB", "BBB", 410, 600, None, None), (2024, 3, 1, "QA", "HUB", "BBB", 411, 600, 0, 0),
+            (2024, 3, 1, "QA", "HUB", "AAA", 100, 200, 0, 0), (2024, 3, 1, "QB", "HUB", "BBB", 100, 200, 0, 0),
+            (2024, 2, 30, "QA", "HUB", "CCC", 100, 200, 0, 0)]
+    flights = spark.createDataFrame(rows, "year int, month int, day int, airline string, origin_airport string, "
+                                          "destination_airport string, scheduled_departure int, scheduled_arrival int, "
+                                          "departure_delay int, arrival_delay int")
+    assert [tuple(r) for r in connections.missed_connections(flights).collect()] == [("QA", "HUB", 2, 1, 0.5)]
+
+
 def test_route_delay_summary_matches_sql(spark, sf_small, odd_dir):
     for folder in (sf_small, odd_dir):
         assert_same(jobs.route_delay_summary(spark, folder), folder, jobs.ROUTE_DELAYS_SQL)
@@ -98,3 +118,11 @@ def test_match_audit_has_every_role_without_flights(spark, sf_small):
     flights, airlines, airports = (spark.read.parquet(f"{sf_small}/{t}.parquet") for t in ("flights", "airlines", "airports"))
     rows = audit.enrich_match_audit(flights.where("false"), airlines, airports).collect()
     assert len(rows) == len(audit.FLIGHT_ROLES) and {tuple(r)[1:] for r in rows} == {(0,) * 6}
+
+
+def test_size_check_counts_rows_and_bytes(spark):
+    rows = spark.createDataFrame([("a" * 50, ["b"], 1), (None, None, 2)], "`odd.name` string, tags array<string>, n int")
+    assert bounded_rows(rows, 2, 100)
+    assert not bounded_rows(rows, 1, 100)
+    assert not bounded_rows(rows, 2, 49)
+    assert bounded_rows(rows.where("n > 2"), 0, 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -54,3 +54,29 @@ def test_large_groups_are_summed_in_ranges(spark, sf_small, monkeypatch):
     whole = drift.daily_distances
     monkeypatch.setattr(drift, "daily_distances", lambda *args: whole(*args, max_window_rows=2))
     assert sorted(map(tuple, jobs.model_drift_daily(spark, sf_small).collect())) == plain
+
+
+def _plain_replay(folder):
+    trees = brute.load_trees(folder)
+    registered = {(v["name"], v["version"]) for v in brute.table(folder, "model_versions")}
+    versions = defaultdict(list)
+    for name, version in sorted(registered & set(trees)):
+        versions[name].append(version)
+    counts, totals = Counter(), Counter()
+    for r in brute.table(folder, "requests"):
+        stored = versions.get(r["deployment"], [])
+        matrix, error = brute.decode(r["payload"])
+        if error is None and len(stored) > 1:
+            for x in matrix:
+                found = [brute.walk(trees[r["deployment"], v], x) for v in stored[-2:]]
+                counts[r["deployment"], *stored[-2:], *(f and f[2] for f in found)] += 1
+                totals[r["deployment"]] += 1
+    return {key: (n, n / totals[key[0]]) for key, n in counts.items()}
+
+
+@pytest.mark.parametrize("size", ["sf0.001", "odd"])
+def test_replay_counts_changed_predictions(spark, data_root, size):
+    folder = f"{data_root}/{size}"
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in jobs.replay_versions(spark, folder).collect()}
+    want = _plain_replay(folder)
+    assert want and got == want
