@@ -4,6 +4,8 @@
   and the checkpoint together give exactly-once output across restarts.
 - ``timed_score``: the same scores written batch by batch, with the delay from each
   request's arrival to the moment its batch was stored.
+- ``log_outcomes``: which requests failed, from which ``read_outages`` finds each spell of
+  nothing but errors, whatever the order of arrival.
 - ``payload_log``: every request and its response, one folder per micro-batch,
   replaced if the batch runs again after a failure, so no log row is lost or doubled.
 - ``request_rate_windows``: requests per deployment and minute of arrival, with
@@ -21,6 +23,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from runway.operators import serving
+from runway.operators.outages import outages
 
 DELAY_SCHEMA = ("rows bigint, errors bigint, stored_at timestamp, least_delay double, "
                 "median_delay double, greatest_delay double")
@@ -85,6 +88,20 @@ def read_score_delays(spark: SparkSession, sink: str) -> DataFrame:
     return spark.read.schema(DELAY_SCHEMA + ", batch_id bigint").parquet(f"{sink}/batches").select("batch_id", *(c.split()[0] for c in DELAY_SCHEMA.split(", ")))
 
 
+def log_outcomes(requests: DataFrame, served: DataFrame, sink: str, checkpoint: str,
+                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Note of each request as it arrives whether it is answered or fails, and why (see ``read_outages``)."""
+    outcomes = serving.score_requests(requests, served).select("deployment", "ts", "request_id", "error")
+    writer = (outcomes.writeStream.format("parquet").outputMode("append")
+              .option("path", sink).option("checkpointLocation", checkpoint))
+    return _trigger(writer, available_now, interval).start()
+
+
+def read_outages(spark: SparkSession, sink: str) -> DataFrame:
+    """The outages among all requests noted so far; late requests may still split or extend them."""
+    return outages(spark.read.schema("deployment string, ts timestamp, request_id bigint, error string").parquet(sink))
+
+
 def payload_log(requests: DataFrame, served: DataFrame, sink: str, checkpoint: str,
                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Log each request (as received) and its JSON response, one folder per micro-batch."""
