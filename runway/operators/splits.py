@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from runway.operators.joins import sized_broadcast
+from runway.session import materialize
 
 
 def gini_sql(counts: Sequence[str], n: str) -> str:
@@ -29,6 +30,18 @@ def gini_sql(counts: Sequence[str], n: str) -> str:
     return f"(CASE WHEN {n} > 0 THEN 1.0D - ({shares}) END)"
 
 
+def split_sql(n_classes: int) -> tuple[str, str, str, str]:
+    """SQL for the rows left, right and in total of a split, and its gain, from left counts ``l{k}`` and totals ``t{k}``."""
+    left, total = [f"l{k}" for k in range(n_classes)], [f"t{k}" for k in range(n_classes)]
+    right = [f"({t} - {l})" for t, l in zip(total, left)]
+    n_left, n_all = f"({' + '.join(left)})", f"({' + '.join(total)})"
+    n_right = f"({n_all} - {n_left})"
+    gain = (f"{gini_sql(total, n_all)}"
+            f" - CAST({n_left} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql(left, n_left)}"
+            f" - CAST({n_right} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql(right, n_right)}")
+    return n_left, n_right, n_all, gain
+
+
 def value_histogram(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
                     class_col: str, n_classes: int) -> DataFrame:
     """Class counts ``c0..c{K-1}`` per (keys, feature index ``f``, value ``v``)."""
@@ -41,41 +54,20 @@ def value_histogram(rows: DataFrame, keys: Sequence[str], features: Sequence[str
 
 def split_candidates(rows: DataFrame, keys: Sequence[str], features: Sequence[str],
                      class_col: str, n_classes: int, min_leaf: int = 3,
-                     binned: bool = False) -> DataFrame:
+                     max_window_rows: int = 2_000_000) -> DataFrame:
     """Every candidate split of every node: (keys, feature, threshold, n_left, n_right, gain, allowed).
 
-    Thresholds are midpoints between adjacent distinct values; with ``binned`` the values
-    are already bin upper edges and each edge (except the last) is a threshold.
+    Thresholds are midpoints between adjacent distinct values. A feature with more than
+    ``max_window_rows`` distinct values in a node is summed in value ranges, over several tasks.
     """
-    hist = value_histogram(rows, keys, features, class_col, n_classes)
-    return candidates_from_histogram(hist, keys, n_classes, min_leaf, binned)
-
-
-def candidates_from_histogram(hist: DataFrame, keys: Sequence[str], n_classes: int,
-                              min_leaf: int = 3, binned: bool = False) -> DataFrame:
-    """Candidate splits from a ``value_histogram`` (see ``split_candidates``)."""
-    K = range(n_classes)
-    node_feature = Window.partitionBy(*keys, "f")
-    running = node_feature.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = node_feature.orderBy("v")
-    cum = hist.select(
-        *keys, "f", "v", F.lead("v").over(ordered).alias("v_next"),
-        *[F.sum(f"c{k}").over(running).alias(f"l{k}") for k in K],
-        *[F.sum(f"c{k}").over(node_feature).alias(f"t{k}") for k in K])
-    cand = cum.where(F.col("v_next").isNotNull())
-    n_left = "(" + " + ".join(f"l{k}" for k in K) + ")"
-    n_all = "(" + " + ".join(f"t{k}" for k in K) + ")"
-    n_right = f"({n_all} - {n_left})"
-    right = [f"(t{k} - l{k})" for k in K]
-    gain = (f"{gini_sql([f't{k}' for k in K], n_all)}"
-            f" - CAST({n_left} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql([f'l{k}' for k in K], n_left)}"
-            f" - CAST({n_right} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql(right, n_right)}")
-    threshold = F.col("v") if binned else (F.col("v") + F.col("v_next")) / 2.0
-    return cand.select(
+    hist = materialize(value_histogram(rows, keys, features, class_col, n_classes), "split-histogram")
+    n_left, n_right, _, gain = split_sql(n_classes)
+    threshold = (F.col("v") + F.col("v_next")) / 2.0
+    enough = F.expr(f"{n_left} >= {int(min_leaf)} AND {n_right} >= {int(min_leaf)}")
+    return running_counts_of_any_size(hist, keys, n_classes, max_window_rows).where("v_next is not null").select(
         *keys, F.col("f").cast("int").alias("feature"), threshold.alias("threshold"),
         F.expr(n_left).cast("bigint").alias("n_left"), F.expr(n_right).cast("bigint").alias("n_right"),
-        F.expr(gain).alias("gain"),
-        (F.expr(f"{n_left} >= {int(min_leaf)} AND {n_right} >= {int(min_leaf)}") & (threshold < float("inf"))).alias("allowed"))
+        F.expr(gain).alias("gain"), (enough & (threshold < float("inf"))).alias("allowed"))
 
 
 def best_splits(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -171,13 +163,7 @@ def level_splits(hist: DataFrame, keys: Sequence[str], n_classes: int, depth: in
         # Groups are bounded here, so one shuffle by node serves both the per-feature
         # window and the per-node pick below (hashing on a subset of their keys).
         cum = running_counts(hist.repartition(*keys), keys, n_classes)
-    n_left = "(" + " + ".join(f"l{k}" for k in K) + ")"
-    n_all = "(" + " + ".join(f"t{k}" for k in K) + ")"
-    n_right = f"({n_all} - {n_left})"
-    right = [f"(t{k} - l{k})" for k in K]
-    gain = (f"{gini_sql([f't{k}' for k in K], n_all)}"
-            f" - CAST({n_left} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql([f'l{k}' for k in K], n_left)}"
-            f" - CAST({n_right} AS DOUBLE) / CAST({n_all} AS DOUBLE) * {gini_sql(right, n_right)}")
+    n_left, n_right, n_all, gain = split_sql(n_classes)
     classes_present = "(" + " + ".join(f"CASE WHEN t{k} > 0 THEN 1 ELSE 0 END" for k in K) + ")"
     splittable = (f"{depth} < {max_depth} AND {n_all} >= {int(min_split)} AND {classes_present} > 1"
                   f" AND v_next IS NOT NULL AND {n_left} >= {min_leaf}"

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from runway.functions import trees as T
-from runway.operators import scoring, tree
+from runway.operators import scoring, splits, tree
 from runway.plans import serving
 from runway.plans import training as jobs
 from tests import brute
@@ -231,3 +231,10 @@ def test_registered_model_scores_like_the_fitted_tree(spark, sf_small, scratch):
         {r["sample_id"]: (norm(r["probability"]), r["prediction_label"]) for r in scoring.predict_proba(samples, t).collect()}
         for t in (stored, fitted))
     assert from_store == from_fit
+
+
+def test_split_candidates_of_large_groups_are_the_same(spark, sf_small):
+    rows = scoring.training_rows(spark.read.parquet(f"{sf_small}/samples.parquet")).withColumn("cls", F.col("label") % 3)
+    whole, in_ranges = (sorted(map(tuple, splits.split_candidates(rows, ["dataset"], ["x1", "x2"], "cls", 3, max_window_rows=n).collect()))
+                        for n in (2_000_000, 7))
+    assert whole and whole == in_ranges
