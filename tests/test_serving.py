@@ -6,7 +6,7 @@ import json
 import math
 from collections import Counter, defaultdict
 
-from pyspark.sql import functions as F
+from pyspark.sql import Window, functions as F
 
 from runway.operators import scoring, serving, stored_trees
 from runway.plans import serving as jobs
@@ -211,12 +211,14 @@ def test_validation_report_totals(spark, odd_dir):
 
 
 def test_request_parts_merge_like_all_at_once(spark, odd_dir, scratch):
-    requests = spark.read.parquet(f"{odd_dir}/requests.parquet").orderBy("ts").collect()
-    schema = spark.read.parquet(f"{odd_dir}/requests.parquet").schema
-    for part in range(2):  # retries are split over both parts
-        spark.createDataFrame(requests[part::2], schema).write.parquet(f"{scratch}/{part}/requests.parquet")
+    requests = spark.read.parquet(f"{odd_dir}/requests.parquet")
+    # Retries of a request are split over both parts; copies of one delivery stay together.
+    part_of = F.dense_rank().over(Window.orderBy("ts")) % 2
+    for part in range(2):
+        (requests.withColumn("part", part_of).where(F.col("part") == part).drop("part")
+         .write.parquet(f"{scratch}/{part}/requests.parquet"))
     for part in (1, 0, 1):  # the later part again
-        merged = jobs.request_dedup(spark, f"{scratch}/{part}", f"{scratch}/table", f"part-{part}")
+        merged = jobs.request_dedup(spark, f"{scratch}/{part}", f"{scratch}/table")
     assert_same(merged, odd_dir, jobs.REQUEST_SUMMARY_SQL)
 
 
