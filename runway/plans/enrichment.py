@@ -244,7 +244,7 @@ def flights_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None
     flights, airlines, airports = _tables(spark, tables_dir)
     labelled = audit.flights_quarantine(flights, airlines, airports)
     out_dir = out_dir or new_work_dir(spark, "flights-quarantine")
-    labelled.write.mode("overwrite").partitionBy("status").parquet(out_dir)
+    parquet.overwrite_partitioned(labelled, out_dir, "status")
     return spark.read.schema(labelled.schema).parquet(out_dir).select(*labelled.columns)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from runway.functions import trees as T
 from runway.operators import drift, registry, scoring, serving, stored_trees
 from runway.session import new_work_dir
+from runway.sources import parquet
 from runway.sources.tables import read_table
 
 SCORE_SCHEMA = ("sample_id bigint, dataset string, model_name string, version int, "
@@ -102,7 +103,7 @@ def batch_serve_requests(spark: SparkSession, tables_dir: str, out_dir: str | No
         F.when(F.col("error").isNotNull(), F.col("payload")).alias("payload"),
         F.when(F.col("error").isNull(), "ok").otherwise("error").alias("outcome"))
     out_dir = out_dir or new_work_dir(spark, "responses")
-    out.write.mode("overwrite").partitionBy("outcome").parquet(out_dir)
+    parquet.overwrite_partitioned(out, out_dir, "outcome")
     return spark.read.schema(out.schema).parquet(out_dir).select("request_id", "ts", "deployment", "version", "response")
 
 

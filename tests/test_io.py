@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from runway.plans import enrichment, tracking
 from runway.plans.artifacts import fetch_files
 from runway.plans.flights_job import enrich_flights_job
 from runway.sources import csv as csv_source
+from runway.sources import parquet
 from runway.sources.jdbc import column_bounds, jdbc_partitioned_scan
 from tests.oracle import assert_same, norm
 
@@ -131,3 +133,29 @@ def test_replace_days_empties_a_chosen_day_without_rows(spark, sf_small, scratch
     out = enrichment.enrich_replace_days(spark, sf_small, target, days=[3, 99])
     assert out.where("day = 99").count() == 0
     assert_same(out, sf_small, enrichment.ENRICHED_DAYS_SQL)
+
+
+def test_partitioned_write_starts_before_all_rows_are_read(spark, scratch):
+    target = scratch + "/by_day"
+
+    def rows(batches):
+        for batch in batches:
+            yield batch
+        # A write that sorts its rows opens no file before this function ends.
+        until = time.time() + 20
+        while not any(name.endswith(".parquet") for _, _, names in os.walk(target) for name in names):
+            if time.time() > until:
+                raise TimeoutError("no file was opened while rows were still to come")
+            time.sleep(0.05)
+
+    table = spark.range(0, 200_000, 1, 1).select("id", (F.col("id") % 5).cast("int").alias("day"))
+    limit = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    parquet.replace_partitions(table.mapInPandas(rows, table.schema), target, "day", range(5))
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == limit
+    assert sorted(map(tuple, spark.read.parquet(target).groupBy("day").count().collect())) == [(d, 40_000) for d in range(5)]
+
+
+def test_partitioned_write_of_more_values_than_open_files(spark, scratch):
+    table = spark.range(0, 1_000, 1, 1).select("id", (F.col("id") % (parquet.OPEN_FILES + 36)).alias("part"))
+    parquet.overwrite_partitioned(table, scratch + "/parts", "part")
+    assert sorted(map(tuple, spark.read.parquet(scratch + "/parts").select("id", "part").collect())) == sorted(map(tuple, table.collect()))
