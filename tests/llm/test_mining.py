@@ -99,6 +99,15 @@ def test_a_rare_phrase_let_through_by_the_hashed_set_changes_nothing(spark, monk
     assert sorted(map(tuple, got)) == plain_collocations(rows, 5, 9, 2_000)
 
 
+@pytest.mark.parametrize("bits", [1, 24])
+def test_beginnings_that_share_bits_of_their_hash_are_told_apart(spark, monkeypatch, bits):
+    monkeypatch.setattr(phrases, "START_BITS", bits)
+    rng = random.Random(6)
+    rows = [(made_up_prose(rng, 40), "en") for _ in range(20)]
+    got = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), 4, 9).collect()
+    assert sorted(map(tuple, got)) == plain_collocations(rows, 4, 9, 2_000)
+
+
 def test_products_of_counts_may_pass_64_bits(spark, monkeypatch):
     a, n = 3 * 10**9, 10**13
     found = spark.createDataFrame([("en", ["p", "q"], a, [a + 1, a], [a + 2, a], False)],
