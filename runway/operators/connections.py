Shuffle flights once and without unneeded columns to find missed connections

Symptom: missed_connections shuffled many times the size of the flights it read.
Evidence: Rows were shuffled with all their columns to drop copies, and this happened twice, once for each side of the join, because Spark pushed a different filter below each side. For 2.4 million flights these two shuffles made up 426 of 599 MB written.
Fix: Copies are found by the columns that the join needs and a 64-bit hash of the whole row. Both sides of the join are now picked from departures and arrivals listed after that step, so the filters stay above it and Spark reuses one scan and one shuffle.
Effect: at 1 GB of input CPU 798 -> 755 s, shuffle 6.39 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 604 -> 336 MB; at 6 GB of input CPU 4945 -> 4250 s, shuffle 36.31 -> 17.27 GB, spill 21.74 -> 0.00 GB, read 5.87 -> 2.94 GB, longest task 37 -> 26 s, peak JVM execution memory of a task 1040 -> 537 MB; with hot keys, at 1 GB of input CPU 730 -> 700 s, shuffle 6.38 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.49 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 604 -> 336 MB.

@@ -17,16 +17,32 @@ def timed_flights(flights: DataFrame) -> DataFrame:
 
     Flights without both airports, or without a date that exists, are left out. An arrival
     planned for an earlier time of day than the departure is on the next day.
+
+    Rows equal in every column are one flight. To compare them, only the columns returned here are
+    shuffled, with a 64-bit hash of the whole row that stands for the others. As hashing skips NULLs,
+    the hash also covers which columns are NULL. Two flights would be mistaken for copies only if they
+    agreed in airline, airports, times and delays and also in the hash.
     """
     zero = F.lit(0)
     midnight = F.unix_date(F.try_make_timestamp(F.col("year"), F.col("month"), F.col("day"), zero, zero, zero).cast("date")) * DAY
     overnight = F.when(F.col("scheduled_arrival") < F.col("scheduled_departure"), DAY).otherwise(0)
     complete = flights.where(F.col("origin_airport").isNotNull() & F.col("destination_airport").isNotNull())
-    return (complete.distinct()
+    row = [flights[c] for c in flights.columns]
+    return (complete
             .select("airline", "origin_airport", "destination_airport", "departure_delay", "arrival_delay",
                     (midnight + _minute("scheduled_departure")).alias("departs"),
-                    (midnight + _minute("scheduled_arrival") + overnight).alias("arrives"))
-            .where("departs is not null"))
+                    (midnight + _minute("scheduled_arrival") + overnight).alias("arrives"),
+                    F.xxhash64(*row, *[c.isNull() for c in row]).alias("row_hash"))
+            .where("departs is not null").distinct().drop("row_hash"))
+
+
+def airport_calls(timed: DataFrame) -> DataFrame:
+    """Two rows per flight: its departure from one airport and its arrival at the other (``far`` is the other end)."""
+    return timed.select("airline", F.stack(
+        F.lit(2),
+        F.lit(True), F.col("origin_airport"), F.col("destination_airport"), F.col("departs"), F.col("departure_delay"),
+        F.lit(False), F.col("destination_airport"), F.col("origin_airport"), F.col("arrives"), F.col("arrival_delay"),
+    ).alias("leaves", "airport", "far", "minute", "delay"))
 
 
 def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 240) -> DataFrame:
@@ -38,15 +54,18 @@ def missed_connections(flights: DataFrame, shortest: int = 30, longest: int = 24
 
     Flights meet by airport and span of time, so a flight is compared with those of a few hours only
     and a hub is spread over as many keys as it has such spans.
+
+    Both sides of the join are picked from the same rows, which Spark therefore reads and shuffles once.
     """
-    timed = timed_flights(flights)
+    calls = airport_calls(timed_flights(flights))
     span = longest - shortest + 1
     place = lambda minute: F.floor(minute / span)
-    onward = timed.select("airline", F.col("origin_airport").alias("airport"), F.col("destination_airport").alias("to"),
-                          "departs", "departure_delay", place(F.col("departs")).alias("span"))
+    onward = calls.where("leaves").select("airline", "airport", F.col("far").alias("to"), F.col("minute").alias("departs"),
+                                          F.col("delay").alias("departure_delay"), place(F.col("minute")).alias("span"))
     first, last = F.col("arrives") + shortest, F.col("arrives") + longest
-    inbound = timed.select("airline", F.col("destination_airport").alias("airport"), F.col("origin_airport").alias("from"),
-                           "arrives", "arrival_delay", F.explode(F.sequence(place(first), place(last))).alias("span"))
+    inbound = (calls.where("not leaves")
+               .select("airline", "airport", F.col("far").alias("from"), F.col("minute").alias("arrives"), F.col("delay").alias("arrival_delay"))
+               .withColumn("span", F.explode(F.sequence(place(first), place(last)))))
     pairs = (inbound.join(onward, ["airline", "airport", "span"])
              .where(F.col("departs").between(first, last) & (F.col("to") != F.col("from"))))
     left = F.col("departs") + F.col("departure_delay") - F.col("arrives") - F.col("arrival_delay")

@@ -42,6 +42,20 @@ def test_connections_over_midnight_and_at_their_limits(spark):
     assert [tuple(r) for r in connections.missed_connections(flights).collect()] == [("QA", "HUB", 2, 1, 0.5)]
 
 
+def test_connections_count_copies_once_and_read_flights_once(spark):
+    # Made-up flights: arrivals that are copies, or differ only in their number or in which of two columns is NULL.
+    inbound, onward = ("QA", "AAA", "HUB", 800, 900, 0, 0), ("QA", "HUB", "BBB", 1000, 1100, 0, 0)
+    rows = [(2024, 3, 1, *inbound, *last) for last in ((1, 5), (1, 5), (2, 5), (None, 5), (5, None), (5, None), (None, None))]
+    rows += [(2024, 3, 1, *onward, 7, None)] * 2 + [(2024, 3, 1, None, *onward[1:], 7, None)]
+    rows += [(2024, 3, 1, "QA", "HUB", "CCC", 1000, None, None, 0, 7, None)]
+    flights = spark.createDataFrame(rows, "year int, month int, day int, airline string, origin_airport string, "
+                                          "destination_airport string, scheduled_departure int, scheduled_arrival int, "
+                                          "departure_delay int, arrival_delay int, flight_number int, taxi_out int")
+    found = connections.missed_connections(flights)
+    assert [tuple(r) for r in found.collect()] == [("QA", "HUB", 10, 5, 0.5)]
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_route_delay_summary_matches_sql(spark, sf_small, odd_dir):
     for folder in (sf_small, odd_dir):
         assert_same(jobs.route_delay_summary(spark, folder), folder, jobs.ROUTE_DELAYS_SQL)
